@@ -11,10 +11,10 @@ from haulpath.functions.parse import (
     to_int,
     to_timestamp_text,
 )
-from haulpath.functions.joins import bounded_broadcast
+from haulpath.functions.joins import dimension
 
 __all__ = [
-    "bounded_broadcast",
+    "dimension",
     "clean_text",
     "icontains",
     "not_icontains",

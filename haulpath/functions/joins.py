@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
 
+def dimension(df: DataFrame) -> DataFrame:
+    """A dimension side of a join, left for Spark to place.
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark `df` for a broadcast join only when it holds at most `max_rows`.
-
-    The check reads at most `max_rows + 1` rows, so it stays cheap even when a
-    supposedly small dimension has grown.  Beyond the bound the frame is
-    returned unmarked and Spark plans a shuffled join instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    No broadcast is forced.  Spark broadcasts a side only when its size,
+    from file statistics at planning time or measured after a shuffle under
+    adaptive execution, is below `spark.sql.autoBroadcastJoinThreshold`;
+    a larger side is sort-merge joined, and adaptive execution splits skewed
+    partitions.  The fixed dimensions (sites, calendar, lane schedule) stay
+    far below the threshold, so they are broadcast without a shuffle of the
+    fact side, while a dimension that grows past it cannot exhaust executor
+    memory."""
+    return df

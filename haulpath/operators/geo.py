@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulpath.functions import clean_text, to_double, to_int
+from haulpath.functions.parse import clean_sql
 
 MIN_WIDTH = 1.0
 MAX_WIDTH = 10.0
@@ -52,17 +53,16 @@ def network_center(lanes: DataFrame) -> DataFrame:
     return points.agg(F.avg("lat").alias("center_lat"), F.avg("lng").alias("center_lng"))
 
 
-def _fill(business: Column) -> Column:
-    b = clean_text(business)
-    expr = F.lit("black")
-    for name, colour in FILL_BY_BUSINESS.items():
-        expr = F.when(b == name, F.lit(colour)).otherwise(expr)
-    return expr
+def _fill(business: str) -> Column:
+    b = clean_sql(business)
+    cases = " ".join(f"WHEN {b} = '{name}' THEN '{colour}'" for name, colour in FILL_BY_BUSINESS.items())
+    return F.expr(f"CASE {cases} ELSE 'black' END")
 
 
-def _line_colour(colr: Column) -> Column:
-    c = F.lower(clean_text(colr))
-    return F.when(c.isin(*LINE_COLOURS), c).otherwise(F.lit("gray"))
+def _line_colour(colr: str) -> Column:
+    c = f"lower({clean_sql(colr)})"
+    kept = ", ".join(f"'{x}'" for x in LINE_COLOURS)
+    return F.expr(f"CASE WHEN {c} IN ({kept}) THEN {c} ELSE 'gray' END")
 
 
 def lane_features(lanes: DataFrame, lo: float = MIN_WIDTH, hi: float = MAX_WIDTH) -> DataFrame:
@@ -99,16 +99,16 @@ def lane_features(lanes: DataFrame, lo: float = MIN_WIDTH, hi: float = MAX_WIDTH
         )
 
     start = feature(
-        "start", F.col("_from_lat"), F.col("_from_lng"), null_d, null_d, F.lit("black"), _fill(F.col("o_bus")),
+        "start", F.col("_from_lat"), F.col("_from_lng"), null_d, null_d, F.lit("black"), _fill("o_bus"),
         null_d, F.concat(F.lit("Start: "), F.col("o_bus")),
     )
     end = feature(
-        "end", F.col("_to_lat"), F.col("_to_lng"), null_d, null_d, F.lit("black"), _fill(F.col("d_bus")),
+        "end", F.col("_to_lat"), F.col("_to_lng"), null_d, null_d, F.lit("black"), _fill("d_bus"),
         null_d, F.concat(F.lit("End: "), F.col("d_bus")),
     )
     line = feature(
         "line", F.col("_from_lat"), F.col("_from_lng"), F.col("_to_lat"), F.col("_to_lng"),
-        _line_colour(F.col("colr")), null_s, F.col("_width"),
+        _line_colour("colr"), null_s, F.col("_width"),
         F.concat(F.col("lane"), F.lit(" ("), F.col("total_trl"), F.lit(")")),
     )
     feats = F.array(start, F.when(has_dest, end), F.when(has_dest, line))

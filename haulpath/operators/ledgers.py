@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulpath.functions import bounded_broadcast, icontains
+from haulpath.functions import dimension, icontains
+from haulpath.functions.parse import has_sql
 
 CURRENT_YEAR = 2025
 PRIOR_YEAR = 2024
@@ -47,28 +48,29 @@ LANE_COLUMNS = [
 ]
 
 
-def _flag(cond: Column) -> Column:
-    return F.when(cond, 1).otherwise(0)
-
-
-def _bd(c: str) -> Column:
-    return icontains(c, "BD")
+def _sto_class(df: DataFrame, rows: str, expense: str, flags: dict[str, str]) -> DataFrame:
+    """Applies one feed's transfer rules, given as SQL conditions."""
+    out = df.filter(F.expr(rows)).withColumns(
+        {"sto_expense": F.expr(expense), **{k: F.expr(f"CASE WHEN {v} THEN 1 ELSE 0 END") for k, v in flags.items()}}
+    )
+    return out.withColumns(
+        {
+            "sto_trl": F.expr("CASE WHEN sto_expense IS NOT NULL THEN 1 ELSE 0 END"),
+            "mode_group": F.expr("CASE WHEN sto_expense IS NOT NULL THEN 'STO' END"),
+        }
+    )
 
 
-def _no_bd(c: str) -> Column:
-    return ~_bd(c)
+def _in(values: tuple[str, ...]) -> str:
+    return "(" + ", ".join(f"'{v}'" for v in values) + ")"
 
 
-def _with_sto_class(df: DataFrame, expense: Column, flags: dict[str, Column]) -> DataFrame:
-    out = df.withColumn("sto_expense", expense).withColumns({k: _flag(v) for k, v in flags.items()})
-    classified = F.col("sto_expense").isNotNull()
-    return out.withColumns(
-        {"sto_trl": _flag(classified), "mode_group": F.when(classified, F.lit("STO"))}
-    )
+def _has(col: str, word: str) -> str:
+    return has_sql(col, word)
 
 
-def _transfer_label(bu: Column) -> Column:
-    return F.concat(bu, F.lit(" TRANSFER"))
+def _no_bd(col: str) -> str:
+    return f"NOT {has_sql(col, 'BD')}"
 
 
 # --- stock-transfer rules ---------------------------------------------------------------
@@ -78,196 +80,182 @@ def classify_sto_invoices(charges: DataFrame, current_year: int = CURRENT_YEAR,
     """Carrier invoices for transfers: current-year rows, and prior-year rows
     posted to a transfer or shuttle account.  Classes: '<BU> TRANSFER',
     yard/shuttle moves and return trailers, first match winning."""
-    gl, po, bu, year = F.col("gl_account_match"), "po_number", F.col("bu"), F.col("ship_year")
-    df = charges.filter(
-        (F.col("feed") == "sto_invoice")
-        & ((year == current_year) | ((year == prior_year) & gl.isin("Transfer", "Shuttle")))
+    rows = (
+        f"feed = 'sto_invoice' AND (ship_year = {current_year} "
+        f"OR (ship_year = {prior_year} AND gl_account_match IN ('Transfer', 'Shuttle')))"
     )
-    t = gl == "Transfer"
-    rtn, yard, shuttle = icontains(po, "rtn"), icontains(po, "yard"), icontains(po, "shuttle")
-    plain = ~rtn & ~yard & ~shuttle
-    yard_cond = t & (yard | shuttle)
-    return_cond = t & rtn
+    t = "gl_account_match = 'Transfer'"
+    plain = f"NOT {_has('po_number', 'rtn')} AND NOT {_has('po_number', 'yard')} AND NOT {_has('po_number', 'shuttle')}"
+    yard = f"{t} AND ({_has('po_number', 'yard')} OR {_has('po_number', 'shuttle')})"
+    ret = f"{t} AND {_has('po_number', 'rtn')}"
     expense = (
-        F.when(bu.isin(*BUSINESSES) & t & plain, _transfer_label(bu))
-        .when(yard_cond, F.lit(YARD_CLASS))
-        .when(return_cond, F.lit(RETURN_CLASS))
+        f"CASE WHEN bu IN {_in(BUSINESSES)} AND {t} AND {plain} THEN concat(bu, ' TRANSFER') "
+        f"WHEN {yard} THEN '{YARD_CLASS}' WHEN {ret} THEN '{RETURN_CLASS}' END"
     )
-    current, prior = year == current_year, year == prior_year
-    transfer_extra = (current & _no_bd("invoice_scac")) | (prior & _no_bd("pro_number"))
-    other_extra = current | (prior & _no_bd("pro_number"))
+    transfer_extra = (
+        f"((ship_year = {current_year} AND {_no_bd('invoice_scac')}) "
+        f"OR (ship_year = {prior_year} AND {_no_bd('pro_number')}))"
+    )
+    other_extra = f"(ship_year = {current_year} OR (ship_year = {prior_year} AND {_no_bd('pro_number')}))"
     flags = {
-        "hds_transfer_trl": (bu == "HDS") & t & plain & transfer_extra,
-        "hdp_transfer_trl": (bu == "HDP") & t & plain & transfer_extra,
-        "yard_shuttle_moves_trl": yard_cond & other_extra,
-        "return_trl": return_cond & other_extra,
+        "hds_transfer_trl": f"bu = 'HDS' AND {t} AND {plain} AND {transfer_extra}",
+        "hdp_transfer_trl": f"bu = 'HDP' AND {t} AND {plain} AND {transfer_extra}",
+        "yard_shuttle_moves_trl": f"{yard} AND {other_extra}",
+        "return_trl": f"{ret} AND {other_extra}",
     }
-    return _with_sto_class(df, expense, flags)
+    return _sto_class(charges, rows, expense, flags)
 
 
 def classify_sto_edi(charges: DataFrame, current_year: int = CURRENT_YEAR, prior_year: int = PRIOR_YEAR) -> DataFrame:
     """Electronic transfer charges: transfers that are not small-package moves,
     and shuttle charges outside the excluded carriers as yard moves.  EDI
     charges are never return trailers."""
-    gl, bu, year, scac = F.col("gl_account_match"), F.col("bu"), F.col("ship_year"), F.col("invoice_scac")
-    df = charges.filter(
-        (F.col("feed") == "sto_edi")
-        & (
-            (year == current_year)
-            | (
-                (year == prior_year)
-                & ((gl == "Transfer") | ((gl == "Shuttle") & ~scac.isin(*EDI_PRIOR_SHUTTLE_EXCLUDED)))
-            )
-        )
+    rows = (
+        f"feed = 'sto_edi' AND (ship_year = {current_year} OR (ship_year = {prior_year} "
+        f"AND (gl_account_match = 'Transfer' OR (gl_account_match = 'Shuttle' "
+        f"AND invoice_scac NOT IN {_in(EDI_PRIOR_SHUTTLE_EXCLUDED)}))))"
     )
-    t, s = gl == "Transfer", gl == "Shuttle"
-    mode_ok = F.col("carrier_mode") != "Small Package"
-    yard_cond = s & ~scac.isin(*EDI_SHUTTLE_EXCLUDED)
-    expense = F.when(bu.isin(*BUSINESSES) & t & mode_ok, _transfer_label(bu)).when(yard_cond, F.lit(YARD_CLASS))
-    prior_extra = (year != prior_year) | _no_bd("pro_number")
+    transfer = "gl_account_match = 'Transfer' AND carrier_mode <> 'Small Package'"
+    yard = f"gl_account_match = 'Shuttle' AND invoice_scac NOT IN {_in(EDI_SHUTTLE_EXCLUDED)}"
+    expense = (
+        f"CASE WHEN bu IN {_in(BUSINESSES)} AND {transfer} THEN concat(bu, ' TRANSFER') "
+        f"WHEN {yard} THEN '{YARD_CLASS}' END"
+    )
+    prior_extra = f"(ship_year <> {prior_year} OR {_no_bd('pro_number')})"
     flags = {
-        "hds_transfer_trl": (bu == "HDS") & t & mode_ok & _no_bd("invoice_scac") & prior_extra,
-        "hdp_transfer_trl": (bu == "HDP") & t & mode_ok & _no_bd("invoice_scac") & prior_extra,
-        "yard_shuttle_moves_trl": yard_cond & prior_extra,
-        "return_trl": F.lit(False),
+        "hds_transfer_trl": f"bu = 'HDS' AND {transfer} AND {_no_bd('invoice_scac')} AND {prior_extra}",
+        "hdp_transfer_trl": f"bu = 'HDP' AND {transfer} AND {_no_bd('invoice_scac')} AND {prior_extra}",
+        "yard_shuttle_moves_trl": f"{yard} AND {prior_extra}",
+        "return_trl": "FALSE",
     }
-    return _with_sto_class(df, expense, flags)
+    return _sto_class(charges, rows, expense, flags)
 
 
 def classify_sto_activity(charges: DataFrame, current_year: int = CURRENT_YEAR) -> DataFrame:
     """Transfer moves with no matching invoice ('No Match'), current year.
     The amount is the carrier charge."""
-    bu = F.col("bu")
-    df = charges.filter((F.col("feed") == "sto_activity") & (F.col("ship_year") == current_year))
-    u = F.col("match") == "No Match"
-    rtn, yard = icontains("po_number", "rtn"), icontains("po_number", "yard")
-    transfer = u & ~rtn & ~yard
-    yard_cond = u & yard & ~rtn
-    return_cond = u & rtn & ~yard
+    rows = f"feed = 'sto_activity' AND ship_year = {current_year}"
+    u = "match = 'No Match'"
+    rtn, yard = _has("po_number", "rtn"), _has("po_number", "yard")
+    transfer = f"{u} AND NOT {rtn} AND NOT {yard}"
+    yard_cond = f"{u} AND {yard} AND NOT {rtn}"
+    return_cond = f"{u} AND {rtn} AND NOT {yard}"
     expense = (
-        F.when(bu.isin(*BUSINESSES) & transfer, _transfer_label(bu))
-        .when(yard_cond, F.lit(YARD_CLASS))
-        .when(return_cond, F.lit(RETURN_CLASS))
+        f"CASE WHEN bu IN {_in(BUSINESSES)} AND {transfer} THEN concat(bu, ' TRANSFER') "
+        f"WHEN {yard_cond} THEN '{YARD_CLASS}' WHEN {return_cond} THEN '{RETURN_CLASS}' END"
     )
     flags = {
-        "hds_transfer_trl": (bu == "HDS") & transfer,
-        "hdp_transfer_trl": (bu == "HDP") & transfer,
+        "hds_transfer_trl": f"bu = 'HDS' AND {transfer}",
+        "hdp_transfer_trl": f"bu = 'HDP' AND {transfer}",
         "yard_shuttle_moves_trl": yard_cond,
         "return_trl": return_cond,
     }
-    return _with_sto_class(df, expense, flags)
+    return _sto_class(charges, rows, expense, flags)
 
 
 # --- linehaul rules -----------------------------------------------------------------------
 
 
-def _lh_class(df: DataFrame, gate: Column, flag_gate: Column, trl_gate: Column) -> DataFrame:
-    po = F.col("po_number")
-    live = ~icontains("bol", "cancelled")
-    ov, rt = icontains(po, "overflow"), icontains(po, "rtn")
-    contract, overflow, ret = gate & live & ~ov & ~rt, gate & live & ov, gate & live & rt
-    expense = (
-        F.when(contract, F.lit("Contract")).when(overflow, F.lit("Overflow")).when(ret, F.lit("Return"))
-    )
-    return df.withColumns(
+def _lh_class(df: DataFrame, rows: str, gate: str, flag_gate: str, trl_gate: str) -> DataFrame:
+    live = f"NOT {_has('bol', 'cancelled')}"
+    ov, rt = _has("po_number", "overflow"), _has("po_number", "rtn")
+    contract = f"{gate} AND {live} AND NOT {ov} AND NOT {rt}"
+    overflow = f"{gate} AND {live} AND {ov}"
+    ret = f"{gate} AND {live} AND {rt}"
+    expense = f"CASE WHEN {contract} THEN 'Contract' WHEN {overflow} THEN 'Overflow' WHEN {ret} THEN 'Return' END"
+
+    def flag(cond: str) -> Column:
+        return F.expr(f"CASE WHEN {cond} THEN 1 ELSE 0 END")
+
+    return df.filter(F.expr(rows)).withColumns(
         {
-            "lh_expense": expense,
-            "contract_trl": _flag(contract & flag_gate),
-            "overflow_trl": _flag(overflow & flag_gate),
-            "return_trl": _flag(ret & flag_gate),
-            "lh_trl": _flag(trl_gate & live & po.isNotNull()),
+            "lh_expense": F.expr(expense),
+            "contract_trl": flag(f"{contract} AND {flag_gate}"),
+            "overflow_trl": flag(f"{overflow} AND {flag_gate}"),
+            "return_trl": flag(f"{ret} AND {flag_gate}"),
+            "lh_trl": flag(f"{trl_gate} AND {live} AND po_number IS NOT NULL"),
         }
-    ).withColumn("mode_group", F.when(F.col("lh_expense").isNotNull(), F.lit("LH")))
+    ).withColumn("mode_group", F.expr("CASE WHEN lh_expense IS NOT NULL THEN 'LH' END"))
 
 
 def classify_lh_invoices(charges: DataFrame, current_year: int = CURRENT_YEAR) -> DataFrame:
     """Linehaul carrier invoices of the two businesses as Contract, Overflow or
     Return loads.  Trailer flags count only current-year invoices whose PRO
     number has no 'BD'; earlier years keep the class with flags 0."""
-    df = charges.filter((F.col("feed") == "lh_invoice") & F.col("bu").isin(*BUSINESSES))
-    flag_gate = (F.col("ship_year") == current_year) & ~_bd("pro_number")
-    return _lh_class(df, F.lit(True), flag_gate, F.lit(True))
+    rows = f"feed = 'lh_invoice' AND bu IN {_in(BUSINESSES)}"
+    return _lh_class(charges, rows, "TRUE", f"ship_year = {current_year} AND {_no_bd('pro_number')}", "TRUE")
 
 
 def classify_lh_activity(charges: DataFrame) -> DataFrame:
     """Linehaul moves of the two businesses with no matching invoice
     ('No Match'); the amount is the carrier charge."""
-    df = charges.filter((F.col("feed") == "lh_activity") & F.col("bu").isin(*BUSINESSES))
-    gate = F.col("invoice_match") == "No Match"
-    return _lh_class(df, gate, F.lit(True), gate)
+    rows = f"feed = 'lh_activity' AND bu IN {_in(BUSINESSES)}"
+    gate = "invoice_match = 'No Match'"
+    return _lh_class(charges, rows, gate, "TRUE", gate)
 
 
 # --- lane resolution ----------------------------------------------------------------------
 
 
-def fallback_plant_id(c2: Column) -> Column:
+def fallback_plant_sql(c2: str) -> str:
     """Plant id read from a DC name: after a 'PRO' prefix up to the first
     dash ('' when there is none), otherwise the text before the first dash."""
-    dash = F.instr(c2, "-")
-    pro = F.when(dash > 0, F.substring(c2, F.lit(4), F.greatest(dash - 4, F.lit(0)))).otherwise(F.lit(""))
-    return F.when(c2.startswith("PRO"), pro).otherwise(F.substring_index(c2, "-", 1))
+    return (
+        f"CASE WHEN startswith({c2}, 'PRO') THEN (CASE WHEN instr({c2}, '-') > 0 "
+        f"THEN substring({c2}, 4, greatest(instr({c2}, '-') - 4, 0)) ELSE '' END) "
+        f"ELSE substring_index({c2}, '-', 1) END"
+    )
 
 
 def _site_side(sites: DataFrame, prefix: str) -> DataFrame:
-    return bounded_broadcast(
-        sites.select(
-            F.col("c1").alias(f"{prefix}_c1"),
-            F.col("zip_5").alias(f"{prefix}_zip5"),
-            F.col("c2").alias(f"{prefix}_c2"),
-            F.col("c2_org").alias(f"{prefix}_org"),
-            F.col("xd_flag").alias(f"{prefix}_xd"),
-            F.col("sto_transactional_id").alias(f"{prefix}_sto_id"),
-            F.col("lh_transactional_id").alias(f"{prefix}_lh_id"),
+    return dimension(
+        sites.selectExpr(
+            f"c1 AS {prefix}_c1", f"zip_5 AS {prefix}_zip5", f"c2 AS {prefix}_c2", f"c2_org AS {prefix}_org",
+            f"xd_flag AS {prefix}_xd", f"sto_transactional_id AS {prefix}_sto_id",
+            f"lh_transactional_id AS {prefix}_lh_id",
         )
     )
 
 
-def with_lane(charges: DataFrame, sites: DataFrame, mode_group: Column | None = None) -> DataFrame:
+def with_lane(charges: DataFrame, sites: DataFrame, mode_group: str = "mode_group") -> DataFrame:
     """Adds facility matches and the ship lane to charge rows.
 
     Each end matches sites on exact name and the ZIP text before its first
     dash; several matches give several rows.  The origin id is the site's
-    transfer id, the destination id its linehaul id when `mode_group` is
-    'LH' and its transfer id otherwise; a site without the id falls back to
-    the plant id in its DC name.  An unmatched end leaves the lane NULL.
-    The sites dimension is broadcast, so a hot lane costs no shuffle here."""
-    mode = F.col("mode_group") if mode_group is None else mode_group
+    transfer id, the destination id its linehaul id when the SQL expression
+    `mode_group` is 'LH' and its transfer id otherwise; a site without the
+    id falls back to the plant id in its DC name.  An unmatched end leaves
+    the lane NULL.  The sites dimension is small enough for Spark to
+    broadcast, so a hot lane costs no shuffle here."""
     o, d = _site_side(sites, "_o"), _site_side(sites, "_d")
     df = charges.join(
-        o,
-        (F.col("origin_name") == F.col("_o_c1"))
-        & (F.substring_index(F.col("origin_zip"), "-", 1) == F.col("_o_zip5")),
-        "left",
-    ).join(
-        d,
-        (F.col("dest_name") == F.col("_d_c1")) & (F.substring_index(F.col("dest_zip"), "-", 1) == F.col("_d_zip5")),
-        "left",
+        o, F.expr("origin_name = _o_c1 AND substring_index(origin_zip, '-', 1) = _o_zip5"), "left"
+    ).join(d, F.expr("dest_name = _d_c1 AND substring_index(dest_zip, '-', 1) = _d_zip5"), "left")
+    origin_id = f"coalesce(_o_sto_id, {fallback_plant_sql('_o_c2')})"
+    dest_id = (
+        f"coalesce(CASE WHEN {mode_group} = 'LH' THEN _d_lh_id ELSE _d_sto_id END, {fallback_plant_sql('_d_c2')})"
     )
-    df = df.withColumns({"_o_fb": fallback_plant_id(F.col("_o_c2")), "_d_fb": fallback_plant_id(F.col("_d_c2"))})
-    dest_id = F.coalesce(F.when(mode == "LH", F.col("_d_lh_id")).otherwise(F.col("_d_sto_id")), F.col("_d_fb"))
     df = df.withColumns(
         {
-            "origin_plant_name": F.col("_o_c2"),
-            "origin_xd_flag": F.col("_o_xd"),
-            "origin_plant_id": F.coalesce(F.col("_o_sto_id"), F.col("_o_fb")),
-            "dest_plant_name": F.col("_d_c2"),
-            "dest_xd_flag": F.col("_d_xd"),
-            "dest_source_business": F.col("_d_org"),
-            "dest_plant_id": dest_id,
+            "origin_plant_name": F.expr("_o_c2"),
+            "origin_xd_flag": F.expr("_o_xd"),
+            "origin_plant_id": F.expr(origin_id),
+            "dest_plant_name": F.expr("_d_c2"),
+            "dest_xd_flag": F.expr("_d_xd"),
+            "dest_source_business": F.expr("_d_org"),
+            "dest_plant_id": F.expr(dest_id),
         }
-    ).withColumn("ship_lane", F.concat(F.col("origin_plant_id"), F.lit("-"), F.col("dest_plant_id")))
+    ).withColumn("ship_lane", F.expr("concat(origin_plant_id, '-', dest_plant_id)"))
     return df.drop(*[c for c in df.columns if c.startswith("_o_") or c.startswith("_d_")])
 
 
-def feed_mode(feed: Column | None = None) -> Column:
-    """'LH' for linehaul feeds, 'STO' for the rest."""
-    f = F.col("feed") if feed is None else feed
-    return F.when(f.startswith("lh"), F.lit("LH")).otherwise(F.lit("STO"))
+# 'LH' for linehaul feeds, 'STO' for the rest.
+FEED_MODE = "CASE WHEN startswith(feed, 'lh') THEN 'LH' ELSE 'STO' END"
 
 
 def resolve_lane(charges: DataFrame, sites: DataFrame) -> DataFrame:
     """Every charge row with its facility matches, plant ids and ship lane."""
-    return with_lane(charges, sites, feed_mode()).select(
+    return with_lane(charges, sites, f"({FEED_MODE})").select(
         "feed", "bol", "amount", *LANE_COLUMNS
     )
 
@@ -362,7 +350,7 @@ CHECKS = ("repeat", "null_amount", "null_bol", "cancelled", "unmatched_origin",
 
 
 def _site_keys(sites: DataFrame, name: str, zip_col: str, flag: str) -> DataFrame:
-    return bounded_broadcast(
+    return dimension(
         sites.select(F.col("c1").alias(name), F.col("zip_5").alias(zip_col)).distinct().withColumn(flag, F.lit(True))
     )
 

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulpath.functions.parse import has_sql
 from haulpath.functions import (
-    bounded_broadcast,
+    dimension,
     icontains,
     to_date_text,
     to_double,
@@ -233,13 +234,13 @@ INVOICE_KEYS = [
 
 def charge_buckets() -> dict[str, Column]:
     """Independent charge buckets: one charge line can count in several."""
-    t, d = F.col("charge_type"), F.col("charge_description")
+    d = "charge_description"
     return {
-        "line_haul": t.isin("LINE_HAUL", "ITEM") | icontains(d, "linehaul") | icontains(d, "fak"),
-        "fuel": t.contains("FUEL") | icontains(d, "fuel"),
-        "accessorial": t == "ACCESSORIAL",
-        "discount": t == "DISCOUNT",
-        "deficit": t == "DEFICIT",
+        "line_haul": F.expr(f"charge_type IN ('LINE_HAUL', 'ITEM') OR {has_sql(d, 'linehaul')} OR {has_sql(d, 'fak')}"),
+        "fuel": F.expr(f"contains(charge_type, 'FUEL') OR {has_sql(d, 'fuel')}"),
+        "accessorial": F.expr("charge_type = 'ACCESSORIAL'"),
+        "discount": F.expr("charge_type = 'DISCOUNT'"),
+        "deficit": F.expr("charge_type = 'DEFICIT'"),
     }
 
 
@@ -301,7 +302,7 @@ def reference_pivot(refs: DataFrame) -> DataFrame:
             F.lit(""),
         ).alias("po_numbers")
     )
-    aggs.append(F.max(F.when(is_po & icontains(info, "overflow"), F.lit("true"))).alias("overflow"))
+    aggs.append(F.max(F.when(is_po & icontains("reference_info", "overflow"), F.lit("true"))).alias("overflow"))
     return refs.groupBy(KEY).agg(*aggs)
 
 
@@ -350,7 +351,7 @@ def fiscal_tag(bols: DataFrame, fiscal_days: DataFrame) -> DataFrame:
     """Fiscal year, quarter, period and week of each shipment's earliest drop
     date, from its current header."""
     heads = current_headers(bols).select(KEY, F.to_date(to_timestamp_text("drop_earliest")).alias("drop_date"))
-    cal = bounded_broadcast(
+    cal = dimension(
         fiscal_days.select(
             F.col("date_date").alias("drop_date"), "fiscal_yr_id", "fiscal_quarter", "fiscal_period", "fiscal_week"
         )
@@ -381,7 +382,7 @@ def plant_lookup(addresses: DataFrame, carriers: DataFrame, sites: DataFrame, ro
         .select(KEY, "name")
         .join(truckload_shipments(carriers), KEY, "left_semi")
     )
-    site = bounded_broadcast(sites.select(F.col("c1").alias("name"), *[src for src, _ in PLANT_DEFAULTS.values()]))
+    site = dimension(sites.select(F.col("c1").alias("name"), *[src for src, _ in PLANT_DEFAULTS.values()]))
     return (
         stops.join(site, "name", "left")
         .select(KEY, *[F.coalesce(F.col(src), F.lit(d)).alias(n) for n, (src, d) in PLANT_DEFAULTS.items()])
@@ -391,7 +392,7 @@ def plant_lookup(addresses: DataFrame, carriers: DataFrame, sites: DataFrame, ro
 
 def region_lookup(addresses: DataFrame, sites: DataFrame) -> DataFrame:
     """Region and division of each consignee state."""
-    states = bounded_broadcast(sites.select("state", "region", "division").distinct())
+    states = dimension(sites.select("state", "region", "division").distinct())
     cons = addresses.filter(F.col("shipment_addr_type") == "consignee").select(
         KEY, F.col("state_province").alias("state")
     )
@@ -409,7 +410,7 @@ def region_lookup(addresses: DataFrame, sites: DataFrame) -> DataFrame:
 
 def cost_center(addresses: DataFrame, sites: DataFrame) -> DataFrame:
     """Reporting DC and cost centre of each consignee location code."""
-    codes = bounded_broadcast(sites.select(F.col("loc_code").alias("location_code"), "dc_report", "cc_report"))
+    codes = dimension(sites.select(F.col("loc_code").alias("location_code"), "dc_report", "cc_report"))
     cons = addresses.filter(
         (F.col("shipment_addr_type") == "consignee") & F.col("location_code").isNotNull()
     ).select(KEY, "location_code")
@@ -512,7 +513,7 @@ def _assemble(header: DataFrame, parts: dict[str, DataFrame], fiscal_days: DataF
     ):
         if name in parts:
             df = df.join(parts[name], KEY, "left")
-    cal = bounded_broadcast(
+    cal = dimension(
         fiscal_days.select(
             F.col("date_date").alias("report_dt"), "fiscal_yr_id", "fiscal_quarter", "fiscal_period", "fiscal_week"
         )

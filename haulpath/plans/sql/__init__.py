@@ -1,5 +1,6 @@
-"""DuckDB SQL that states the result of a job, one `.sql` file per job,
-named after it.  Tables are referred to by their names as views."""
+"""DuckDB SQL that states the result of a job: one `.sql` file per job,
+named after it, plus the composed statements of `freight_sql`.  Tables are
+referred to by their names as views."""
 
 from __future__ import annotations
 
@@ -12,4 +13,7 @@ def oracle_queries() -> dict[str, str]:
     for entry in resources.files(__package__).iterdir():
         if entry.name.endswith(".sql"):
             out[entry.name[: -len(".sql")]] = entry.read_text()
+    from haulpath.plans.sql.freight_sql import ORACLE_SQL
+
+    out.update(ORACLE_SQL)
     return dict(sorted(out.items()))
