@@ -202,6 +202,24 @@ def tracking_milestones(events: DataFrame, bols: DataFrame) -> DataFrame:
     return with_actual_delivery(per_bol.join(known, KEY, "left_semi"))
 
 
+def tracking_with_reasons(events: DataFrame) -> DataFrame:
+    """Milestones and the sets of pickup and delivery late reasons of each
+    shipment, in one aggregation over the status messages.  A reason set
+    holds structs so that a NULL reason is kept as a value; its size is
+    bounded by the number of distinct reason codes, however many messages a
+    shipment has."""
+    ev = events.filter(F.col("detail_code") != "X6")
+
+    def reasons(code: str) -> Column:
+        reason = F.struct(F.col("status_reason_code").alias("reason"))
+        return F.collect_set(F.when(F.col("detail_code") == code, reason))
+
+    per_bol = ev.groupBy(KEY).agg(
+        *milestone_aggregates(ev), reasons("AF").alias("pickup_reasons"), reasons("X1").alias("delivery_reasons")
+    )
+    return per_bol.withColumn("actual_delivery", F.least("drop_arrived", "delivery_complete"))
+
+
 def transit_times(milestones: DataFrame) -> DataFrame:
     """Hours from shipped to actual delivery, whole seconds, to 1 decimal."""
     secs = F.timestamp_diff(
@@ -431,8 +449,6 @@ def shipment_parts(t, activities: DataFrame | None = None) -> dict[str, DataFram
     carrier = responsible_carrier(t.carriers)
     origin = _prefixed(stop_address(t.addresses, "shipper", with_addr_type=True), "origin_")
     dest = _prefixed(stop_address(t.addresses, "consignee", with_addr_type=True), "dest_")
-    milestones = tracking_milestones(t.status_events, t.bols)
-    reasons = late_reasons(t.status_events)
     parts = {
         "weights": weights,
         "carrier": carrier,
@@ -441,13 +457,7 @@ def shipment_parts(t, activities: DataFrame | None = None) -> dict[str, DataFram
         "packages": package_summary(t.shipments),
         "invoice": latest_invoice(invoice_charges(t.pricesheets)),
         "refs": reference_pivot(t.bol_refs),
-        "milestones": milestones,
-        "pickup_reason": reasons.filter(F.col("stage") == "pickup").select(
-            KEY, F.col("reason_code").alias("pickup_late_reason")
-        ),
-        "delivery_reason": reasons.filter(F.col("stage") == "delivery").select(
-            KEY, F.col("reason_code").alias("delivery_late_reason")
-        ),
+        "tracking": tracking_with_reasons(t.status_events),
         "direction": shipment_direction(t.bol_refs),
         "origin_plant": _prefixed(plant_lookup(t.addresses, t.carriers, t.sites, "shipper"), "o_"),
         "dest_plant": _prefixed(plant_lookup(t.addresses, t.carriers, t.sites, "consignee"), "d_"),
@@ -504,15 +514,30 @@ MASTER_COLUMNS = [
 ]
 
 
-def _assemble(header: DataFrame, parts: dict[str, DataFrame], fiscal_days: DataFrame) -> DataFrame:
+def _assemble(header: DataFrame, parts: dict[str, DataFrame], fiscal_days: DataFrame, one_per_bol: bool = False) -> DataFrame:
     df = header
     for name in (
         "weights", "carrier", "origin", "dest", "packages", "invoice", "refs", "activity",
-        "milestones", "pickup_reason", "delivery_reason", "direction", "origin_plant",
-        "dest_plant", "gl", "region", "cost_center",
+        "tracking", "direction", "origin_plant", "dest_plant", "gl", "region", "cost_center",
     ):
         if name in parts:
             df = df.join(parts[name], KEY, "left")
+    if one_per_bol:
+        smallest = "array_min(filter({0}, x -> x.reason IS NOT NULL)).reason"
+        df = df.withColumns(
+            {
+                "pickup_late_reason": F.expr(smallest.format("pickup_reasons")),
+                "delivery_late_reason": F.expr(smallest.format("delivery_reasons")),
+            }
+        )
+    else:
+        # One row per pickup reason and delivery reason, as the view's joins give.
+        df = df.withColumn("_pickup", F.explode_outer("pickup_reasons")).withColumn(
+            "_delivery", F.explode_outer("delivery_reasons")
+        )
+        df = df.withColumns(
+            {"pickup_late_reason": F.col("_pickup.reason"), "delivery_late_reason": F.col("_delivery.reason")}
+        )
     cal = dimension(
         fiscal_days.select(
             F.col("date_date").alias("report_dt"), "fiscal_yr_id", "fiscal_quarter", "fiscal_period", "fiscal_week"
@@ -564,14 +589,10 @@ def shipment_master_per_bol(t, activities: DataFrame | None = None) -> DataFrame
     for role in ("origin", "dest"):
         cols = [c for c in parts[role].columns if c != KEY]
         parts[role] = first_per_key(parts[role], KEY, [F.col(c).asc_nulls_last() for c in cols])
-    parts["pickup_reason"] = parts["pickup_reason"].groupBy(KEY).agg(F.min("pickup_late_reason").alias("pickup_late_reason"))
-    parts["delivery_reason"] = parts["delivery_reason"].groupBy(KEY).agg(
-        F.min("delivery_late_reason").alias("delivery_late_reason")
-    )
     for name in ("origin_plant", "dest_plant", "region", "cost_center"):
         cols = [c for c in parts[name].columns if c != KEY]
         parts[name] = first_per_key(parts[name], KEY, [F.col(c).asc_nulls_last() for c in cols])
-    return _assemble(_header(t.bols), parts, t.fiscal_days)
+    return _assemble(_header(t.bols), parts, t.fiscal_days, one_per_bol=True)
 
 
 def shipment_kpis(master: DataFrame) -> DataFrame:

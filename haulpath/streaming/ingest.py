@@ -60,9 +60,9 @@ def _run(stream: DataFrame, fn, checkpoint: str, available_now: bool) -> Streami
 
 class EventStore:
     """The stored event table: one folder per applied batch, partitioned by
-    the day each event was created so a batch's duplicate check reads only
-    the days it touches.  Copies of an event share its creation time, so they
-    always land in the same day."""
+    the month each event was created, so a batch's duplicate check reads
+    only the months it touches.  Copies of an event share its creation
+    time, so they always land in the same month."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -80,14 +80,21 @@ class EventStore:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Append the batch's events that are not stored yet.  Copies within
         the batch collapse to one; events stored by earlier batches are
-        skipped with an anti join on (day, event id), which Spark prunes to
-        the days present in the batch."""
-        new = batch.dropDuplicates(["event_id"]).withColumn("event_date", F.to_date("create_date"))
+        skipped with an anti join on (month, event id), which Spark prunes to
+        the months present in the batch.  Rows are grouped by month before
+        the write, so each month of a batch becomes one file."""
+        month = F.date_format("create_date", "yyyy-MM")
+        new = batch.dropDuplicates(["event_id"]).withColumn("event_month", month)
         stored = self.read()
         if stored is not None:
-            earlier = stored.filter(F.col("batch_id") != batch_id).select("event_date", "event_id")
-            new = new.join(earlier, ["event_date", "event_id"], "left_anti")
-        new.write.mode("overwrite").partitionBy("event_date").parquet(f"{self.root}/batch_id={batch_id}")
+            earlier = stored.filter(F.col("batch_id") != batch_id).select("event_month", "event_id")
+            new = new.join(earlier, ["event_month", "event_id"], "left_anti")
+        (
+            new.repartition("event_month")
+            .write.mode("overwrite")
+            .partitionBy("event_month")
+            .parquet(f"{self.root}/batch_id={batch_id}")
+        )
 
 
 def ingest_status_events(
@@ -110,9 +117,9 @@ def ingest_status_events(
 
 class MilestoneStore:
     """Stored per-shipment milestone aggregates.  Each batch writes the
-    milestones of the shipments it touched, merged with their stored
-    values; readers keep, per shipment, the latest and earliest times over
-    all batches.  Max and min are idempotent, so replaying a batch or
+    milestones of the shipments it touched, computed from its own events;
+    readers keep, per shipment, the latest and earliest times over all
+    batches.  Max and min are idempotent, so replaying a batch or
     applying an event twice cannot change a result, and no event is ever
     too late to count."""
 
@@ -121,6 +128,7 @@ class MilestoneStore:
         self.root = root.rstrip("/")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Write the per-shipment milestones of this batch's events."""
         ev = batch.filter(F.col("detail_code") != "X6")
         per_bol = ev.groupBy(S.KEY).agg(*S.milestone_aggregates(ev))
         per_bol.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
