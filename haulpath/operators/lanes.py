@@ -149,3 +149,27 @@ def lane_week_fact(spend: DataFrame, volume: DataFrame, lanes: DataFrame, as_of:
     return fact.join(schedule, "ship_lane", "left").withColumn(
         "go_live_flag", F.coalesce("go_live_flag", F.lit(False))
     ).distinct()
+
+
+def shipment_week_merge_gap(charges: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Spend that the lane-week fact merges away: per ship year and mode,
+    classified charges and their spend against the distinct shipment-week
+    tuples and theirs.  Two charges of one shipment, lane, week, trailer
+    flag and amount count once in the fact but twice in period costs, so
+    this gap is the difference between the two waterfalls' cost bases."""
+    keys = ["ship_year", "mode_group"]
+    raw = charges.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("charges"), F.sum("amount").cast("decimal(28,2)").alias("charge_spend")
+    )
+    merged = weeks.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("shipment_weeks"), F.sum("amount").cast("decimal(28,2)").alias("week_spend")
+    )
+    zero = F.lit(0).cast("decimal(28,2)")
+    return raw.join(merged, keys, "full").select(
+        *keys,
+        F.coalesce("charges", F.lit(0).cast("long")).alias("charges"),
+        F.coalesce("shipment_weeks", F.lit(0).cast("long")).alias("shipment_weeks"),
+        F.coalesce("charge_spend", zero).alias("charge_spend"),
+        F.coalesce("week_spend", zero).alias("week_spend"),
+        (F.coalesce("charge_spend", zero) - F.coalesce("week_spend", zero)).cast("decimal(28,2)").alias("merged_spend"),
+    )

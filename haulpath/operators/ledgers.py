@@ -425,3 +425,26 @@ def ledger_charges(sto: DataFrame, lh: DataFrame) -> DataFrame:
         F.col("lh_trl").alias("trl"), F.col("settlement_total").alias("amount"), "carrier_mode", "ship_lane",
     )
     return s.select(*cols).unionByName(h.select(*cols))
+
+
+def charge_class_totals(charges: DataFrame, current_year: int = CURRENT_YEAR, prior_year: int = PRIOR_YEAR) -> DataFrame:
+    """Charges, trailers and spend per feed, ship year and expense class
+    (NULL for charges the rules leave unclassified), straight from the
+    yearly rules and before lane resolution, so the ledgers can be
+    reconciled with the feeds they come from."""
+    sto = (
+        classify_sto_invoices(charges, current_year, prior_year)
+        .unionByName(classify_sto_edi(charges, current_year, prior_year))
+        .unionByName(classify_sto_activity(charges, current_year))
+        .select("feed", "ship_year", F.col("sto_expense").alias("expense_class"), F.col("sto_trl").alias("trl"), "amount")
+    )
+    lh = (
+        classify_lh_invoices(charges, current_year)
+        .unionByName(classify_lh_activity(charges))
+        .select("feed", "ship_year", F.col("lh_expense").alias("expense_class"), F.col("lh_trl").alias("trl"), "amount")
+    )
+    return sto.unionByName(lh).groupBy("feed", "ship_year", "expense_class").agg(
+        F.count(F.lit(1)).alias("charges"),
+        F.sum("trl").cast("long").alias("trailers"),
+        F.sum("amount").cast("decimal(28,2)").alias("spend"),
+    )

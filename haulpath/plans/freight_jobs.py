@@ -59,6 +59,10 @@ def lh_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.lh_ledger(t.charge_feed, t.sites)
 
 
+def charge_class_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return L.charge_class_totals(_t(spark, base_dir).charge_feed)
+
+
 def charge_feed_checks(spark: SparkSession, base_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Per-feed data-quality counts.  Rows failing a check are written to a
     quarantine table (one row per failed check) under the shared folder."""
@@ -85,6 +89,12 @@ def shipment_weeks(spark: SparkSession, base_dir: str) -> DataFrame:
     return _weeks(_t(spark, base_dir))
 
 
+def shipment_week_merge_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    charges = L.classified_charges(t.charge_feed, t.sites)
+    return W.shipment_week_merge_gap(charges, W.shipment_weeks(charges, t.fiscal_days))
+
+
 def lane_week_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.lane_week_spend(_weeks(_t(spark, base_dir)))
 

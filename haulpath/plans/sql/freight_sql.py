@@ -364,7 +364,31 @@ SELECT 'line', lane, fla, flo, tla, tlo,
   lane || ' (' || total_trl || ')'
 FROM u, r WHERE tla IS NOT NULL AND tlo IS NOT NULL"""
 
+CHARGE_CLASS_TOTALS_SQL = f"""WITH s AS (
+  SELECT feed, ship_year, sto_expense AS expense_class, CASE WHEN sto_expense IS NOT NULL THEN 1 ELSE 0 END AS trl, amount
+  FROM ({STO_INVOICE.format(src='charge_feed')} UNION ALL {STO_EDI.format(src='charge_feed')}
+        UNION ALL {STO_ACTIVITY.format(src='charge_feed')})
+),
+h AS (
+  SELECT feed, ship_year, {LH_EXPENSE} AS expense_class,
+    CASE WHEN gate AND live AND po_number IS NOT NULL THEN 1 ELSE 0 END AS trl, amount
+  FROM ({LH_CLASS})
+)
+SELECT feed, ship_year, expense_class, count(*) AS charges, CAST(sum(trl) AS BIGINT) AS trailers, sum(amount) AS spend
+FROM (SELECT * FROM s UNION ALL SELECT * FROM h) GROUP BY ALL"""
+
+SHIPMENT_WEEK_MERGE_GAP_SQL = f"""WITH {WEEKS_CTE},
+r AS (SELECT ship_year, mode_group, count(*) AS charges, sum(amount) AS charge_spend FROM charges GROUP BY ALL),
+w AS (SELECT ship_year, mode_group, count(*) AS shipment_weeks, sum(amount) AS week_spend FROM sw GROUP BY ALL)
+SELECT coalesce(r.ship_year, w.ship_year) AS ship_year, coalesce(r.mode_group, w.mode_group) AS mode_group,
+  coalesce(charges, 0) AS charges, coalesce(shipment_weeks, 0) AS shipment_weeks,
+  coalesce(charge_spend, 0) AS charge_spend, coalesce(week_spend, 0) AS week_spend,
+  coalesce(charge_spend, 0) - coalesce(week_spend, 0) AS merged_spend
+FROM r FULL OUTER JOIN w ON r.ship_year = w.ship_year AND r.mode_group = w.mode_group"""
+
 ORACLE_SQL = {
+    "charge_class_totals": CHARGE_CLASS_TOTALS_SQL,
+    "shipment_week_merge_gap": SHIPMENT_WEEK_MERGE_GAP_SQL,
     "shipment_weeks": SHIPMENT_WEEKS_SQL,
     "lane_week_spend": LANE_WEEK_SPEND_SQL,
     "lane_week_spend_upsert": LANE_WEEK_SPEND_SQL,
