@@ -76,10 +76,9 @@ def _no_bd(col: str) -> str:
 # --- stock-transfer rules ---------------------------------------------------------------
 
 
-def classify_sto_invoices(charges: DataFrame, current_year: int = CURRENT_YEAR, prior_year: int = PRIOR_YEAR) -> DataFrame:
-    """Carrier invoices for transfers: current-year rows, and prior-year rows
-    posted to a transfer or shuttle account.  Classes: '<BU> TRANSFER',
-    yard/shuttle moves and return trailers, first match winning."""
+def sto_invoice_rules(current_year: int = CURRENT_YEAR, prior_year: int = PRIOR_YEAR) -> tuple[str, str, dict[str, str]]:
+    """Rows, expense class and trailer flags of carrier invoices for
+    transfers, as SQL conditions."""
     rows = (
         f"feed = 'sto_invoice' AND (ship_year = {current_year} "
         f"OR (ship_year = {prior_year} AND gl_account_match IN ('Transfer', 'Shuttle')))"
@@ -103,13 +102,18 @@ def classify_sto_invoices(charges: DataFrame, current_year: int = CURRENT_YEAR,
         "yard_shuttle_moves_trl": f"{yard} AND {other_extra}",
         "return_trl": f"{ret} AND {other_extra}",
     }
-    return _sto_class(charges, rows, expense, flags)
+    return rows, expense, flags
 
 
-def classify_sto_edi(charges: DataFrame, current_year: int = CURRENT_YEAR, prior_year: int = PRIOR_YEAR) -> DataFrame:
-    """Electronic transfer charges: transfers that are not small-package moves,
-    and shuttle charges outside the excluded carriers as yard moves.  EDI
-    charges are never return trailers."""
+def classify_sto_invoices(charges: DataFrame, current_year: int = CURRENT_YEAR, prior_year: int = PRIOR_YEAR) -> DataFrame:
+    """Carrier invoices for transfers: current-year rows, and prior-year rows
+    posted to a transfer or shuttle account.  Classes: '<BU> TRANSFER',
+    yard/shuttle moves and return trailers, first match winning."""
+    return _sto_class(charges, *sto_invoice_rules(current_year, prior_year))
+
+
+def sto_edi_rules(current_year: int = CURRENT_YEAR, prior_year: int = PRIOR_YEAR) -> tuple[str, str, dict[str, str]]:
+    """Rows, expense class and trailer flags of EDI transfer charges."""
     rows = (
         f"feed = 'sto_edi' AND (ship_year = {current_year} OR (ship_year = {prior_year} "
         f"AND (gl_account_match = 'Transfer' OR (gl_account_match = 'Shuttle' "
@@ -128,12 +132,18 @@ def classify_sto_edi(charges: DataFrame, current_year: int = CURRENT_YEAR, prior
         "yard_shuttle_moves_trl": f"{yard} AND {prior_extra}",
         "return_trl": "FALSE",
     }
-    return _sto_class(charges, rows, expense, flags)
+    return rows, expense, flags
 
 
-def classify_sto_activity(charges: DataFrame, current_year: int = CURRENT_YEAR) -> DataFrame:
-    """Transfer moves with no matching invoice ('No Match'), current year.
-    The amount is the carrier charge."""
+def classify_sto_edi(charges: DataFrame, current_year: int = CURRENT_YEAR, prior_year: int = PRIOR_YEAR) -> DataFrame:
+    """Electronic transfer charges: transfers that are not small-package moves,
+    and shuttle charges outside the excluded carriers as yard moves.  EDI
+    charges are never return trailers."""
+    return _sto_class(charges, *sto_edi_rules(current_year, prior_year))
+
+
+def sto_activity_rules(current_year: int = CURRENT_YEAR) -> tuple[str, str, dict[str, str]]:
+    """Rows, expense class and trailer flags of unmatched transfer moves."""
     rows = f"feed = 'sto_activity' AND ship_year = {current_year}"
     u = "match = 'No Match'"
     rtn, yard = _has("po_number", "rtn"), _has("po_number", "yard")
@@ -150,31 +160,46 @@ def classify_sto_activity(charges: DataFrame, current_year: int = CURRENT_YEAR)
         "yard_shuttle_moves_trl": yard_cond,
         "return_trl": return_cond,
     }
-    return _sto_class(charges, rows, expense, flags)
+    return rows, expense, flags
+
+
+def classify_sto_activity(charges: DataFrame, current_year: int = CURRENT_YEAR) -> DataFrame:
+    """Transfer moves with no matching invoice ('No Match'), current year.
+    The amount is the carrier charge."""
+    return _sto_class(charges, *sto_activity_rules(current_year))
 
 
 # --- linehaul rules -----------------------------------------------------------------------
 
 
-def _lh_class(df: DataFrame, rows: str, gate: str, flag_gate: str, trl_gate: str) -> DataFrame:
+def lh_rules(feed: str, current_year: int = CURRENT_YEAR) -> tuple[str, str, dict[str, str]]:
+    """Rows, expense class and trailer flags of a linehaul feed, as SQL.
+    Invoices: trailer flags count only current-year invoices whose PRO
+    number has no 'BD'.  Unmatched moves: only 'No Match' rows qualify."""
+    rows = f"feed = '{feed}' AND bu IN {_in(BUSINESSES)}"
+    if feed == "lh_invoice":
+        gate, flag_gate, trl_gate = "TRUE", f"ship_year = {current_year} AND {_no_bd('pro_number')}", "TRUE"
+    else:
+        gate = "invoice_match = 'No Match'"
+        flag_gate, trl_gate = "TRUE", gate
     live = f"NOT {_has('bol', 'cancelled')}"
     ov, rt = _has("po_number", "overflow"), _has("po_number", "rtn")
     contract = f"{gate} AND {live} AND NOT {ov} AND NOT {rt}"
     overflow = f"{gate} AND {live} AND {ov}"
     ret = f"{gate} AND {live} AND {rt}"
     expense = f"CASE WHEN {contract} THEN 'Contract' WHEN {overflow} THEN 'Overflow' WHEN {ret} THEN 'Return' END"
+    flags = {
+        "contract_trl": f"{contract} AND {flag_gate}",
+        "overflow_trl": f"{overflow} AND {flag_gate}",
+        "return_trl": f"{ret} AND {flag_gate}",
+        "lh_trl": f"{trl_gate} AND {live} AND po_number IS NOT NULL",
+    }
+    return rows, expense, flags
 
-    def flag(cond: str) -> Column:
-        return F.expr(f"CASE WHEN {cond} THEN 1 ELSE 0 END")
 
+def _lh_class(df: DataFrame, rows: str, expense: str, flags: dict[str, str]) -> DataFrame:
     return df.filter(F.expr(rows)).withColumns(
-        {
-            "lh_expense": F.expr(expense),
-            "contract_trl": flag(f"{contract} AND {flag_gate}"),
-            "overflow_trl": flag(f"{overflow} AND {flag_gate}"),
-            "return_trl": flag(f"{ret} AND {flag_gate}"),
-            "lh_trl": flag(f"{trl_gate} AND {live} AND po_number IS NOT NULL"),
-        }
+        {"lh_expense": F.expr(expense), **{k: F.expr(f"CASE WHEN {v} THEN 1 ELSE 0 END") for k, v in flags.items()}}
     ).withColumn("mode_group", F.expr("CASE WHEN lh_expense IS NOT NULL THEN 'LH' END"))
 
 
@@ -182,16 +207,13 @@ def classify_lh_invoices(charges: DataFrame, current_year: int = CURRENT_YEAR) -
     """Linehaul carrier invoices of the two businesses as Contract, Overflow or
     Return loads.  Trailer flags count only current-year invoices whose PRO
     number has no 'BD'; earlier years keep the class with flags 0."""
-    rows = f"feed = 'lh_invoice' AND bu IN {_in(BUSINESSES)}"
-    return _lh_class(charges, rows, "TRUE", f"ship_year = {current_year} AND {_no_bd('pro_number')}", "TRUE")
+    return _lh_class(charges, *lh_rules("lh_invoice", current_year))
 
 
 def classify_lh_activity(charges: DataFrame) -> DataFrame:
     """Linehaul moves of the two businesses with no matching invoice
     ('No Match'); the amount is the carrier charge."""
-    rows = f"feed = 'lh_activity' AND bu IN {_in(BUSINESSES)}"
-    gate = "invoice_match = 'No Match'"
-    return _lh_class(charges, rows, gate, "TRUE", gate)
+    return _lh_class(charges, *lh_rules("lh_activity"))
 
 
 # --- lane resolution ----------------------------------------------------------------------
@@ -263,35 +285,82 @@ def resolve_lane(charges: DataFrame, sites: DataFrame) -> DataFrame:
 # --- classified charges and ledgers ----------------------------------------------------------
 
 
+def _by_feed(df: DataFrame, rules: list[tuple[str, str, dict[str, str]]], expense_col: str) -> DataFrame:
+    """Applies several feeds' rules in one pass: the rows of any of them,
+    with each column a CASE over the (mutually exclusive) feed conditions."""
+    rows = " OR ".join(f"({r})" for r, _, _ in rules)
+    columns = {expense_col: "CASE " + " ".join(f"WHEN {r} THEN ({e})" for r, e, _ in rules) + " END"}
+    for flag in rules[0][2]:
+        columns[flag] = "CASE " + " ".join(f"WHEN {r} THEN (CASE WHEN {f[flag]} THEN 1 ELSE 0 END)" for r, _, f in rules) + " END"
+    return df.filter(F.expr(rows)).withColumns({k: F.expr(v) for k, v in columns.items()})
+
+
+def classify_sto_feeds(charges: DataFrame, current_year: int = CURRENT_YEAR, prior_year: int = PRIOR_YEAR) -> DataFrame:
+    """All three transfer feeds classified by their own rules in one pass."""
+    rules = [sto_invoice_rules(current_year, prior_year), sto_edi_rules(current_year, prior_year), sto_activity_rules(current_year)]
+    out = _by_feed(charges, rules, "sto_expense")
+    return out.withColumns(
+        {
+            "sto_trl": F.expr("CASE WHEN sto_expense IS NOT NULL THEN 1 ELSE 0 END"),
+            "mode_group": F.expr("CASE WHEN sto_expense IS NOT NULL THEN 'STO' END"),
+        }
+    )
+
+
+def classify_lh_feeds(charges: DataFrame, current_year: int = CURRENT_YEAR) -> DataFrame:
+    """Both linehaul feeds classified by their own rules in one pass."""
+    out = _by_feed(charges, [lh_rules("lh_invoice", current_year), lh_rules("lh_activity")], "lh_expense")
+    return out.withColumn("mode_group", F.expr("CASE WHEN lh_expense IS NOT NULL THEN 'LH' END"))
+
+
+def _one_pass(rules: list[tuple[str, str, dict[str, str]]], trl_flag: str) -> tuple[str, str, str]:
+    """Row filter, expense and trailer flag of several feeds' rules in one
+    CASE over the (mutually exclusive) feed conditions."""
+    rows = " OR ".join(f"({r})" for r, _, _ in rules)
+    expense = "CASE " + " ".join(f"WHEN {r} THEN ({e})" for r, e, _ in rules) + " END"
+    if trl_flag == "sto_trl":
+        trl = "1"
+    else:
+        trl = "CASE " + " ".join(f"WHEN {r} THEN (CASE WHEN {f[trl_flag]} THEN 1 ELSE 0 END)" for r, _, f in rules) + " END"
+    return rows, expense, trl
+
+
 def classified_charges(
     charges: DataFrame, sites: DataFrame, current_year: int = CURRENT_YEAR, prior_year: int = PRIOR_YEAR
 ) -> DataFrame:
     """Charges that received a class, from all five feeds, with their lane.
 
-    Columns: feed, bol, ship_year, ship_period, ship_week, mode_group, trl
-    (the feed's trailer flag), amount, carrier_mode, expense and the lane
-    columns.  Transfer feeds are re-sent, so each distinct transfer row
-    counts once; linehaul rows count as they come."""
-    sto_in = charges.filter(F.col("feed").isin(*STO_FEEDS)).distinct()
-    sto = (
-        classify_sto_invoices(sto_in, current_year, prior_year)
-        .unionByName(classify_sto_edi(sto_in, current_year, prior_year))
-        .unionByName(classify_sto_activity(sto_in, current_year))
-        .filter(F.col("sto_expense").isNotNull())
-        .withColumnsRenamed({"sto_trl": "trl", "sto_expense": "expense"})
-    )
-    lh = (
-        classify_lh_invoices(charges, current_year)
-        .unionByName(classify_lh_activity(charges))
-        .filter(F.col("lh_expense").isNotNull())
-        .withColumnsRenamed({"lh_trl": "trl", "lh_expense": "expense"})
+    Columns: feed, bol, po_number, ship_year, ship_period, ship_week,
+    mode_group, trl (the feed's trailer flag), amount, carrier_mode, expense
+    and the lane columns.  Transfer feeds are re-sent, so each distinct
+    transfer row counts once; linehaul rows count as they come.  Each side is
+    classified in one pass over its rows, whatever the feed."""
+    sto_rows, sto_expense, sto_trl = _one_pass(
+        [sto_invoice_rules(current_year, prior_year), sto_edi_rules(current_year, prior_year), sto_activity_rules(current_year)],
+        "sto_trl",
     )
+    lh_rows, lh_expense, lh_trl = _one_pass([lh_rules("lh_invoice", current_year), lh_rules("lh_activity")], "lh_trl")
     cols = [
         "feed", "bol", "po_number", "ship_year", "ship_period", "ship_week", "mode_group", "trl",
         "amount", "carrier_mode", "expense", "origin_name", "origin_zip", "dest_name", "dest_zip",
     ]
-    both = sto.select(*cols).unionByName(lh.select(*cols))
-    return with_lane(both, sites).drop("origin_name", "origin_zip", "dest_name", "dest_zip")
+    sto = (
+        charges.filter(F.col("feed").isin(*STO_FEEDS))
+        .distinct()
+        .filter(F.expr(sto_rows))
+        .withColumn("expense", F.expr(sto_expense))
+        .filter(F.col("expense").isNotNull())
+        .withColumns({"trl": F.expr(sto_trl), "mode_group": F.lit("STO")})
+        .select(*cols)
+    )
+    lh = (
+        charges.filter(F.expr(lh_rows))
+        .withColumn("expense", F.expr(lh_expense))
+        .filter(F.col("expense").isNotNull())
+        .withColumns({"trl": F.expr(lh_trl), "mode_group": F.lit("LH")})
+        .select(*cols)
+    )
+    return with_lane(sto.unionByName(lh), sites).drop("origin_name", "origin_zip", "dest_name", "dest_zip")
 
 
 STO_LEDGER_COLUMNS = [
@@ -314,8 +383,9 @@ LH_LEDGER_COLUMNS = [
 ]
 
 
-def _source_tag(feed: str) -> Column:
-    return F.concat(F.col("ship_year").cast("string"), F.lit("_"), F.lit(feed))
+def _source_tag() -> Column:
+    """Source of a ledger row: its ship year and feed, e.g. '2025_sto_invoice'."""
+    return F.expr("concat(CAST(ship_year AS string), '_', feed)")
 
 
 def sto_ledger(
@@ -325,12 +395,11 @@ def sto_ledger(
     yearly rules, lanes resolved, each tagged with its source (year and
     feed), deduplicated on the ledger columns and stacked.  Unclassified
     rows stay, so the ledger reconciles to the feeds."""
-    parts = [
-        classify_sto_invoices(charges, current_year, prior_year).withColumn("source_table", _source_tag("sto_invoice")),
-        classify_sto_edi(charges, current_year, prior_year).withColumn("source_table", _source_tag("sto_edi")),
-        classify_sto_activity(charges, current_year).withColumn("source_table", _source_tag("sto_activity")),
-    ]
-    stacked = parts[0].unionByName(parts[1]).unionByName(parts[2]).withColumnRenamed("amount", "settlement_total")
+    stacked = (
+        classify_sto_feeds(charges, current_year, prior_year)
+        .withColumn("source_table", _source_tag())
+        .withColumnRenamed("amount", "settlement_total")
+    )
     return with_lane(stacked, sites).select(*STO_LEDGER_COLUMNS).distinct()
 
 
@@ -338,9 +407,11 @@ def lh_ledger(charges: DataFrame, sites: DataFrame, current_year: int = CURRENT_
     """The linehaul ledger: invoices and unmatched moves classified, lanes
     resolved, tagged with their source and stacked without deduplication.
     Columns a feed does not carry are NULL."""
-    inv = classify_lh_invoices(charges, current_year).withColumn("data_source", _source_tag("lh_invoice"))
-    act = classify_lh_activity(charges).withColumn("data_source", _source_tag("lh_activity"))
-    stacked = inv.unionByName(act).withColumnRenamed("amount", "settlement_total")
+    stacked = (
+        classify_lh_feeds(charges, current_year)
+        .withColumn("data_source", _source_tag())
+        .withColumnRenamed("amount", "settlement_total")
+    )
     return with_lane(stacked, sites).select(*LH_LEDGER_COLUMNS)
 
 
@@ -432,16 +503,11 @@ def charge_class_totals(charges: DataFrame, current_year: int = CURRENT_YEAR, pr
     (NULL for charges the rules leave unclassified), straight from the
     yearly rules and before lane resolution, so the ledgers can be
     reconciled with the feeds they come from."""
-    sto = (
-        classify_sto_invoices(charges, current_year, prior_year)
-        .unionByName(classify_sto_edi(charges, current_year, prior_year))
-        .unionByName(classify_sto_activity(charges, current_year))
-        .select("feed", "ship_year", F.col("sto_expense").alias("expense_class"), F.col("sto_trl").alias("trl"), "amount")
+    sto = classify_sto_feeds(charges, current_year, prior_year).select(
+        "feed", "ship_year", F.col("sto_expense").alias("expense_class"), F.col("sto_trl").alias("trl"), "amount"
     )
-    lh = (
-        classify_lh_invoices(charges, current_year)
-        .unionByName(classify_lh_activity(charges))
-        .select("feed", "ship_year", F.col("lh_expense").alias("expense_class"), F.col("lh_trl").alias("trl"), "amount")
+    lh = classify_lh_feeds(charges, current_year).select(
+        "feed", "ship_year", F.col("lh_expense").alias("expense_class"), F.col("lh_trl").alias("trl"), "amount"
     )
     return sto.unionByName(lh).groupBy("feed", "ship_year", "expense_class").agg(
         F.count(F.lit(1)).alias("charges"),
