@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space of any kind (as a SQL string literal).
-EDGE_SPACE = r"'^\\s+|\\s+$'"
+# White-space characters trimmed from both ends of text (as a SQL string
+# literal): space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = r"' \t\n\u000B\f\r'"
 # A plain decimal number: optional sign, digits with an optional fraction.
 PLAIN_NUMBER = "'^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$'"
 # A whole number: optional sign and digits only.
@@ -28,7 +29,7 @@ DATE_TEXT = "'^[0-9]{4}-[0-9]{2}-[0-9]{2}$'"
 
 
 def clean_sql(col: str) -> str:
-    return f"regexp_replace({col}, {EDGE_SPACE}, '')"
+    return f"trim(BOTH {WHITE_SPACE} FROM {col})"
 
 
 def number_sql(col: str, to: str = "double") -> str:

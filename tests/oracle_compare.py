@@ -76,3 +76,13 @@ def diff(df, sql: str, base_dir: str, limit: int = 5) -> list[str]:
             if len(problems) >= limit:
                 break
     return problems
+
+
+def same_rows(a: list[tuple], b: list[tuple]) -> bool:
+    """Whether two row lists hold the same rows, doubles within tolerance."""
+    if len(a) != len(b):
+        return False
+    for x, y in zip(sorted(a, key=_key), sorted(b, key=_key)):
+        if len(x) != len(y) or not all(_same(p, q) for p, q in zip(x, y)):
+            return False
+    return True
