@@ -80,15 +80,18 @@ class EventStore:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Append the batch's events that are not stored yet.  Copies within
         the batch collapse to one; events stored by earlier batches are
-        skipped with an anti join on (month, event id), which Spark prunes to
-        the months present in the batch.  Rows are grouped by month before
+        skipped with an anti join on (month, event id) that reads only the
+        stored partitions of the months present in the batch.  Rows are grouped by month before
         the write, so each month of a batch becomes one file."""
         month = F.date_format("create_date", "yyyy-MM")
         new = batch.dropDuplicates(["event_id"]).withColumn("event_month", month)
         stored = self.read()
         if stored is not None:
-            earlier = stored.filter(F.col("batch_id") != batch_id).select("event_month", "event_id")
-            new = new.join(earlier, ["event_month", "event_id"], "left_anti")
+            # The months of one batch are few (bounded by the calendar), so
+            # they are read back and used to prune the stored partitions.
+            months = [r[0] for r in new.select("event_month").distinct().collect()]
+            earlier = stored.filter((F.col("batch_id") != batch_id) & F.col("event_month").isin(months))
+            new = new.join(earlier.select("event_month", "event_id"), ["event_month", "event_id"], "left_anti")
         (
             new.repartition("event_month")
             .write.mode("overwrite")
