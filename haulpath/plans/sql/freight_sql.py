@@ -386,7 +386,119 @@ SELECT coalesce(r.ship_year, w.ship_year) AS ship_year, coalesce(r.mode_group, w
   coalesce(charge_spend, 0) - coalesce(week_spend, 0) AS merged_spend
 FROM r FULL OUTER JOIN w ON r.ship_year = w.ship_year AND r.mode_group = w.mode_group"""
 
+def _flag_columns(hds: str, hdp: str, yard: str, ret: str) -> str:
+    return (
+        f"CASE WHEN {hds} THEN 1 ELSE 0 END AS hds_transfer_trl, CASE WHEN {hdp} THEN 1 ELSE 0 END AS hdp_transfer_trl, "
+        f"CASE WHEN {yard} THEN 1 ELSE 0 END AS yard_shuttle_moves_trl, CASE WHEN {ret} THEN 1 ELSE 0 END AS return_trl"
+    )
+
+
+_INV_FLAGS = (
+    f"bu = 'HDS' AND {_T} AND {_PLAIN} AND ((ship_year = 2025 AND {_NO_BD_SCAC}) OR (ship_year = 2024 AND {_NO_BD_PRO}))",
+    f"bu = 'HDP' AND {_T} AND {_PLAIN} AND ((ship_year = 2025 AND {_NO_BD_SCAC}) OR (ship_year = 2024 AND {_NO_BD_PRO}))",
+    f"{_T} AND ({has('po_number', 'yard')} OR {has('po_number', 'shuttle')}) AND (ship_year = 2025 OR (ship_year = 2024 AND {_NO_BD_PRO}))",
+    f"{_T} AND {has('po_number', 'rtn')} AND (ship_year = 2025 OR (ship_year = 2024 AND {_NO_BD_PRO}))",
+)
+_EDI_FLAGS = (
+    f"bu = 'HDS' AND {_EDI_T}",
+    f"bu = 'HDP' AND {_EDI_T}",
+    f"gl_account_match = 'Shuttle' AND invoice_scac NOT IN ('ACXM', 'NRLG') AND (ship_year <> 2024 OR {_NO_BD_PRO})",
+    "FALSE",
+)
+_ACT_FLAGS = (
+    f"bu = 'HDS' AND {_U} AND NOT {has('po_number', 'rtn')} AND NOT {has('po_number', 'yard')}",
+    f"bu = 'HDP' AND {_U} AND NOT {has('po_number', 'rtn')} AND NOT {has('po_number', 'yard')}",
+    f"{_U} AND {has('po_number', 'yard')} AND NOT {has('po_number', 'rtn')}",
+    f"{_U} AND {has('po_number', 'rtn')} AND NOT {has('po_number', 'yard')}",
+)
+
+
+def _lane_joins(mode: str) -> str:
+    return f"""
+    o.c2 AS origin_plant_name, o.xd_flag AS origin_xd_flag, coalesce(o.sto_transactional_id, {fallback('o.c2')}) AS origin_plant_id,
+    d.c2 AS dest_plant_name, d.xd_flag AS dest_xd_flag, d.c2_org AS dest_source_business,
+    coalesce(CASE WHEN {mode} = 'LH' THEN d.lh_transactional_id ELSE d.sto_transactional_id END, {fallback('d.c2')}) AS dest_plant_id
+  FROM x
+  LEFT JOIN sites o ON o.c1 = x.origin_name AND o.zip_5 = split_part(x.origin_zip, '-', 1)
+  LEFT JOIN sites d ON d.c1 = x.dest_name AND d.zip_5 = split_part(x.dest_zip, '-', 1)"""
+
+
+STO_LEDGER_SQL = f"""WITH x AS (
+  SELECT *, {_flag_columns(*_INV_FLAGS)} FROM ({STO_INVOICE.format(src='charge_feed')})
+  UNION ALL SELECT *, {_flag_columns(*_EDI_FLAGS)} FROM ({STO_EDI.format(src='charge_feed')})
+  UNION ALL SELECT *, {_flag_columns(*_ACT_FLAGS)} FROM ({STO_ACTIVITY.format(src='charge_feed')})
+),
+l AS (
+  SELECT x.*, {_lane_joins("(CASE WHEN x.sto_expense IS NOT NULL THEN 'STO' END)")}
+)
+SELECT DISTINCT CAST(ship_year AS VARCHAR) || '_' || feed AS source_table, bol, po_number, pro_number, bu, ship_year,
+  ship_period, ship_week, create_date, origin_name, origin_code, origin_zip, origin_cc, origin_reporting_dc_name,
+  dest_name, dest_code, dest_zip, dest_cc, dest_dc_name, division, region, network, actual_ship, actual_ship_2,
+  amount AS settlement_total, carrier_mode, sto_expense, hds_transfer_trl, hdp_transfer_trl, yard_shuttle_moves_trl,
+  return_trl, CASE WHEN sto_expense IS NOT NULL THEN 1 ELSE 0 END AS sto_trl,
+  CASE WHEN sto_expense IS NOT NULL THEN 'STO' END AS mode_group, origin_plant_name, origin_xd_flag, origin_plant_id,
+  dest_plant_name, dest_xd_flag, dest_source_business, dest_plant_id, origin_plant_id || '-' || dest_plant_id AS ship_lane
+FROM l"""
+
+_LH_FLAG_GATE = f"(feed <> 'lh_invoice' OR (ship_year = 2025 AND {_NO_BD_PRO}))"
+
+LH_LEDGER_SQL = f"""WITH x AS (
+  SELECT *, {LH_EXPENSE} AS lh_expense,
+    CASE WHEN gate AND live AND NOT ov AND NOT rt AND {_LH_FLAG_GATE} THEN 1 ELSE 0 END AS contract_trl,
+    CASE WHEN gate AND live AND ov AND {_LH_FLAG_GATE} THEN 1 ELSE 0 END AS overflow_trl,
+    CASE WHEN gate AND live AND rt AND {_LH_FLAG_GATE} THEN 1 ELSE 0 END AS return_trl,
+    CASE WHEN gate AND live AND po_number IS NOT NULL THEN 1 ELSE 0 END AS lh_trl
+  FROM ({LH_CLASS})
+),
+l AS (
+  SELECT x.*, {_lane_joins("(CASE WHEN x.lh_expense IS NOT NULL THEN 'LH' END)")}
+)
+SELECT CAST(ship_year AS VARCHAR) || '_' || feed AS data_source, bol, po_number, pro_number, bu, ship_year, ship_period,
+  ship_week, create_date, origin_name, origin_code, origin_zip, dest_name, dest_code, dest_zip, division, region,
+  network, origin_cc, origin_reporting_dc_name, dest_cc, dest_dc_name, actual_ship, actual_ship_2, invoice_number,
+  invoice_gl, invoice_date, extract_date, invoice_weight, owner, carrier_mode, gl_account_match, invoice_scac,
+  carrier_scac, invoice_match, amount AS settlement_total, lh_expense, contract_trl, overflow_trl, return_trl, lh_trl,
+  CASE WHEN lh_expense IS NOT NULL THEN 'LH' END AS mode_group, origin_plant_name, origin_xd_flag, origin_plant_id,
+  dest_plant_name, dest_xd_flag, dest_source_business, dest_plant_id, origin_plant_id || '-' || dest_plant_id AS ship_lane
+FROM l"""
+
+
+def _side(mode: str) -> str:
+    p = mode.lower()
+    return f"""{p}v AS (SELECT lane AS ship_lane, {FISCAL}, cube AS {p}_cube, cogs AS {p}_cogs, weight AS {p}_weight
+  FROM lwv WHERE mode_group = '{mode}')"""
+
+
+_KEYS_EQ = " AND ".join(f"{{a}}.{k} = s.{k}" for k in ["ship_lane"] + FISCAL.split(", "))
+
+LANE_WEEK_FACT_SQL = f"""WITH {SPEND_CTE},{VOLUME_CTE},{_side('LH')},{_side('STO')},
+f AS (
+  SELECT s.*, lhv.lh_cube, lhv.lh_cogs, lhv.lh_weight, stov.sto_cube, stov.sto_cogs, stov.sto_weight
+  FROM lws s LEFT JOIN lhv ON {_KEYS_EQ.format(a='lhv')} LEFT JOIN stov ON {_KEYS_EQ.format(a='stov')}
+),
+sched AS (
+  SELECT ship_dc || '-' || dest_dc AS ship_lane, dly_sto_pln_go_live_dt, dly_sto_act_go_live_dt, coload_pln_go_live_dt,
+    coload_act_go_live_dt, route_sort_pln_go_live_dt, route_sort_act_go_live_dt,
+    coalesce(coload_act_go_live_dt <= DATE '2025-08-01', FALSE) AS go_live_flag
+  FROM lanes
+)
+SELECT DISTINCT f.ship_lane, f.fiscal_yr_id, f.fiscal_half, f.fiscal_quarter, f.fiscal_qtr_id, f.fiscal_per_id,
+  f.fiscal_period, f.fiscal_week, f.fiscal_week_id,
+  coalesce(total_trailers, 0) AS total_trailers, coalesce(lh_trailers, 0) AS lh_trailers,
+  coalesce(sto_trailers, 0) AS sto_trailers, coalesce(total_spend, 0) AS total_spend, coalesce(lh_spend, 0) AS lh_spend,
+  coalesce(sto_spend, 0) AS sto_spend,
+  coalesce(lh_cube, 0) + coalesce(sto_cube, 0) AS total_cube, coalesce(lh_cube, 0) AS lh_cube, coalesce(sto_cube, 0) AS sto_cube,
+  coalesce(lh_cogs, 0) + coalesce(sto_cogs, 0) AS total_cogs, coalesce(lh_cogs, 0) AS lh_cogs, coalesce(sto_cogs, 0) AS sto_cogs,
+  coalesce(lh_weight, 0) + coalesce(sto_weight, 0) AS total_weight, coalesce(lh_weight, 0) AS lh_weight,
+  coalesce(sto_weight, 0) AS sto_weight,
+  dly_sto_pln_go_live_dt, dly_sto_act_go_live_dt, coload_pln_go_live_dt, coload_act_go_live_dt,
+  route_sort_pln_go_live_dt, route_sort_act_go_live_dt, coalesce(sched.go_live_flag, FALSE) AS go_live_flag
+FROM f LEFT JOIN sched ON sched.ship_lane = f.ship_lane"""
+
 ORACLE_SQL = {
+    "sto_ledger": STO_LEDGER_SQL,
+    "lh_ledger": LH_LEDGER_SQL,
+    "lane_week_fact": LANE_WEEK_FACT_SQL,
     "charge_class_totals": CHARGE_CLASS_TOTALS_SQL,
     "shipment_week_merge_gap": SHIPMENT_WEEK_MERGE_GAP_SQL,
     "shipment_weeks": SHIPMENT_WEEKS_SQL,
