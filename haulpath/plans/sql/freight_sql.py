@@ -495,7 +495,100 @@ SELECT DISTINCT f.ship_lane, f.fiscal_yr_id, f.fiscal_half, f.fiscal_quarter, f.
   route_sort_pln_go_live_dt, route_sort_act_go_live_dt, coalesce(sched.go_live_flag, FALSE) AS go_live_flag
 FROM f LEFT JOIN sched ON sched.ship_lane = f.ship_lane"""
 
+def r2(expr: str) -> str:
+    """A double rounded half-up to 2 decimals on its shortest decimal form."""
+    return f"CAST(round(CAST(CAST(({expr}) AS VARCHAR) AS DECIMAL(38, 10)), 2) AS DOUBLE)"
+
+
+GO_LIVE_CTE = """gl AS (
+  SELECT ship_dc || '-' || dest_dc AS ship_lane, bool_or(coalesce(coload_act_go_live_dt <= DATE '2025-08-01', FALSE)) AS flag
+  FROM lanes GROUP BY 1
+)"""
+
+MIX_CTE = f"""{MEASURES_CTE},{GO_LIVE_CTE},
+mm AS (SELECT * FROM m WHERE fiscal_yr_id IN (2024, 2025) AND fiscal_week_id % 100 BETWEEN 1 AND 13),
+pmx AS (
+  SELECT ship_lane, fiscal_yr_id, fiscal_period, CAST(sum(trailers) AS BIGINT) AS trailers, CAST(sum(cost) AS DOUBLE) AS cost,
+    CAST(sum(cogs) AS DOUBLE) AS cogs, CAST(sum(cube) AS DOUBLE) AS cube
+  FROM mm GROUP BY 1, 2, 3
+),
+pm2 AS (
+  SELECT pmx.*, coalesce(gl.flag, FALSE) AS go_live_flag,
+    CASE WHEN cogs = 0 THEN 0 ELSE cost / cogs END AS fs,
+    CASE WHEN trailers = 0 THEN 0 ELSE cost / trailers END AS cpt,
+    CASE WHEN trailers = 0 THEN 0 ELSE cube / trailers END AS cbt
+  FROM pmx LEFT JOIN gl ON gl.ship_lane = pmx.ship_lane
+),
+b AS (SELECT * FROM pm2 WHERE fiscal_yr_id = 2024 AND ship_lane IS NOT NULL),
+c AS (SELECT * FROM pm2 WHERE fiscal_yr_id = 2025 AND ship_lane IS NOT NULL),
+pr AS (
+  SELECT b.ship_lane AS lane, b.fiscal_period, coalesce(c.go_live_flag, b.go_live_flag) AS go_live_flag,
+    b.cogs AS g0, c.cogs AS g1, b.cost AS c0, c.cost AS c1, b.trailers AS n0, c.trailers AS n1, b.fs AS r0, c.fs AS r1,
+    b.cpt AS p0, c.cpt AS p1, b.cbt AS q0, c.cbt AS q1
+  FROM b JOIN c ON b.ship_lane = c.ship_lane AND b.fiscal_period = c.fiscal_period
+),
+tot AS (SELECT fiscal_period, sum(g0) AS s0, sum(g1) AS s1 FROM pr GROUP BY 1),
+ef AS (
+  SELECT pr.*, s0, s1,
+    CASE WHEN (g0 < 10000 OR g1 < 10000) AND r0 > 0.5 THEN 0.5 ELSE r0 END AS r0c,
+    CASE WHEN (g0 < 10000 OR g1 < 10000) AND r1 > 0.5 THEN 0.5 ELSE r1 END AS r1c
+  FROM pr JOIN tot ON tot.fiscal_period = pr.fiscal_period
+),
+wf AS (
+  SELECT lane, fiscal_period, go_live_flag,
+    CASE WHEN g0 < 10000 OR g1 < 10000 THEN 'Low' WHEN g0 < 50000 OR g1 < 50000 THEN 'Medium' ELSE 'High' END AS volume_confidence,
+    g0 AS cogs_base, g1 AS cogs_current, CASE WHEN g0 = 0 THEN NULL ELSE (g1 - g0) / g0 END AS cogs_pct_change,
+    c0 AS cost_base, c1 AS cost_current, c1 - c0 AS total_cost_diff,
+    CASE WHEN c0 = 0 THEN NULL ELSE (c1 - c0) / c0 END AS cost_pct_change,
+    CASE WHEN s0 = 0 THEN 0 ELSE g0 / s0 END AS lane_mix_pct_base,
+    CASE WHEN s1 = 0 THEN 0 ELSE g1 / s1 END AS lane_mix_pct_current,
+    CASE WHEN s0 = 0 THEN -c0 ELSE (g0 / s0) * s1 * (CASE WHEN g1 = 0 THEN 0 ELSE c1 / g1 END) - c0 END AS lane_mix_effect,
+    r0 AS freight_pct_cogs_base, r1 AS freight_pct_cogs_current,
+    {r2('g1 * r0c - c0')} AS cogs_volume_effect, {r2('g1 * r1c - g1 * r0c')} AS freight_rate_effect,
+    n0 AS trailers_base, n1 AS trailers_current,
+    CASE WHEN n0 = 0 THEN NULL ELSE CAST(n1 - n0 AS DOUBLE) / n0 END AS trailers_pct_change,
+    {r2('p0')} AS cost_per_trailer_base, {r2('p1')} AS cost_per_trailer_current,
+    {r2('q0')} AS cube_per_trailer_base, {r2('q1')} AS cube_per_trailer_current,
+    CASE WHEN c1 - c0 < 0 THEN 'Savings' WHEN c1 - c0 > 0 THEN 'Cost Increase' ELSE 'No Change' END AS cost_trend,
+    CASE WHEN r1 < r0 THEN 'Improved Efficiency' WHEN r1 > r0 THEN 'Decreased Efficiency'
+         ELSE 'No Change in Efficiency' END AS efficiency_trend
+  FROM ef
+)"""
+
+MIX_WATERFALL_SQL = f"WITH {MIX_CTE}\nSELECT * FROM wf"
+
+
+def _summary_columns() -> str:
+    cols = []
+    for g, cond in (("golive", "go_live_flag"), ("nongolive", "NOT go_live_flag")):
+        for m in ("cogs_base", "cogs_current", "cost_base", "cost_current"):
+            cols.append(f"sum(CASE WHEN {cond} THEN {m} ELSE 0 END) AS {g}_{m}")
+        for src, name in (("cogs_volume_effect", "volume_effect"), ("freight_rate_effect", "rate_effect"),
+                          ("lane_mix_effect", "lane_mix_effect")):
+            cols.append(f"sum(CASE WHEN {cond} THEN {src} ELSE 0 END) AS {g}_{name}")
+    return ",\n  ".join(cols)
+
+
+def _summary_select() -> str:
+    out = ["fiscal_period"]
+    for g in ("golive", "nongolive"):
+        out += [
+            f"{g}_cogs_base", f"{g}_cogs_current", f"{g}_cogs_current - {g}_cogs_base AS {g}_cogs_change",
+            f"{g}_cost_base", f"{g}_cost_current", f"{g}_cost_current - {g}_cost_base AS {g}_cost_change",
+            f"CASE WHEN {g}_cogs_base = 0 THEN NULL ELSE {g}_cost_base / {g}_cogs_base END AS {g}_freight_pct_base",
+            f"CASE WHEN {g}_cogs_current = 0 THEN NULL ELSE {g}_cost_current / {g}_cogs_current END AS {g}_freight_pct_current",
+            f"{g}_volume_effect", f"{g}_rate_effect", f"{g}_lane_mix_effect",
+        ]
+    return ", ".join(out)
+
+
+GO_LIVE_SUMMARY_SQL = f"""WITH {MIX_CTE},
+ps AS (SELECT fiscal_period, {_summary_columns()} FROM wf GROUP BY fiscal_period)
+SELECT {_summary_select()} FROM ps ORDER BY fiscal_period LIMIT 10"""
+
 ORACLE_SQL = {
+    "mix_waterfall": MIX_WATERFALL_SQL,
+    "go_live_summary": GO_LIVE_SUMMARY_SQL,
     "sto_ledger": STO_LEDGER_SQL,
     "lh_ledger": LH_LEDGER_SQL,
     "lane_week_fact": LANE_WEEK_FACT_SQL,
