@@ -586,7 +586,110 @@ GO_LIVE_SUMMARY_SQL = f"""WITH {MIX_CTE},
 ps AS (SELECT fiscal_period, {_summary_columns()} FROM wf GROUP BY fiscal_period)
 SELECT {_summary_select()} FROM ps ORDER BY fiscal_period LIMIT 10"""
 
+COST_DETAIL_CTE = f"""
+pcx AS (
+  SELECT ship_year, {PERIOD_OF} AS period, ship_lane,
+    coalesce(sum(CASE WHEN mode_group = 'LH' THEN amount END), 0) AS lh_spend,
+    coalesce(sum(CASE WHEN mode_group = 'STO' THEN amount END), 0) AS sto_spend,
+    CAST(coalesce(sum(CASE WHEN mode_group = 'LH' THEN trl END), 0) AS BIGINT) AS lh_trailers,
+    CAST(coalesce(sum(CASE WHEN mode_group = 'STO' THEN trl END), 0) AS BIGINT) AS sto_trailers,
+    coalesce(sum(CASE WHEN mode_group = 'LH' AND carrier_mode IN ('Truckload', 'Intermodal') THEN amount END), 0) AS tl_lh,
+    coalesce(sum(CASE WHEN mode_group = 'STO' AND carrier_mode IN ('Truckload', 'Intermodal') THEN amount END), 0) AS tl_sto
+  FROM charges GROUP BY ALL
+)"""
+
+_COST_SUMS = ("cogs", "lh_cogs", "sto_cogs", "cost", "lh_cost", "sto_cost", "truckload_lh_cost", "truckload_sto_cost",
+              "ltl_cost", "trailers", "cube", "weight")
+
+
+def _pct(m: str) -> str:
+    return f"CASE WHEN {m}_base = 0 THEN NULL ELSE CAST({m}_current - {m}_base AS DOUBLE) / {m}_base END AS {m}_pct_change"
+
+
+COST_WATERFALL_SQL = f"""WITH {MEASURES_CTE},{PERIOD_VOLUMES_CTE},{COST_DETAIL_CTE},{GO_LIVE_CTE},
+j AS (
+  SELECT coalesce(v.ship_lane, k.ship_lane) AS ship_lane, coalesce(v.fiscal_yr_id, k.ship_year) AS year,
+    coalesce(v.fiscal_period, k.period) AS period,
+    CASE WHEN v.ship_lane IS NULL THEN 'Cost Only' WHEN k.ship_lane IS NULL THEN 'Volume Only' ELSE 'Complete Data' END AS data_status,
+    v.cogs, v.lh_cogs, v.sto_cogs, v.cube, v.weight, v.trailers AS vt,
+    k.lh_spend, k.sto_spend, k.lh_trailers, k.sto_trailers, k.tl_lh, k.tl_sto
+  FROM pv v FULL OUTER JOIN pcx k ON v.ship_lane = k.ship_lane AND v.fiscal_yr_id = k.ship_year AND v.fiscal_period = k.period
+),
+rec AS (
+  SELECT j.ship_lane, year, period, data_status,
+    CASE WHEN data_status = 'Complete Data' THEN coalesce(gl.flag, FALSE) ELSE FALSE END AS go_live_flag,
+    sum(CAST(coalesce(cogs, 0) AS DOUBLE)) AS cogs, sum(CAST(coalesce(lh_cogs, 0) AS DOUBLE)) AS lh_cogs,
+    sum(CAST(coalesce(sto_cogs, 0) AS DOUBLE)) AS sto_cogs, sum(CAST(coalesce(cube, 0) AS DOUBLE)) AS cube,
+    sum(CAST(coalesce(weight, 0) AS DOUBLE)) AS weight,
+    sum(CAST(coalesce(lh_spend + sto_spend, 0) AS DOUBLE)) AS cost, sum(CAST(coalesce(lh_spend, 0) AS DOUBLE)) AS lh_cost,
+    sum(CAST(coalesce(sto_spend, 0) AS DOUBLE)) AS sto_cost, sum(CAST(coalesce(tl_lh, 0) AS DOUBLE)) AS truckload_lh_cost,
+    sum(CAST(coalesce(tl_sto, 0) AS DOUBLE)) AS truckload_sto_cost,
+    sum(CAST(coalesce(vt, lh_trailers + sto_trailers, 0) AS DOUBLE)) AS trailers,
+    sum(CAST(coalesce(lh_spend - tl_lh, 0) AS DOUBLE)) AS ltl_cost
+  FROM j LEFT JOIN gl ON gl.ship_lane = j.ship_lane
+  WHERE year IN (2024, 2025) GROUP BY ALL
+),
+ym AS (
+  SELECT ship_lane, year, period, max(go_live_flag) AS go_live_flag, max(data_status) AS data_status,
+    {", ".join(f"sum({m}) AS {m}" for m in _COST_SUMS)}
+  FROM rec GROUP BY ship_lane, year, period
+),
+ym2 AS (
+  SELECT *, truckload_lh_cost + truckload_sto_cost AS total_truckload_cost,
+    CASE WHEN cogs = 0 THEN 0 ELSE cost / cogs END AS fs,
+    CASE WHEN trailers = 0 THEN 0 ELSE cost / trailers END AS cost_per_trailer,
+    CASE WHEN trailers = 0 THEN 0 ELSE cube / trailers END AS cube_per_trailer
+  FROM ym WHERE ship_lane IS NOT NULL
+),
+b AS (SELECT * FROM ym2 WHERE year = 2024), c AS (SELECT * FROM ym2 WHERE year = 2025),
+pr AS (
+  SELECT coalesce(b.ship_lane, c.ship_lane) AS lane, coalesce(b.period, c.period) AS fiscal_period,
+    coalesce(c.go_live_flag, b.go_live_flag) AS go_live_flag,
+    coalesce(b.data_status, 'Missing 2024') AS data_status_base, coalesce(c.data_status, 'Missing 2025') AS data_status_current,
+    CASE WHEN b.data_status = 'Complete Data' AND c.data_status = 'Complete Data' THEN 'Complete'
+         WHEN b.ship_lane IS NULL THEN '2025 Only' WHEN c.ship_lane IS NULL THEN '2024 Only' ELSE 'Partial Data' END AS data_completeness,
+    {", ".join(f"coalesce(b.{m}, 0) AS {m}_base, coalesce(c.{m}, 0) AS {m}_current" for m in _COST_SUMS + ("total_truckload_cost", "fs", "cost_per_trailer", "cube_per_trailer"))}
+  FROM b FULL OUTER JOIN c ON b.ship_lane = c.ship_lane AND b.period = c.period
+),
+cap AS (
+  SELECT *, (cogs_base < 10000 OR cogs_current < 10000) AS low FROM pr
+),
+ef AS (
+  SELECT *, CASE WHEN low AND fs_base > 0.5 THEN 0.5 ELSE fs_base END AS r0c,
+    CASE WHEN low AND fs_current > 0.5 THEN 0.5 ELSE fs_current END AS r1c
+  FROM cap
+),
+fx AS (
+  SELECT *, cost_current - cost_base AS total_cost_diff,
+    (cogs_current - cogs_base) * r0c AS cogs_volume_effect,
+    cogs_current * (r1c - r0c) AS fcogs_leverage,
+    CASE WHEN trailers_current = 0 THEN 0 ELSE (cost_per_trailer_current - cost_per_trailer_base) * trailers_current END
+      AS cost_per_trailer_rate_impact
+  FROM ef
+),
+fy AS (SELECT *, fcogs_leverage - cost_per_trailer_rate_impact AS mvl_util_impact FROM fx)
+SELECT lane, fiscal_period, go_live_flag, data_status_base, data_status_current, data_completeness,
+  CASE WHEN cogs_base < 10000 OR cogs_current < 10000 THEN 'Low' WHEN cogs_base < 50000 OR cogs_current < 50000 THEN 'Medium'
+       ELSE 'High' END AS volume_confidence,
+  cogs_base, cogs_current, {_pct('cogs')}, lh_cogs_base, lh_cogs_current, {_pct('lh_cogs')},
+  sto_cogs_base, sto_cogs_current, {_pct('sto_cogs')}, cost_base, cost_current, total_cost_diff, {_pct('cost')},
+  lh_cost_base, sto_cost_base, truckload_lh_cost_base, truckload_sto_cost_base, total_truckload_cost_base, ltl_cost_base,
+  lh_cost_current, sto_cost_current, truckload_lh_cost_current, truckload_sto_cost_current, total_truckload_cost_current,
+  ltl_cost_current, {_pct('lh_cost')}, {_pct('sto_cost')}, cube_base, cube_current, {_pct('cube')},
+  weight_base, weight_current, {_pct('weight')}, fs_base AS freight_pct_cogs_base, fs_current AS freight_pct_cogs_current,
+  cogs_volume_effect, fcogs_leverage, cost_per_trailer_rate_impact, mvl_util_impact,
+  total_cost_diff - (cogs_volume_effect + cost_per_trailer_rate_impact + mvl_util_impact) - fcogs_leverage AS waterfall_check,
+  total_cost_diff - (cogs_volume_effect + cost_per_trailer_rate_impact + mvl_util_impact) AS waterfall_residual,
+  trailers_base, trailers_current, {_pct('trailers')}, cost_per_trailer_base, cost_per_trailer_current,
+  cube_per_trailer_base, cube_per_trailer_current, {_pct('cube_per_trailer')},
+  CASE WHEN cost_current - cost_base < 0 THEN 'Savings' WHEN cost_current - cost_base > 0 THEN 'Cost Increase'
+       ELSE 'No Change' END AS cost_trend,
+  CASE WHEN fs_current < fs_base THEN 'Improved Efficiency' WHEN fs_current > fs_base THEN 'Decreased Efficiency'
+       ELSE 'No Change in Efficiency' END AS efficiency_trend
+FROM fy"""
+
 ORACLE_SQL = {
+    "cost_waterfall": COST_WATERFALL_SQL,
     "mix_waterfall": MIX_WATERFALL_SQL,
     "go_live_summary": GO_LIVE_SUMMARY_SQL,
     "sto_ledger": STO_LEDGER_SQL,
