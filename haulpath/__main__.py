@@ -2,8 +2,9 @@
 
     python -m haulpath JOB INPUT_DIR OUTPUT_PATH [--cores N]
 
-INPUT_DIR holds the input tables as `<name>.parquet`.  On a cluster, submit
-the same module with spark-submit; the session then comes from the cluster.
+INPUT_DIR holds the input tables as `<name>.parquet`; OUTPUT_PATH must not
+exist yet.  On a cluster, submit the same module with spark-submit; the
+session then comes from the cluster.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ def main() -> None:
         spark = local_session(args.cores)
     else:
         spark = SparkSession.builder.getOrCreate()
-    find_job(args.job)(spark, args.input_dir).write.mode("overwrite").parquet(args.output_path)
+    find_job(args.job)(spark, args.input_dir).write.mode("errorifexists").parquet(args.output_path)
 
 
 if __name__ == "__main__":

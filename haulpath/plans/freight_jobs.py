@@ -13,7 +13,7 @@ from haulpath.operators import shipments as S
 from haulpath.operators import tracking as K
 from haulpath.operators import variance as V
 from haulpath.plans import params as P
-from haulpath.sources import FreightTables, SCHEMAS, SnapshotTable, new_table_root, replace_table, reset_staging
+from haulpath.sources import FreightTables, SCHEMAS, StoredTable, new_table_root, read_stored, replace_table, reset_staging
 from haulpath.streaming import ingest as I
 
 
@@ -69,7 +69,7 @@ def charge_feed_checks(spark: SparkSession, base_dir: str, quarantine_path: str
     t = _t(spark, base_dir)
     failures = L.charge_feed_failures(t.charge_feed, t.sites)
     path = quarantine_path or new_table_root(spark, "charge_feed_quarantine")
-    L.charge_feed_quarantine(failures).write.mode("overwrite").partitionBy("feed").parquet(path)
+    StoredTable(spark, path).write(L.charge_feed_quarantine(failures), partition_by=["feed"])
     return L.charge_feed_checks(failures)
 
 
@@ -222,14 +222,14 @@ def run_freight_refresh(spark: SparkSession, base_dir: str, root: str) -> dict[s
     t = _t(spark, base_dir)
     staging = f"{root}/staging_current_feeds"
     reset_staging(spark, {staging: SCHEMAS["charge_feed"]})
-    t.charge_feed.filter(F.col("ship_year") == P.CURRENT_YEAR).write.mode("overwrite").parquet(staging)
-    feeds = spark.read.schema(SCHEMAS["charge_feed"]).parquet(staging).unionByName(
+    replace_table(t.charge_feed.filter(F.col("ship_year") == P.CURRENT_YEAR), staging)
+    feeds = read_stored(spark, staging, SCHEMAS["charge_feed"]).unionByName(
         t.charge_feed.filter(F.col("ship_year") != P.CURRENT_YEAR)
     )
     paths = {name: f"{root}/{name}" for name in ("sto_ledger", "lh_ledger", "lane_week_fact")}
     replace_table(L.sto_ledger(feeds, t.sites), paths["sto_ledger"], ["ship_year"])
     replace_table(L.lh_ledger(feeds, t.sites), paths["lh_ledger"], ["ship_year"])
-    charges = L.ledger_charges(spark.read.parquet(paths["sto_ledger"]), spark.read.parquet(paths["lh_ledger"]))
+    charges = L.ledger_charges(read_stored(spark, paths["sto_ledger"]), read_stored(spark, paths["lh_ledger"]))
     spend = W.lane_week_spend(W.shipment_weeks(charges, t.fiscal_days))
     fact = W.lane_week_fact(spend, W.lane_week_volume(t.lane_volumes), t.lanes, P.AS_OF)
     replace_table(fact, paths["lane_week_fact"], ["fiscal_yr_id"])
@@ -239,12 +239,12 @@ def run_freight_refresh(spark: SparkSession, base_dir: str, root: str) -> dict[s
 def freight_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs the refresh into a fresh folder and returns the stored fact."""
     paths = run_freight_refresh(spark, base_dir, new_table_root(spark, "freight_refresh"))
-    return spark.read.parquet(paths["lane_week_fact"])
+    return read_stored(spark, paths["lane_week_fact"])
 
 
 def current_shipment_headers(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
     """Upserts the header extract into a stored header table and returns it."""
-    table = SnapshotTable(spark, table_root or new_table_root(spark, "current_shipment_headers"))
+    table = StoredTable(spark, table_root or new_table_root(spark, "current_shipment_headers"))
     I.upsert_headers(table, _t(spark, base_dir).bols)
     return table.read()
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from haulpath.sources.stored import StoredTable
+
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV file or folder with a header row, keeping the declared
@@ -20,12 +22,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Rebuild a stored Parquet table from a query, replacing what was there.
-    Spark writes the new files in a staging folder and commits them as a whole."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    """Rebuild a stored table from a query: the result becomes the table's
+    current version (read it with `read_stored`).  Earlier versions are kept,
+    not deleted, and a stopped rebuild leaves the previous version current."""
+    StoredTable(df.sparkSession, path).write(df, partition_by=partition_by)
 
 
 def publish_view(df: DataFrame, name: str) -> None:
@@ -34,7 +34,7 @@ def publish_view(df: DataFrame, name: str) -> None:
 
 
 def reset_staging(spark: SparkSession, paths: dict[str, T.StructType]) -> None:
-    """Empty staging tables before a reload, keeping their schemas: each path
-    is overwritten with an empty frame of its declared schema."""
+    """Empty staging tables before a reload, keeping their schemas: each
+    table's current version becomes an empty frame of its declared schema."""
     for path, schema in paths.items():
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+        StoredTable(spark, path).write(spark.createDataFrame([], schema))

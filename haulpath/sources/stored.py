@@ -1,22 +1,23 @@
-"""Stored tables that jobs update by merging new input into them.
-
-A stored table is a folder holding numbered snapshots and a commit log:
-
-    <root>/data/v=<n>/   one complete copy of the table per committed version
-    <root>/_log/         one Parquet row per committed version
-
-A commit writes the snapshot first and then appends its version number to the
-log.  Readers take the highest logged version, so a job that stops part way
-leaves either an unlogged snapshot, which nobody reads and the next commit
-overwrites, or a finished commit.  Every merge in this library is idempotent
-(newest version wins, set union, max and min), so running a job again after a
-stop produces the same table.  Only Spark reads and writes are used, so the
-root can be on any file system the cluster shares (HDFS, object storage).
+"""Stored tables that jobs replace, merge into or append to.
+
+A stored table is a folder holding data folders and a commit log:
+
+    <root>/data/<seq>-<id>/   the files of one write, in a folder of its own
+    <root>/_log/              one Parquet row per committed write: seq, key, path
+
+A write puts its files in a new folder and then appends its row to the log;
+readers only see folders named in the log.  A job that stops part way leaves
+at most an unlogged folder that nobody reads.  Nothing is ever deleted or
+overwritten: replacing a table logs a newer version, and a replayed batch
+logs a newer write under the same key, which supersedes the earlier one.
+Every merge in this library is idempotent (newest version wins, set union,
+max and min), so running a job again after a stop produces the same table.
+Only Spark reads and writes are used, so the root can be on any file system
+the cluster shares.  Each table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -25,7 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType(), False)])
+_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("seq", T.LongType(), False),
+        T.StructField("key", T.LongType(), True),
+        T.StructField("path", T.StringType(), False),
+    ]
+)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -53,54 +60,69 @@ def new_table_root(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/haulpath/{name}/{uuid.uuid4().hex}"
 
 
-def _exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-class SnapshotTable:
-    """A stored table with versioned snapshots; see the module docstring."""
+class StoredTable:
+    """An append-only stored table with a commit log; see the module docstring."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    @property
-    def _log_path(self) -> str:
-        return f"{self.root}/_log"
-
-    def _data_path(self, version: int) -> str:
-        return f"{self.root}/data/v={version}"
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_log")
+        except AnalysisException:
+            return None
 
-    def latest_version(self) -> int | None:
-        log = _exists(self.spark, self._log_path)
+    def entries(self) -> list[tuple[int, int | None, str]]:
+        """The committed writes as (seq, key, path), oldest first.  One row
+        per write, so this stays small."""
+        log = self._log()
         if log is None:
+            return []
+        return sorted((r.seq, r.key, r.path) for r in log.collect())
+
+    def write(self, df: DataFrame, key: int | None = None, partition_by: list[str] | None = None) -> tuple[int, str]:
+        """Write `df` into a new folder and commit it; returns (seq, path)."""
+        entries = self.entries()
+        seq = entries[-1][0] + 1 if entries else 1
+        path = f"{self.root}/data/{seq:010d}-{uuid.uuid4().hex}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        self.spark.createDataFrame([(seq, key, path)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{self.root}/_log"
+        )
+        return seq, path
+
+    def latest_path(self) -> str | None:
+        entries = self.entries()
+        return entries[-1][2] if entries else None
+
+    def read(self, schema: T.StructType | None = None) -> DataFrame | None:
+        """The latest committed write, or None when nothing is committed."""
+        path = self.latest_path()
+        if path is None:
             return None
-        return log.agg(F.max("version")).first()[0]
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        """The table at `version` (default: the latest commit), or None when
-        nothing has been committed."""
-        v = self.latest_version() if version is None else version
-        if v is None:
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(path)
+
+    def latest_per_key(self, exclude_key: int | None = None) -> list[str]:
+        """Paths of the latest write of every key (a replayed batch's newer
+        write supersedes the older one)."""
+        latest: dict[int | None, str] = {}
+        for _, key, path in self.entries():
+            if key != exclude_key or exclude_key is None:
+                latest[key] = path
+        return list(latest.values())
+
+    def read_paths(self, paths: list[str], schema: T.StructType | None = None) -> DataFrame | None:
+        if not paths:
             return None
-        return self.spark.read.parquet(self._data_path(v))
-
-    def commit(self, df: DataFrame, version: int | None = None) -> int:
-        """Write `df` as a new snapshot and log it.  Passing the same version
-        again (a replayed batch) rewrites that snapshot instead of adding one."""
-        if version is None:
-            latest = self.latest_version()
-            version = 1 if latest is None else latest + 1
-        df.write.mode("overwrite").parquet(self._data_path(version))
-        self.spark.createDataFrame([(version,)], _LOG_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(self._log_path)
-        return version
-
-
-def local_scratch_dir(prefix: str = "haulpath-") -> str:
-    """A new temporary folder for a local session (tests and examples)."""
-    return tempfile.mkdtemp(prefix=prefix, dir=os.environ.get("TMPDIR"))
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*paths)
+
+
+def read_stored(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The current version of a stored table written with `replace_table`."""
+    return StoredTable(spark, root).read(schema)

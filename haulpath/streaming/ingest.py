@@ -3,10 +3,11 @@
 Status messages and headers arrive continuously, late and out of order, and
 feeds are re-sent.  Each job here reads its input as a Structured Streaming
 source (or takes a batch DataFrame), and every micro-batch is applied with
-`foreachBatch` as an idempotent write keyed by the batch id: a batch that is
-replayed after a failure rewrites exactly what it wrote before.  Together with
-the stream checkpoint this gives exactly-once results without a transactional
-table format.
+`foreachBatch` as a write committed under the batch id: a batch that is
+replayed after a failure commits a newer write under the same id, which
+supersedes the earlier one.  Together with the stream checkpoint this gives
+exactly-once results without a transactional table format, and without ever
+deleting a file.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from haulpath.operators import lanes as W
 from haulpath.operators import ledgers as L
 from haulpath.operators import shipments as S
 from haulpath.sources.schemas import FISCAL_KEYS, SCHEMAS
-from haulpath.sources.stored import SnapshotTable
+from haulpath.sources.stored import StoredTable
 from haulpath.sources.tables import table_path
 
 EVENT_COLUMNS = [
@@ -59,17 +60,18 @@ def _run(stream: DataFrame, fn, checkpoint: str, available_now: bool) -> Streami
 
 
 class EventStore:
-    """The stored event table: one folder per applied batch, partitioned by
-    the month each event was created, so a batch's duplicate check reads
-    only the months it touches.  Copies of an event share its creation
-    time, so they always land in the same month."""
+    """The stored event table: one committed write per applied batch.  Rows
+    carry the month each event was created and each batch writes one file
+    per month, so a batch's duplicate check skips the files of other months
+    by their statistics.  Copies of an event share its creation time, so they
+    always fall in the same month."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.table = StoredTable(spark, root)
 
-    def read(self) -> DataFrame | None:
-        return _read_or_none(self.spark, self.root)
+    def read(self, exclude_batch: int | None = None) -> DataFrame | None:
+        return self.table.read_paths(self.table.latest_per_key(exclude_batch))
 
     def events(self) -> DataFrame:
         df = self.read()
@@ -78,26 +80,20 @@ class EventStore:
         return df.select(*EVENT_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Append the batch's events that are not stored yet.  Copies within
+        """Store the batch's events that are not stored yet.  Copies within
         the batch collapse to one; events stored by earlier batches are
-        skipped with an anti join on (month, event id) that reads only the
-        stored partitions of the months present in the batch.  Rows are grouped by month before
-        the write, so each month of a batch becomes one file."""
+        skipped with an anti join on (month, event id) restricted to the
+        months present in the batch."""
         month = F.date_format("create_date", "yyyy-MM")
         new = batch.dropDuplicates(["event_id"]).withColumn("event_month", month)
-        stored = self.read()
+        stored = self.read(exclude_batch=batch_id)
         if stored is not None:
-            # The months of one batch are few (bounded by the calendar), so
-            # they are read back and used to prune the stored partitions.
+            # The months of one batch are few (bounded by the calendar).
             months = [r[0] for r in new.select("event_month").distinct().collect()]
-            earlier = stored.filter((F.col("batch_id") != batch_id) & F.col("event_month").isin(months))
-            new = new.join(earlier.select("event_month", "event_id"), ["event_month", "event_id"], "left_anti")
-        (
-            new.repartition("event_month")
-            .write.mode("overwrite")
-            .partitionBy("event_month")
-            .parquet(f"{self.root}/batch_id={batch_id}")
-        )
+            earlier = stored.filter(F.col("event_month").isin(months)).select("event_month", "event_id")
+            new = new.join(earlier, ["event_month", "event_id"], "left_anti")
+        out = new.withColumn("batch_id", F.lit(batch_id).cast("long")).repartition("event_month")
+        self.table.write(out.sortWithinPartitions("event_month", "event_id"), key=batch_id)
 
 
 def ingest_status_events(
@@ -122,23 +118,22 @@ class MilestoneStore:
     """Stored per-shipment milestone aggregates.  Each batch writes the
     milestones of the shipments it touched, computed from its own events;
     readers keep, per shipment, the latest and earliest times over all
-    batches.  Max and min are idempotent, so replaying a batch or
-    applying an event twice cannot change a result, and no event is ever
-    too late to count."""
+    batches.  Max and min are idempotent, so replaying a batch or applying an
+    event twice cannot change a result, and no event is ever too late to
+    count."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.table = StoredTable(spark, root)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Write the per-shipment milestones of this batch's events."""
         ev = batch.filter(F.col("detail_code") != "X6")
-        per_bol = ev.groupBy(S.KEY).agg(*S.milestone_aggregates(ev))
-        per_bol.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
+        self.table.write(ev.groupBy(S.KEY).agg(*S.milestone_aggregates(ev)), key=batch_id)
 
     def milestones(self, bols: DataFrame) -> DataFrame:
         """Current milestones of shipments known in `bols`."""
-        df = _read_or_none(self.spark, self.root)
+        df = self.table.read_paths(self.table.latest_per_key())
         if df is None:
             cols = ", ".join(f"{c} timestamp_ntz" for c in S.MILESTONE_COLUMNS[1:])
             return self.spark.createDataFrame([], f"master_bol_id bigint, {cols}")
@@ -167,30 +162,32 @@ def stream_tracking_milestones(
 # --- shipment headers -------------------------------------------------------------------------
 
 
-def upsert_headers(table: SnapshotTable, bols_batch: DataFrame) -> int:
+def upsert_headers(table: StoredTable, bols_batch: DataFrame) -> int:
     """Merge a batch of raw header versions into the stored header table:
-    the newest load of each shipment wins.  The merge is idempotent, so
-    rerunning it, or resuming after a stop, gives the same table."""
+    the newest load of each shipment wins, and the merged table is committed
+    as the table's next version.  The merge is idempotent, so rerunning it,
+    or resuming after a stop, gives the same table."""
     incoming = S.shipment_headers(bols_batch)
     stored = table.read()
     merged = incoming if stored is None else stored.select(*S.HEADER_COLUMNS).unionByName(incoming)
     newest = S.first_per_key(merged, S.KEY, [F.col("last_updated_ts").desc()])
-    return table.commit(newest)
+    return table.write(newest)[0]
 
 
 # --- lane-week spend ---------------------------------------------------------------------------
 
 
 def upsert_lane_week_spend(table_root: str, charges: DataFrame, sites: DataFrame, fiscal_days: DataFrame) -> None:
-    """Replace the stored lane-week spend of every (ship year, ship week)
-    delivered in `charges`.
-
-    The table keeps one partition per delivered week holding that week's
-    partial sums, written with dynamic partition overwrite so only the
-    delivered weeks change and a rerun rewrites the same partitions.
-    Shipment tuples include their week, so partial sums of different weeks
-    add up exactly.  Each delivered week also writes a marker row, so a
-    re-delivery with no classified charges still clears the week's rows."""
+    """Apply a delivery of charges: every (ship year, ship week) in `charges`
+    replaces that week's stored lane-week spend.
+
+    Each delivery is committed as its own write holding its weeks' partial
+    sums, tagged with the delivery's sequence number, plus one marker row per
+    delivered week, so a re-delivery with no classified charges still
+    replaces the week.  Readers keep, for each week, the rows of its latest
+    delivery.  Shipment tuples include their week, so partial sums of
+    different weeks add up exactly."""
+    table = StoredTable(charges.sparkSession, table_root)
     weeks = W.shipment_weeks(L.classified_charges(charges, sites), fiscal_days)
     partial = weeks.groupBy("ship_year", "ship_week", "ship_lane", *FISCAL_KEYS).agg(
         *W.spend_aggregates()
@@ -201,13 +198,9 @@ def upsert_lane_week_spend(table_root: str, charges: DataFrame, sites: DataFrame
         .select("ship_year", "ship_week", *[F.lit(None).cast(t).alias(c) for c, t in _PARTIAL_TYPES])
         .withColumn("_marker", F.lit(True))
     )
-    (
-        partial.unionByName(markers)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ship_year", "ship_week")
-        .parquet(table_root)
-    )
+    entries = table.entries()
+    seq = entries[-1][0] + 1 if entries else 1
+    table.write(partial.unionByName(markers).withColumn("_delivery", F.lit(seq).cast("long")))
 
 
 _PARTIAL_TYPES = (
@@ -220,8 +213,11 @@ _PARTIAL_TYPES = (
 
 def stored_lane_week_spend(spark: SparkSession, table_root: str) -> DataFrame:
     """The stored lane-week spend as of the latest delivery of each week."""
-    df = spark.read.parquet(table_root).filter(~F.col("_marker"))
-    return df.groupBy("ship_lane", *FISCAL_KEYS).agg(
+    table = StoredTable(spark, table_root)
+    df = table.read_paths([path for _, _, path in table.entries()])
+    latest = df.filter(F.col("_marker")).groupBy("ship_year", "ship_week").agg(F.max("_delivery").alias("_delivery"))
+    current = df.filter(~F.col("_marker")).join(latest, ["ship_year", "ship_week", "_delivery"], "left_semi")
+    return current.groupBy("ship_lane", *FISCAL_KEYS).agg(
         *[F.sum(c).cast("long").alias(c) for c in ("total_trailers", "lh_trailers", "sto_trailers")],
         *[F.sum(c).cast("decimal(28,2)").alias(c) for c in ("total_spend", "lh_spend", "sto_spend")],
     )

@@ -3,7 +3,7 @@ import os
 from pyspark.sql import types as T
 
 from haulpath.operators import geo as G
-from haulpath.sources import SCHEMAS, publish_view, read_csv, replace_table, reset_staging
+from haulpath.sources import SCHEMAS, publish_view, read_csv, read_stored, replace_table, reset_staging
 from tests.rows import table
 
 LANE_CSV_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in (
@@ -30,11 +30,11 @@ def test_sinks_round_trip(spark, scratch):
     path = os.path.join(scratch, "sites_copy")
     replace_table(sites, path)
     replace_table(sites.union(sites), path)
-    assert spark.read.parquet(path).count() == 2
-    publish_view(spark.read.parquet(path), "sites_copy_view")
+    assert read_stored(spark, path).count() == 2
+    publish_view(read_stored(spark, path), "sites_copy_view")
     assert spark.sql("SELECT count(*) FROM sites_copy_view").first()[0] == 2
     staging = os.path.join(scratch, "staging")
     replace_table(table(spark, "charge_feed", [{"feed": "sto_edi", "ship_year": 2025}]), staging)
     reset_staging(spark, {staging: SCHEMAS["charge_feed"]})
-    emptied = spark.read.parquet(staging)
+    emptied = read_stored(spark, staging, SCHEMAS["charge_feed"])
     assert emptied.count() == 0 and emptied.schema == SCHEMAS["charge_feed"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from haulpath.operators import lanes as W
 from haulpath.operators import ledgers as L
 from haulpath.operators import shipments as S
-from haulpath.sources import SCHEMAS, SnapshotTable, read_table
+from haulpath.sources import SCHEMAS, StoredTable, read_table
 from haulpath.streaming import ingest as I
 from tests.oracle_compare import spark_rows
 
@@ -23,17 +23,19 @@ def test_header_upsert_is_order_and_rerun_independent(spark, data_dir, scratch):
     expected = S.shipment_headers(bols)
     early = bols.filter(F.col("last_updated_ts") < "2025-03-01")
     late = bols.filter(F.col("last_updated_ts") >= "2025-03-01")
-    table = SnapshotTable(spark, f"{scratch}/headers")
+    table = StoredTable(spark, f"{scratch}/headers")
     I.upsert_headers(table, late)
     I.upsert_headers(table, early)
     I.upsert_headers(table, early)
     assert _same(table.read(), expected)
-    other = SnapshotTable(spark, f"{scratch}/headers2")
+    other = StoredTable(spark, f"{scratch}/headers2")
     I.upsert_headers(other, bols)
-    # A stop after writing a snapshot but before logging it: the next run overwrites it.
-    bols.limit(3).write.mode("overwrite").parquet(f"{scratch}/headers2/data/v=2")
+    # A stop after writing data but before committing it leaves a folder that readers ignore.
+    S.shipment_headers(bols.limit(3)).write.parquet(f"{scratch}/headers2/data/0000000002-stopped")
+    assert _same(other.read(), expected)
     I.upsert_headers(other, bols)
     assert _same(other.read(), expected)
+    assert len(other.entries()) == 2
 
 
 def _split_events(spark, data_dir, folder):
