@@ -22,10 +22,6 @@ ROLLOUT_DATES = [
     "dly_sto_pln_go_live_dt", "dly_sto_act_go_live_dt", "coload_pln_go_live_dt",
     "coload_act_go_live_dt", "route_sort_pln_go_live_dt", "route_sort_act_go_live_dt",
 ]
-SPEND_COLUMNS = [
-    "ship_lane", *FISCAL_KEYS, "total_trailers", "lh_trailers", "sto_trailers",
-    "total_spend", "lh_spend", "sto_spend",
-]
 VOLUME_MEASURES = ("cube", "cogs", "weight")
 
 

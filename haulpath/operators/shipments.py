@@ -130,12 +130,6 @@ def _signed_degrees(degrees: str, direction: str, negative: str) -> Column:
     return F.when(F.col(direction) == negative, -value).otherwise(value)
 
 
-STOP_COLUMNS = [
-    KEY, "location_code", "name", "address_line_1", "address_line_2", "city", "state",
-    "postal_code", "country_code", "lat", "lng",
-]
-
-
 def stop_address(addresses: DataFrame, role: str, with_addr_type: bool = False) -> DataFrame:
     """Stops of one role ('shipper' or 'consignee', exact) with signed decimal
     coordinates: micro-degrees / 1e6, negated for south and west."""

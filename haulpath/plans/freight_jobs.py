@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from haulpath.operators import geo as G
 from haulpath.operators import lanes as W
 from haulpath.operators import ledgers as L
-from haulpath.operators import shipments as S
 from haulpath.operators import tracking as K
 from haulpath.operators import variance as V
 from haulpath.plans import params as P
