@@ -128,6 +128,7 @@ m AS (
   SELECT s.ship_lane, s.fiscal_yr_id, s.fiscal_half, s.fiscal_quarter, s.fiscal_qtr_id, s.fiscal_per_id,
     s.fiscal_period, s.fiscal_week, s.fiscal_week_id,
     coalesce(s.total_trailers, 0) AS trailers, coalesce(s.total_spend, 0) AS cost,
+    coalesce(s.lh_spend, 0) AS lh_cost, coalesce(s.sto_spend, 0) AS sto_cost,
     coalesce(v.cogs, 0) AS cogs, coalesce(v.lh_cogs, 0) AS lh_cogs, coalesce(v.sto_cogs, 0) AS sto_cogs,
     coalesce(v.cube, 0) AS cube, coalesce(v.weight, 0) AS weight
   FROM lws s LEFT JOIN vol v ON v.lane = s.ship_lane AND v.fiscal_yr_id = s.fiscal_yr_id
@@ -688,7 +689,43 @@ SELECT lane, fiscal_period, go_live_flag, data_status_base, data_status_current,
        ELSE 'No Change in Efficiency' END AS efficiency_trend
 FROM fy"""
 
+_PAIR_MEASURES = ("trailers", "cost", "lh_cost", "sto_cost", "cogs", "lh_cogs", "sto_cogs", "cube", "weight",
+                  "freight_share", "cost_per_trailer", "cube_per_trailer")
+
+PAIR_YEARS_SQL = f"""WITH {MEASURES_CTE},{PERIOD_VOLUMES_CTE},{COSTS_CTE},{GO_LIVE_CTE},
+pmf AS (
+  SELECT ship_lane, fiscal_yr_id, fiscal_period, CAST(sum(trailers) AS BIGINT) AS trailers,
+    {", ".join(f"CAST(sum({c}) AS DOUBLE) AS {c}" for c in ("cost", "lh_cost", "sto_cost", "cogs", "lh_cogs", "sto_cogs", "cube", "weight"))},
+    CASE WHEN sum(cogs) = 0 THEN 0 ELSE CAST(sum(cost) AS DOUBLE) / CAST(sum(cogs) AS DOUBLE) END AS freight_share,
+    CASE WHEN sum(trailers) = 0 THEN 0 ELSE CAST(sum(cost) AS DOUBLE) / CAST(sum(trailers) AS DOUBLE) END AS cost_per_trailer,
+    CASE WHEN sum(trailers) = 0 THEN 0 ELSE CAST(sum(cube) AS DOUBLE) / CAST(sum(trailers) AS DOUBLE) END AS cube_per_trailer
+  FROM m GROUP BY ship_lane, fiscal_yr_id, fiscal_period
+),
+j AS (
+  SELECT coalesce(v.ship_lane, k.ship_lane) AS ship_lane, coalesce(v.fiscal_yr_id, k.ship_year) AS year,
+    coalesce(v.fiscal_period, k.period) AS period,
+    CASE WHEN v.ship_lane IS NULL THEN 'Cost Only' WHEN k.ship_lane IS NULL THEN 'Volume Only' ELSE 'Complete Data' END AS data_status
+  FROM pv v FULL OUTER JOIN pc k ON v.ship_lane = k.ship_lane AND v.fiscal_yr_id = k.ship_year AND v.fiscal_period = k.period
+),
+rs AS (SELECT ship_lane, year, period, max(data_status) AS data_status FROM j WHERE year IN (2024, 2025) GROUP BY ALL),
+mx AS (
+  SELECT pmf.*, coalesce(gl.flag, FALSE) AS go_live_flag, rs.data_status
+  FROM pmf LEFT JOIN gl ON gl.ship_lane = pmf.ship_lane
+  LEFT JOIN rs ON rs.ship_lane = pmf.ship_lane AND rs.year = pmf.fiscal_yr_id AND rs.period = pmf.fiscal_period
+),
+b AS (SELECT * FROM mx WHERE fiscal_yr_id = 2024 AND ship_lane IS NOT NULL),
+c AS (SELECT * FROM mx WHERE fiscal_yr_id = 2025 AND ship_lane IS NOT NULL)
+SELECT coalesce(b.ship_lane, c.ship_lane) AS lane, coalesce(b.fiscal_period, c.fiscal_period) AS fiscal_period,
+  {", ".join(f"coalesce(b.{m}, 0) AS {m}_base, coalesce(c.{m}, 0) AS {m}_current" for m in _PAIR_MEASURES)},
+  b.go_live_flag AS go_live_flag_base, c.go_live_flag AS go_live_flag_current,
+  coalesce(b.data_status, 'Missing 2024') AS data_status_base, coalesce(c.data_status, 'Missing 2025') AS data_status_current,
+  coalesce(c.go_live_flag, b.go_live_flag) AS go_live_flag,
+  CASE WHEN b.data_status = 'Complete Data' AND c.data_status = 'Complete Data' THEN 'Complete'
+       WHEN b.ship_lane IS NULL THEN '2025 Only' WHEN c.ship_lane IS NULL THEN '2024 Only' ELSE 'Partial Data' END AS data_completeness
+FROM b FULL OUTER JOIN c ON b.ship_lane = c.ship_lane AND b.fiscal_period = c.fiscal_period"""
+
 ORACLE_SQL = {
+    "pair_years": PAIR_YEARS_SQL,
     "cost_waterfall": COST_WATERFALL_SQL,
     "mix_waterfall": MIX_WATERFALL_SQL,
     "go_live_summary": GO_LIVE_SUMMARY_SQL,
