@@ -724,7 +724,12 @@ SELECT coalesce(b.ship_lane, c.ship_lane) AS lane, coalesce(b.fiscal_period, c.f
        WHEN b.ship_lane IS NULL THEN '2025 Only' WHEN c.ship_lane IS NULL THEN '2024 Only' ELSE 'Partial Data' END AS data_completeness
 FROM b FULL OUTER JOIN c ON b.ship_lane = c.ship_lane AND b.fiscal_period = c.fiscal_period"""
 
+# The refresh stores the fact partitioned by fiscal year, so that column is read back last.
+FREIGHT_REFRESH_SQL = f"""WITH fact AS ({LANE_WEEK_FACT_SQL})
+SELECT * EXCLUDE (fiscal_yr_id), fiscal_yr_id FROM fact"""
+
 ORACLE_SQL = {
+    "freight_refresh": FREIGHT_REFRESH_SQL,
     "pair_years": PAIR_YEARS_SQL,
     "cost_waterfall": COST_WATERFALL_SQL,
     "mix_waterfall": MIX_WATERFALL_SQL,

@@ -1,6 +1,7 @@
-"""DuckDB SQL stating the results of the shipment reports that combine
-several parts (current header, latest invoice, fiscal tag, weights).  Each
-`*_SQL` constant is the full statement for the job of the same name."""
+"""DuckDB SQL stating the results of the wide shipment view, its KPI form and
+the shipment reports that combine several parts (current header, latest
+invoice, fiscal tag, weights).  Each `*_SQL` constant is the full statement
+for the job of the same name."""
 
 from __future__ import annotations
 
@@ -129,3 +130,199 @@ ORACLE_SQL = {
     "monthly_spend": MONTHLY_SPEND_SQL,
     "spot_usage": SPOT_USAGE_SQL,
 }
+
+
+def _timestamps(cols: list[str]) -> str:
+    return ", ".join(f"{ts(c)} AS {c}_ts" for c in cols)
+
+
+def _stop(role: str, prefix: str) -> str:
+    lat = num("lat_degrees") + " / 1000000.0"
+    lng = num("long_degrees") + " / 1000000.0"
+    return f"""{prefix}a AS (
+  SELECT master_bol_id, addr_type AS {prefix}_addr_type, location_code AS {prefix}_location_code, name AS {prefix}_name,
+    address_line_1 AS {prefix}_address_line_1, address_line_2 AS {prefix}_address_line_2, city AS {prefix}_city,
+    state_province AS {prefix}_state, postal_code AS {prefix}_postal_code, country_code AS {prefix}_country_code,
+    CASE WHEN lat_direction = 'S' THEN -({lat}) ELSE {lat} END AS {prefix}_lat,
+    CASE WHEN long_direction = 'W' THEN -({lng}) ELSE {lng} END AS {prefix}_lng
+  FROM addresses WHERE shipment_addr_type = '{role}'
+)"""
+
+
+def _plants(role: str, prefix: str) -> str:
+    return f"""{prefix}p AS (
+  SELECT DISTINCT a.master_bol_id, coalesce(s.c2, 'No DC') AS {prefix}_dc_name, coalesce(s.c3, 'No Mrkt') AS {prefix}_market,
+    coalesce(s.c2_plant_id, '-') AS {prefix}_plant_id, coalesce(s.c2_org, '-') AS {prefix}_business,
+    coalesce(s.xd_flag, '-') AS {prefix}_xd_flag
+  FROM addresses a LEFT JOIN sites s ON s.c1 = a.name
+  WHERE a.shipment_addr_type = '{role}' AND a.master_bol_id IN (SELECT master_bol_id FROM carriers WHERE mode = 'Truckload')
+)"""
+
+
+_BUCKETS = """coalesce(sum(CASE WHEN charge_type IN ('LINE_HAUL', 'ITEM') OR contains(lower(charge_description), 'linehaul')
+      OR contains(lower(charge_description), 'fak') THEN amt END), 0) AS line_haul,
+    coalesce(sum(CASE WHEN contains(charge_type, 'FUEL') OR contains(lower(charge_description), 'fuel') THEN amt END), 0) AS fuel,
+    coalesce(sum(CASE WHEN charge_type = 'ACCESSORIAL' THEN amt END), 0) AS accessorial,
+    coalesce(sum(CASE WHEN charge_type = 'DISCOUNT' THEN amt END), 0) AS discount,
+    coalesce(sum(CASE WHEN charge_type = 'DEFICIT' THEN amt END), 0) AS deficit,
+    max(CASE WHEN contains(lower(charge_description), 'yard') THEN TRUE END) AS yard_pull"""
+
+MASTER_CTE = f"""
+hd AS (
+  SELECT master_bol_id, raw_id, created_by, updated_by, handling_units, comments, pod_received, proof_of_pickup,
+    status AS master_bol_status, owner, last_updated_ts,
+    {ts('created_date_timestamp')} AS created_ts, {ts('updated_date_timestamp')} AS updated_ts,
+    {_timestamps(['pickup_earliest', 'pickup_latest', 'pickup_planned', 'drop_earliest', 'drop_latest', 'drop_planned'])}
+  FROM bols WHERE master_bol_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY master_bol_id ORDER BY last_updated_ts DESC) = 1
+),
+sd AS (
+  SELECT master_bol_id, shipment_id, type AS shipment_type, status AS shipment_status,
+    {num('actual_weight')} AS actual_weight, {num('planned_weight')} AS planned_weight,
+    {num('ordered_weight')} AS ordered_weight, {num('delivered_weight')} AS delivered_weight
+  FROM shipments
+),
+ci AS (
+  SELECT master_bol_id, carrier_id, carrier_name, scac, mode, service, {whole('service_days')} AS service_days,
+    {num('distance')} AS distance_miles, mc_number, us_dot
+  FROM carriers WHERE carrier_type = 'Responsible'
+),
+{_stop('shipper', 'origin')},
+{_stop('consignee', 'dest')},
+pk AS (
+  SELECT master_bol_id, count(*) AS package_count, sum({num('p.actual_weight')}) AS total_actual_weight,
+    sum({num('p.planned_weight')}) AS total_planned_weight,
+    sum({num('p.width')} * {num('p.length')} * {num('p.height')}) AS total_volume
+  FROM (SELECT master_bol_id, unnest(packages) AS p FROM shipments)
+  WHERE p IS NOT NULL AND p.actual_weight IS NOT NULL AND p.actual_weight <> '0'
+  GROUP BY master_bol_id
+),
+ic AS (
+  SELECT master_bol_id, queue, reason_code, invoice_number, invoice_date, invoice_weight, total_amount, settlement_total,
+    max(extract_date) AS extract_date, {_BUCKETS}
+  FROM (SELECT *, {num('charge_amount')} AS amt FROM pricesheets WHERE total_amount IS NOT NULL)
+  GROUP BY master_bol_id, queue, reason_code, invoice_number, invoice_date, invoice_weight, total_amount, settlement_total
+),
+lv AS (
+  SELECT * FROM ic
+  QUALIFY row_number() OVER (PARTITION BY master_bol_id ORDER BY
+    CASE WHEN regexp_matches(trim(invoice_date, E' \\t\\n\\r'), '^\\d{{4}}-\\d{{2}}-\\d{{2}}$')
+      THEN TRY_CAST(trim(invoice_date, E' \\t\\n\\r') AS DATE) END DESC NULLS FIRST,
+    invoice_number DESC NULLS FIRST, settlement_total DESC NULLS FIRST, queue DESC NULLS FIRST,
+    reason_code DESC NULLS FIRST, invoice_weight DESC NULLS FIRST, total_amount DESC NULLS FIRST,
+    invoice_date DESC NULLS FIRST, extract_date DESC NULLS FIRST) = 1
+),
+rp AS (
+  SELECT master_bol_id,
+    max(CASE WHEN reference_type = 'BOL' THEN reference_info END) AS bol_number,
+    max(CASE WHEN reference_type = 'PRO' THEN reference_info END) AS pro_number,
+    max(CASE WHEN reference_type = 'SAP BOL' THEN reference_info END) AS sap_bol,
+    max(CASE WHEN reference_type = 'Shipment Number' THEN reference_info END) AS shipment_number,
+    max(CASE WHEN reference_type = 'Order Number' THEN reference_info END) AS order_number,
+    max(CASE WHEN reference_type = 'Load Number' THEN reference_info END) AS load_number,
+    max(CASE WHEN reference_type = 'Spot Quote Carrier' THEN reference_info END) AS spot_quote_carrier,
+    coalesce(string_agg(CASE WHEN reference_type = 'PO Number' THEN regexp_replace(reference_info, '[ /|,]+', ',', 'g') END, ', '
+      ORDER BY CASE WHEN reference_type = 'PO Number' THEN regexp_replace(reference_info, '[ /|,]+', ',', 'g') END), '') AS po_numbers,
+    max(CASE WHEN reference_type = 'PO Number' AND contains(lower(reference_info), 'overflow') THEN 'true' END) AS overflow,
+    max(CASE WHEN reference_type = 'BOL' THEN (CASE WHEN contains(reference_info, 'LH') THEN 'LH'
+      WHEN contains(reference_info, 'IB') THEN 'IB' WHEN contains(reference_info, 'STO') THEN 'STO' END) END) AS direction
+  FROM bol_refs GROUP BY master_bol_id
+),
+tk AS (
+  SELECT master_bol_id,
+    max(CASE WHEN detail_code = 'AA' THEN actual_date END) AS pickup_appt,
+    max(CASE WHEN detail_code = 'AF' THEN actual_date END) AS actual_shipped,
+    max(CASE WHEN detail_code = 'AB' THEN actual_date END) AS delivery_appt,
+    min(CASE WHEN detail_code = 'X1' THEN actual_date END) AS drop_arrived,
+    min(CASE WHEN detail_code = 'X3' THEN actual_date END) AS pickup_arrived,
+    min(CASE WHEN detail_code = 'CD' THEN actual_date END) AS delivery_complete
+  FROM status_events WHERE detail_code <> 'X6' GROUP BY master_bol_id
+),
+pr AS (SELECT DISTINCT master_bol_id, status_reason_code AS pickup_late_reason FROM status_events WHERE detail_code = 'AF'),
+dr AS (SELECT DISTINCT master_bol_id, status_reason_code AS delivery_late_reason FROM status_events WHERE detail_code = 'X1'),
+{_plants('shipper', 'o')},
+{_plants('consignee', 'd')},
+gla AS (
+  SELECT inv.master_bol_id, max(lk.invoice_gl) AS invoice_gl
+  FROM (SELECT DISTINCT master_bol_id, invoice_number FROM pricesheets WHERE invoice_number IS NOT NULL) inv
+  LEFT JOIN (SELECT invoice_number, invoice_gl FROM charge_feed WHERE invoice_number IS NOT NULL AND invoice_gl IS NOT NULL) lk
+    ON lk.invoice_number = inv.invoice_number
+  GROUP BY inv.master_bol_id
+),
+rg AS (
+  SELECT master_bol_id, region AS dest_region, division AS dest_division FROM (
+    SELECT DISTINCT a.master_bol_id, a.state_province, coalesce(st.region, 'No Region') AS region,
+      coalesce(st.division, 'No Division') AS division
+    FROM addresses a LEFT JOIN (SELECT DISTINCT state, region, division FROM sites) st ON st.state = a.state_province
+    WHERE a.shipment_addr_type = 'consignee')
+),
+cc AS (
+  SELECT DISTINCT a.master_bol_id, s.dc_report, s.cc_report FROM addresses a JOIN sites s ON s.loc_code = a.location_code
+  WHERE a.shipment_addr_type = 'consignee' AND a.location_code IS NOT NULL
+),
+view AS (
+  SELECT hd.master_bol_id, sd.shipment_id, rp.bol_number, rp.pro_number, rp.po_numbers, rp.sap_bol, rp.shipment_number,
+    rp.order_number, rp.load_number, rp.spot_quote_carrier, rp.overflow, rp.direction,
+    hd.raw_id, hd.created_by, hd.created_ts, hd.updated_by, hd.updated_ts, hd.handling_units, hd.comments,
+    hd.pod_received, hd.proof_of_pickup, hd.master_bol_status, hd.owner,
+    hd.pickup_earliest_ts, hd.pickup_latest_ts, hd.pickup_planned_ts, hd.drop_earliest_ts, hd.drop_latest_ts,
+    hd.drop_planned_ts, CAST(hd.drop_earliest_ts AS DATE) AS report_dt,
+    origina.origin_addr_type, origina.origin_location_code, origina.origin_name, origina.origin_address_line_1,
+    origina.origin_address_line_2, origina.origin_city, origina.origin_state, origina.origin_postal_code,
+    origina.origin_country_code, origina.origin_lat, origina.origin_lng,
+    desta.dest_addr_type, desta.dest_location_code, desta.dest_name, desta.dest_address_line_1,
+    desta.dest_address_line_2, desta.dest_city, desta.dest_state, desta.dest_postal_code,
+    desta.dest_country_code, desta.dest_lat, desta.dest_lng, rg.dest_region, rg.dest_division,
+    ci.carrier_id, ci.carrier_name, ci.scac, ci.mode, ci.service, ci.service_days, ci.distance_miles, ci.mc_number, ci.us_dot,
+    sd.shipment_type, sd.shipment_status, sd.actual_weight, sd.planned_weight, sd.ordered_weight, sd.delivered_weight,
+    pk.package_count, pk.total_actual_weight, pk.total_planned_weight, pk.total_volume,
+    lv.queue, lv.reason_code, lv.invoice_number, lv.invoice_date, lv.invoice_weight, lv.total_amount,
+    lv.settlement_total, lv.extract_date, lv.line_haul, lv.fuel, lv.accessorial, lv.discount, lv.deficit, lv.yard_pull,
+    gla.invoice_gl,
+    op.o_dc_name, op.o_market, op.o_plant_id, op.o_business, op.o_xd_flag,
+    dp.d_dc_name, dp.d_market, dp.d_plant_id, dp.d_business, dp.d_xd_flag, cc.dc_report, cc.cc_report,
+    tk.pickup_appt, tk.actual_shipped, tk.delivery_appt, tk.drop_arrived, tk.pickup_arrived, tk.delivery_complete,
+    CASE WHEN tk.drop_arrived IS NULL THEN tk.delivery_complete WHEN tk.delivery_complete IS NULL THEN tk.drop_arrived
+         ELSE least(tk.drop_arrived, tk.delivery_complete) END AS actual_delivery,
+    pr.pickup_late_reason, dr.delivery_late_reason,
+    CAST(NULL AS VARCHAR) AS latest_activity_type, CAST(NULL AS VARCHAR) AS latest_activity_status,
+    CAST(NULL AS VARCHAR) AS latest_activity_date, CAST(NULL AS VARCHAR) AS activity_info,
+    f.fiscal_yr_id, f.fiscal_quarter, f.fiscal_period, f.fiscal_week, hd.last_updated_ts
+  FROM hd
+  LEFT JOIN sd ON sd.master_bol_id = hd.master_bol_id
+  LEFT JOIN ci ON ci.master_bol_id = hd.master_bol_id
+  LEFT JOIN origina ON origina.master_bol_id = hd.master_bol_id
+  LEFT JOIN desta ON desta.master_bol_id = hd.master_bol_id
+  LEFT JOIN pk ON pk.master_bol_id = hd.master_bol_id
+  LEFT JOIN lv ON lv.master_bol_id = hd.master_bol_id
+  LEFT JOIN rp ON rp.master_bol_id = hd.master_bol_id
+  LEFT JOIN tk ON tk.master_bol_id = hd.master_bol_id
+  LEFT JOIN pr ON pr.master_bol_id = hd.master_bol_id
+  LEFT JOIN dr ON dr.master_bol_id = hd.master_bol_id
+  LEFT JOIN op ON op.master_bol_id = hd.master_bol_id
+  LEFT JOIN dp ON dp.master_bol_id = hd.master_bol_id
+  LEFT JOIN gla ON gla.master_bol_id = hd.master_bol_id
+  LEFT JOIN rg ON rg.master_bol_id = hd.master_bol_id
+  LEFT JOIN cc ON cc.master_bol_id = hd.master_bol_id
+  LEFT JOIN fiscal_days f ON f.date_date = CAST(hd.drop_earliest_ts AS DATE)
+  WHERE origina.origin_state IS NOT NULL OR desta.dest_state IS NOT NULL
+)"""
+
+SHIPMENT_MASTER_SQL = f"WITH {MASTER_CTE}\nSELECT * FROM view"
+
+_TOTAL = num("total_amount")
+
+SHIPMENT_KPIS_SQL = f"""WITH {MASTER_CTE}
+SELECT *, origin_state || '-' || dest_state AS lane_state_to_state,
+  origin_city || ', ' || origin_state || ' to ' || dest_city || ', ' || dest_state AS lane_city_to_city,
+  CASE WHEN distance_miles > 0 AND {_TOTAL} > 0 THEN {_TOTAL} / distance_miles END AS cost_per_mile,
+  CASE WHEN actual_weight > 0 AND {_TOTAL} > 0 THEN {_TOTAL} / actual_weight END AS cost_per_lb,
+  CASE WHEN actual_weight > 0 AND distance_miles > 0 THEN actual_weight / distance_miles END AS lbs_per_mile,
+  CAST(round(CAST(date_diff('second', date_trunc('second', actual_shipped), date_trunc('second', actual_delivery))
+    AS DECIMAL(20, 0)) / 3600, 1) AS DOUBLE) AS transit_hours,
+  CAST(date_trunc('month', created_ts) AS DATE) AS created_month, weekofyear(created_ts) AS created_week,
+  year(created_ts) AS created_year
+FROM view"""
+
+ORACLE_SQL["shipment_master"] = SHIPMENT_MASTER_SQL
+ORACLE_SQL["shipment_kpis"] = SHIPMENT_KPIS_SQL
