@@ -5,6 +5,8 @@ for the job of the same name."""
 
 from __future__ import annotations
 
+import re
+
 from haulpath.plans.sql.freight_sql import num
 
 TS_TEXT = r"'^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?$'"
@@ -326,3 +328,57 @@ FROM view"""
 
 ORACLE_SQL["shipment_master"] = SHIPMENT_MASTER_SQL
 ORACLE_SQL["shipment_kpis"] = SHIPMENT_KPIS_SQL
+
+
+def _first(name: str, src: str, order: list[str]) -> str:
+    by = ", ".join(f"{c} ASC NULLS LAST" for c in order)
+    return f"{name} AS (SELECT * FROM {src} QUALIFY row_number() OVER (PARTITION BY master_bol_id ORDER BY {by}) = 1)"
+
+
+_STOP_ORDER = ["location_code", "name", "address_line_1", "address_line_2", "city", "state", "postal_code",
+               "country_code", "lat", "lng", "addr_type"]
+_PLANT_ORDER = ["dc_name", "market", "plant_id", "business", "xd_flag"]
+
+PER_BOL_CTE = f"""{MASTER_CTE},
+{_first("sd1", "sd", ["shipment_id"])},
+{_first("ci1", "ci", ["carrier_id", "scac", "mode", "distance_miles", "service_days"])},
+{_first("oa1", "origina", [f"origin_{c}" for c in _STOP_ORDER])},
+{_first("da1", "desta", [f"dest_{c}" for c in _STOP_ORDER])},
+{_first("op1", "op", [f"o_{c}" for c in _PLANT_ORDER])},
+{_first("dp1", "dp", [f"d_{c}" for c in _PLANT_ORDER])},
+{_first("rg1", "rg", ["dest_region", "dest_division"])},
+{_first("cc1", "cc", ["dc_report", "cc_report"])},
+pr1 AS (SELECT master_bol_id, min(pickup_late_reason) AS pickup_late_reason FROM pr GROUP BY master_bol_id),
+dr1 AS (SELECT master_bol_id, min(delivery_late_reason) AS delivery_late_reason FROM dr GROUP BY master_bol_id)"""
+
+# The wide view's select list, taken from the view CTE, with its joins swapped for the one-row parts.
+_VIEW_SELECT = MASTER_CTE[MASTER_CTE.index("view AS (") + len("view AS (") : MASTER_CTE.index("  FROM hd\n")]
+_SWAPS = {"sd.": "sd1.", "ci.": "ci1.", "origina.": "oa1.", "desta.": "da1.", "op.": "op1.", "dp.": "dp1.",
+          "rg.": "rg1.", "cc.": "cc1.", "pr.": "pr1.", "dr.": "dr1."}
+
+
+def _swap(text: str) -> str:
+    return re.sub(r"\b(sd|ci|origina|desta|op|dp|rg|cc|pr|dr)\.", lambda m: _SWAPS[m.group(0)], text)
+
+
+SHIPMENT_MASTER_PER_BOL_SQL = f"""WITH {PER_BOL_CTE}
+{_swap(_VIEW_SELECT)}  FROM hd
+  LEFT JOIN sd1 ON sd1.master_bol_id = hd.master_bol_id
+  LEFT JOIN ci1 ON ci1.master_bol_id = hd.master_bol_id
+  LEFT JOIN oa1 ON oa1.master_bol_id = hd.master_bol_id
+  LEFT JOIN da1 ON da1.master_bol_id = hd.master_bol_id
+  LEFT JOIN pk ON pk.master_bol_id = hd.master_bol_id
+  LEFT JOIN lv ON lv.master_bol_id = hd.master_bol_id
+  LEFT JOIN rp ON rp.master_bol_id = hd.master_bol_id
+  LEFT JOIN tk ON tk.master_bol_id = hd.master_bol_id
+  LEFT JOIN pr1 ON pr1.master_bol_id = hd.master_bol_id
+  LEFT JOIN dr1 ON dr1.master_bol_id = hd.master_bol_id
+  LEFT JOIN op1 ON op1.master_bol_id = hd.master_bol_id
+  LEFT JOIN dp1 ON dp1.master_bol_id = hd.master_bol_id
+  LEFT JOIN gla ON gla.master_bol_id = hd.master_bol_id
+  LEFT JOIN rg1 ON rg1.master_bol_id = hd.master_bol_id
+  LEFT JOIN cc1 ON cc1.master_bol_id = hd.master_bol_id
+  LEFT JOIN fiscal_days f ON f.date_date = CAST(hd.drop_earliest_ts AS DATE)
+  WHERE oa1.origin_state IS NOT NULL OR da1.dest_state IS NOT NULL"""
+
+ORACLE_SQL["shipment_master_per_bol"] = SHIPMENT_MASTER_PER_BOL_SQL
