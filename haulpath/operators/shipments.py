@@ -301,10 +301,7 @@ def normalized_po(c: Column | str) -> Column:
     return F.regexp_replace(col, PO_SEPARATORS, ",")
 
 
-def reference_pivot(refs: DataFrame) -> DataFrame:
-    """One row of reference numbers per shipment: the greatest value of each
-    reference type, all PO texts (normalised, sorted, joined by ', ') and an
-    overflow flag ('true' or NULL)."""
+def _reference_aggregates() -> list[Column]:
     t, info = F.col("reference_type"), F.col("reference_info")
     aggs = [F.max(F.when(t == rt, info)).alias(name) for rt, name in REFERENCE_COLUMNS.items()]
     is_po = t == PO_TYPE
@@ -315,15 +312,32 @@ def reference_pivot(refs: DataFrame) -> DataFrame:
         ).alias("po_numbers")
     )
     aggs.append(F.max(F.when(is_po & icontains("reference_info", "overflow"), F.lit("true"))).alias("overflow"))
-    return refs.groupBy(KEY).agg(*aggs)
+    return aggs
+
+
+def reference_pivot(refs: DataFrame) -> DataFrame:
+    """One row of reference numbers per shipment: the greatest value of each
+    reference type, all PO texts (normalised, sorted, joined by ', ') and an
+    overflow flag ('true' or NULL)."""
+    return refs.groupBy(KEY).agg(*_reference_aggregates())
+
+
+def _direction_tag() -> Column:
+    info = F.col("reference_info")
+    return F.when(info.contains("LH"), "LH").when(info.contains("IB"), "IB").when(info.contains("STO"), "STO")
+
+
+def reference_summary(refs: DataFrame) -> DataFrame:
+    """The reference pivot and the shipment direction (NULL without a BOL
+    reference) in one aggregation over the references."""
+    direction = F.max(F.when(F.col("reference_type") == "BOL", _direction_tag())).alias("direction")
+    return refs.groupBy(KEY).agg(*_reference_aggregates(), direction)
 
 
 def shipment_direction(refs: DataFrame) -> DataFrame:
     """Direction from 'BOL' references: the first of LH, IB, STO found in each
     reference, then the greatest per shipment (STO > LH > IB)."""
-    info = F.col("reference_info")
-    tag = F.when(info.contains("LH"), "LH").when(info.contains("IB"), "IB").when(info.contains("STO"), "STO")
-    return refs.filter(F.col("reference_type") == "BOL").groupBy(KEY).agg(F.max(tag).alias("direction"))
+    return refs.filter(F.col("reference_type") == "BOL").groupBy(KEY).agg(F.max(_direction_tag()).alias("direction"))
 
 
 def po_tokens(refs: DataFrame) -> DataFrame:
@@ -450,9 +464,8 @@ def shipment_parts(t, activities: DataFrame | None = None) -> dict[str, DataFram
         "dest": dest,
         "packages": package_summary(t.shipments),
         "invoice": latest_invoice(invoice_charges(t.pricesheets)),
-        "refs": reference_pivot(t.bol_refs),
+        "refs": reference_summary(t.bol_refs),
         "tracking": tracking_with_reasons(t.status_events),
-        "direction": shipment_direction(t.bol_refs),
         "origin_plant": _prefixed(plant_lookup(t.addresses, t.carriers, t.sites, "shipper"), "o_"),
         "dest_plant": _prefixed(plant_lookup(t.addresses, t.carriers, t.sites, "consignee"), "d_"),
         "gl": gl_account(t.pricesheets, t.charge_feed),
@@ -512,7 +525,7 @@ def _assemble(header: DataFrame, parts: dict[str, DataFrame], fiscal_days: DataF
     df = header
     for name in (
         "weights", "carrier", "origin", "dest", "packages", "invoice", "refs", "activity",
-        "tracking", "direction", "origin_plant", "dest_plant", "gl", "region", "cost_center",
+        "tracking", "origin_plant", "dest_plant", "gl", "region", "cost_center",
     ):
         if name in parts:
             df = df.join(parts[name], KEY, "left")
