@@ -158,8 +158,9 @@ def pair_years(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both years of every lane and period side by side (full outer), with
     completeness labels; the mix waterfall uses the inner form."""
     t = _t(spark, base_dir)
-    metrics = V.period_metrics(_measures(t), W.lane_go_live(t.lanes, P.AS_OF))
-    rec_status = _reconciled(t).select(
+    parts = _charges_and_measures(t)
+    metrics = V.period_metrics(parts[1], W.lane_go_live(t.lanes, P.AS_OF))
+    rec_status = _reconciled(t, parts=parts).select(
         "ship_lane", F.col("year").alias("fiscal_yr_id"), F.col("period").alias("fiscal_period"), "data_status"
     ).groupBy("ship_lane", "fiscal_yr_id", "fiscal_period").agg(F.max("data_status").alias("data_status"))
     metrics = metrics.join(rec_status, ["ship_lane", "fiscal_yr_id", "fiscal_period"], "left")
@@ -175,9 +176,16 @@ def period_volumes(spark: SparkSession, base_dir: str) -> DataFrame:
     return V.period_volumes(_measures(_t(spark, base_dir)))
 
 
-def _reconciled(t: FreightTables, with_go_live: bool = False) -> DataFrame:
+def _charges_and_measures(t: FreightTables) -> tuple[DataFrame, DataFrame]:
+    """Classified charges and lane-week measures, built once per job so the
+    branches that use both share the same plan."""
     charges = L.classified_charges(t.charge_feed, t.sites)
-    measures = V.lane_week_measures(W.lane_week_spend(W.shipment_weeks(charges, t.fiscal_days)), W.lane_week_volume(t.lane_volumes))
+    spend = W.lane_week_spend(W.shipment_weeks(charges, t.fiscal_days))
+    return charges, V.lane_week_measures(spend, W.lane_week_volume(t.lane_volumes))
+
+
+def _reconciled(t: FreightTables, with_go_live: bool = False, parts: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    charges, measures = parts or _charges_and_measures(t)
     go_live = W.lane_go_live(t.lanes, P.AS_OF) if with_go_live else None
     return V.reconcile(V.period_volumes(measures), V.period_cost_detail(charges), (P.BASE_YEAR, P.CURRENT_YEAR), go_live)
 
