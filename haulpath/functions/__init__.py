@@ -11,10 +11,8 @@ from haulpath.functions.parse import (
     to_int,
     to_timestamp_text,
 )
-from haulpath.functions.joins import dimension
 
 __all__ = [
-    "dimension",
     "clean_text",
     "icontains",
     "not_icontains",

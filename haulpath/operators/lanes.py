@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulpath.functions import dimension, icontains
+from haulpath.functions import icontains
 from haulpath.sources.schemas import FISCAL_KEYS
 
 ROLLOUT_DATES = [
@@ -36,9 +36,7 @@ def shipment_weeks(charges: DataFrame, fiscal_days: DataFrame) -> DataFrame:
     (NULL when the calendar has no such week), as distinct tuples of
     shipment, lane, week, mode, trailer flag and amount.  `charges` is the
     output of `classified_charges`."""
-    weeks = dimension(
-        fiscal_weeks(fiscal_days).withColumns({"_y": F.col("fiscal_yr_id"), "_w": F.col("fiscal_week")})
-    )
+    weeks = fiscal_weeks(fiscal_days).withColumns({"_y": F.col("fiscal_yr_id"), "_w": F.col("fiscal_week")})
     tagged = charges.join(
         weeks, (F.col("ship_year") == F.col("_y")) & (F.col("ship_week") == F.col("_w")), "left"
     )
@@ -141,7 +139,7 @@ def lane_week_fact(spend: DataFrame, volume: DataFrame, lanes: DataFrame, as_of:
         F.coalesce("sto_spend", zero_spend).alias("sto_spend"),
         *[v.alias(k) for k, v in measures.items()],
     )
-    schedule = dimension(go_live_status(lanes, as_of))
+    schedule = go_live_status(lanes, as_of)
     return fact.join(schedule, "ship_lane", "left").withColumn(
         "go_live_flag", F.coalesce("go_live_flag", F.lit(False))
     ).distinct()

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulpath.functions import dimension, icontains
+from haulpath.functions import icontains
 from haulpath.functions.parse import has_sql
 
 CURRENT_YEAR = 2025
@@ -230,12 +230,10 @@ def fallback_plant_sql(c2: str) -> str:
 
 
 def _site_side(sites: DataFrame, prefix: str) -> DataFrame:
-    return dimension(
-        sites.selectExpr(
-            f"c1 AS {prefix}_c1", f"zip_5 AS {prefix}_zip5", f"c2 AS {prefix}_c2", f"c2_org AS {prefix}_org",
-            f"xd_flag AS {prefix}_xd", f"sto_transactional_id AS {prefix}_sto_id",
-            f"lh_transactional_id AS {prefix}_lh_id",
-        )
+    return sites.selectExpr(
+        f"c1 AS {prefix}_c1", f"zip_5 AS {prefix}_zip5", f"c2 AS {prefix}_c2", f"c2_org AS {prefix}_org",
+        f"xd_flag AS {prefix}_xd", f"sto_transactional_id AS {prefix}_sto_id",
+        f"lh_transactional_id AS {prefix}_lh_id",
     )
 
 
@@ -421,9 +419,7 @@ CHECKS = ("repeat", "null_amount", "null_bol", "cancelled", "unmatched_origin",
 
 
 def _site_keys(sites: DataFrame, name: str, zip_col: str, flag: str) -> DataFrame:
-    return dimension(
-        sites.select(F.col("c1").alias(name), F.col("zip_5").alias(zip_col)).distinct().withColumn(flag, F.lit(True))
-    )
+    return sites.select(F.col("c1").alias(name), F.col("zip_5").alias(zip_col)).distinct().withColumn(flag, F.lit(True))
 
 
 def charge_feed_failures(charges: DataFrame, sites: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from haulpath.functions.parse import has_sql
 from haulpath.functions import (
-    dimension,
     icontains,
     to_date_text,
     to_double,
@@ -377,10 +376,8 @@ def fiscal_tag(bols: DataFrame, fiscal_days: DataFrame) -> DataFrame:
     """Fiscal year, quarter, period and week of each shipment's earliest drop
     date, from its current header."""
     heads = current_headers(bols).select(KEY, F.to_date(to_timestamp_text("drop_earliest")).alias("drop_date"))
-    cal = dimension(
-        fiscal_days.select(
-            F.col("date_date").alias("drop_date"), "fiscal_yr_id", "fiscal_quarter", "fiscal_period", "fiscal_week"
-        )
+    cal = fiscal_days.select(
+        F.col("date_date").alias("drop_date"), "fiscal_yr_id", "fiscal_quarter", "fiscal_period", "fiscal_week"
     )
     return heads.join(cal, "drop_date", "left").select(
         KEY, "drop_date", "fiscal_yr_id", "fiscal_quarter", "fiscal_period", "fiscal_week"
@@ -408,7 +405,7 @@ def plant_lookup(addresses: DataFrame, carriers: DataFrame, sites: DataFrame, ro
         .select(KEY, "name")
         .join(truckload_shipments(carriers), KEY, "left_semi")
     )
-    site = dimension(sites.select(F.col("c1").alias("name"), *[src for src, _ in PLANT_DEFAULTS.values()]))
+    site = sites.select(F.col("c1").alias("name"), *[src for src, _ in PLANT_DEFAULTS.values()])
     return (
         stops.join(site, "name", "left")
         .select(KEY, *[F.coalesce(F.col(src), F.lit(d)).alias(n) for n, (src, d) in PLANT_DEFAULTS.items()])
@@ -418,7 +415,7 @@ def plant_lookup(addresses: DataFrame, carriers: DataFrame, sites: DataFrame, ro
 
 def region_lookup(addresses: DataFrame, sites: DataFrame) -> DataFrame:
     """Region and division of each consignee state."""
-    states = dimension(sites.select("state", "region", "division").distinct())
+    states = sites.select("state", "region", "division").distinct()
     cons = addresses.filter(F.col("shipment_addr_type") == "consignee").select(
         KEY, F.col("state_province").alias("state")
     )
@@ -436,7 +433,7 @@ def region_lookup(addresses: DataFrame, sites: DataFrame) -> DataFrame:
 
 def cost_center(addresses: DataFrame, sites: DataFrame) -> DataFrame:
     """Reporting DC and cost centre of each consignee location code."""
-    codes = dimension(sites.select(F.col("loc_code").alias("location_code"), "dc_report", "cc_report"))
+    codes = sites.select(F.col("loc_code").alias("location_code"), "dc_report", "cc_report")
     cons = addresses.filter(
         (F.col("shipment_addr_type") == "consignee") & F.col("location_code").isNotNull()
     ).select(KEY, "location_code")
@@ -545,10 +542,8 @@ def _assemble(header: DataFrame, parts: dict[str, DataFrame], fiscal_days: DataF
         df = df.withColumns(
             {"pickup_late_reason": F.col("_pickup.reason"), "delivery_late_reason": F.col("_delivery.reason")}
         )
-    cal = dimension(
-        fiscal_days.select(
-            F.col("date_date").alias("report_dt"), "fiscal_yr_id", "fiscal_quarter", "fiscal_period", "fiscal_week"
-        )
+    cal = fiscal_days.select(
+        F.col("date_date").alias("report_dt"), "fiscal_yr_id", "fiscal_quarter", "fiscal_period", "fiscal_week"
     )
     df = df.join(cal, "report_dt", "left")
     for c in MASTER_COLUMNS:
