@@ -28,3 +28,21 @@ def test_transit_quantiles_are_ranked_values(spark):
         for q, got in ((0.5, out[cid].p50_hours), (0.9, out[cid].p90_hours)):
             ranks = [k + 1 for k, v in enumerate(vals) if v == got]
             assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n
+
+
+def test_lane_distinct_bols_on_the_sample_tables(spark, data_dir):
+    from haulpath.plans import freight_jobs
+    from haulpath.plans.sql.freight_sql import RESOLVE_LANE_SQL
+    from tests.oracle_compare import duckdb_rows
+
+    base = f"{data_dir}/odd"
+    _, rows = duckdb_rows(
+        f"WITH r AS ({RESOLVE_LANE_SQL}) SELECT ship_lane, count(DISTINCT bol), count(*) FROM r GROUP BY ship_lane", base
+    )
+    exact = {lane: (n, c) for lane, n, c in rows}
+    got = {r.ship_lane: (r.bols, r.charges) for r in freight_jobs.lane_distinct_bols_approx(spark, base).collect()}
+    assert set(got) == set(exact)
+    for lane, (n, c) in exact.items():
+        est, charges = got[lane]
+        assert charges == c
+        assert est == n if n <= 100 else abs(est - n) <= 0.05 * n
