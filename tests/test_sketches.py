@@ -46,3 +46,26 @@ def test_lane_distinct_bols_on_the_sample_tables(spark, data_dir):
         est, charges = got[lane]
         assert charges == c
         assert est == n if n <= 100 else abs(est - n) <= 0.05 * n
+
+
+def test_transit_quantiles_on_the_sample_tables(spark, data_dir):
+    from collections import defaultdict
+
+    from haulpath.plans import shipment_jobs
+
+    base = f"{data_dir}/sf0.001"
+    transit = {r.master_bol_id: r.transit_hours for r in shipment_jobs.transit_times(spark, base).collect()}
+    carriers = {(r.master_bol_id, r.carrier_id) for r in shipment_jobs.responsible_carrier(spark, base).collect()}
+    values = defaultdict(list)
+    for bol, carrier in carriers:
+        if bol in transit:
+            values[carrier].append(transit[bol])
+    got = {r.carrier_id: r for r in shipment_jobs.carrier_transit_quantiles(spark, base).collect()}
+    assert set(got) == set(values)
+    for carrier, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        assert got[carrier].shipments == n
+        for q, v in ((0.5, got[carrier].p50_hours), (0.9, got[carrier].p90_hours)):
+            ranks = [k + 1 for k, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(r - q * n) for r in ranks) <= max(0.01 * n, 1)
