@@ -28,23 +28,33 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: White space beside white space: there a split at spaces would differ from `WORDS`.
 _RUNS = regex.compile(r"\s\s|^\s|\s$")
 
-#: Pieces of text kept per worker before the older half makes room: some 250 MB in all.
-CACHED_PIECES = 500_000
+#: Pieces of text kept per worker before the older half makes room: some 200 MB in all.
+CACHED_PIECES = 400_000
 
 _NEVER = np.iinfo(np.int64).max
 
 
-class ByteBpe:
-    """Vocabulary and merges of a `tokenizers` definition in JSON."""
+class TokenBytes:
+    """The bytes of each token of a `tokenizers` definition in JSON."""
 
     def __init__(self, definition: str):
-        parts = json.loads(definition)
-        model, added = parts["model"], parts.get("added_tokens") or []
+        self.parts = json.loads(definition)
         of_letter = {letter: byte for byte, letter in BYTE_LETTERS.items()}
-        self.bytes_of: dict[int, bytes] = {i: bytes(of_letter[c] for c in t) for t, i in model["vocab"].items() if all(c in of_letter for c in t)}
-        special = {t["content"]: t["id"] for t in added}
-        self.bytes_of |= {i: content.encode() for content, i in special.items()}
-        self.special = special
+        self.bytes_of = {i: bytes(of_letter[c] for c in t) for t, i in self.parts["model"]["vocab"].items() if all(c in of_letter for c in t)}
+        self.special = {t["content"]: t["id"] for t in self.parts.get("added_tokens") or []}
+        self.bytes_of |= {i: content.encode() for content, i in self.special.items()}
+
+    def decode(self, packed: bytes) -> str:
+        """The text of packed ids; bytes that are no UTF-8 become U+FFFD."""
+        return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(packed, "<u4").tolist())).decode("utf-8", "replace")
+
+
+class ByteBpe(TokenBytes):
+    """Vocabulary and merges, to encode with."""
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        model, special = self.parts.pop("model"), self.special
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
         ids = {self.bytes_of[i]: i for t, i in model["vocab"].items() if t not in special}
         size = max(self.bytes_of) + 1
@@ -180,22 +190,25 @@ class ByteBpe:
         self._learn(list(new - again))
         return [b"".join(map(self.pieces.__getitem__, units)) for units in cut]
 
-    def decode(self, packed: bytes) -> str:
-        """The text of packed ids; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(packed, "<u4").tolist())).decode("utf-8", "replace")
 
+_LOADED: dict[tuple[type, str], TokenBytes] = {}
 
-_LOADED: dict[str, ByteBpe] = {}
 
-
-def loaded(definition: str) -> ByteBpe:
+def loaded(kind: type, definition: str) -> TokenBytes:
     """The vocabulary of this worker process for a definition in JSON."""
-    key = hashlib.sha256(definition.encode()).hexdigest()
+    key = kind, hashlib.sha256(definition.encode()).hexdigest()
     if key not in _LOADED:
-        _LOADED[key] = ByteBpe(definition)
+        _LOADED[key] = kind(definition)
     return _LOADED[key]
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in small portions, so that little text is held as Python objects."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            yield batch.slice(at, 256)
+
+
 def _definition(frame: DataFrame, tokenizer_file: str):
     with open(tokenizer_file, encoding="utf-8") as source:
         return frame.sparkSession.sparkContext.broadcast(source.read())
@@ -209,12 +222,10 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     definition = _definition(docs, tokenizer_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = loaded(definition.value)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                ids = pa.array(bpe.encode(part.column(1).to_pylist()), pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
+        bpe = loaded(ByteBpe, definition.value)
+        for part in _parts(batches):
+            ids = pa.array(bpe.encode(part.column(1).to_pylist()), pa.binary())
+            yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
 
     rows = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary")
@@ -225,10 +236,10 @@ def decode(tokens: DataFrame, tokenizer_file: str) -> DataFrame:
     definition = _definition(tokens, tokenizer_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = loaded(definition.value)
-        for batch in batches:
-            texts = [bpe.decode(ids) for ids in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+        tokens_of = loaded(TokenBytes, definition.value)
+        for part in _parts(batches):
+            texts = [tokens_of.decode(ids) for ids in part.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     rows = tokens.select("doc_id", "ids")
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary, text string")
