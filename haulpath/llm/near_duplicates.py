@@ -30,17 +30,18 @@ from haulpath.llm.storage import written
 #: At a similarity of 0.8 a pair shares no key in 7 of 10,000 cases; above, more rarely.
 COLLECTIONS, ROWS = 14, 3
 
-#: Rounds in which every class meets one pivot per group, before all pairs are considered.
-PIVOT_ROUNDS = 2
+#: Rounds in which the classes of a large group that are still apart from the rest
+#: meet those most like them, before all others.
+BEST_ROUNDS, BEST = 1, 2
 
 #: Up to so many classes of a group are simply paired.
 SMALL = 12
 
 #: Classes of a larger group on either side of one comparison task.
-BLOCK = 2_000
+BLOCK = 1_000
 
-#: Equal minhashes (of 42) below which two sets are at least 0.8 similar in 1 of 100,000 cases.
-MIN_EQUAL = 21
+#: Equal minhashes (of 42) that two sets have at a similarity of 0.8 in 9,998 of 10,000 cases.
+MIN_EQUAL = 24
 
 #: Words whose hashes a worker keeps: some 100 MB.
 CACHED_WORDS = 500_000
@@ -136,17 +137,16 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def _labelled(members: DataFrame, links: DataFrame | None) -> DataFrame:
+def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
     """Add the component that each class is in so far."""
-    if links is None:
-        return members.withColumn("component", F.col("class"))
     found = components(links).withColumnRenamed("node", "class")
     return members.join(found, "class", "left").withColumn("component", F.coalesce("component", "class"))
 
 
-def _across(rows: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of one tile, from different components, that may be similar enough.
-    A pair is taken only in the first of the tables that it shares."""
+def _across(rows: pd.DataFrame, best: int | None) -> pd.DataFrame:
+    """Pairs of one tile, from different components, that may be similar enough:
+    for each class the `best` most alike, or all, each only in the first of the
+    tables that the two share."""
     asked, known = rows[rows["asked"]], rows[~rows["asked"]]
     a, b = (np.stack(side["hashes"].to_list()) if len(side) else np.empty((0, COLLECTIONS * ROWS), np.int32) for side in (asked, known))
     table, found = tuple(rows["table"].iloc[0:1]), []
@@ -154,6 +154,10 @@ def _across(rows: pd.DataFrame) -> pd.DataFrame:
     for i in range(len(a)):
         equal = b == a[i]
         near = (equal.sum(1) >= MIN_EQUAL) & (known["component"].to_numpy() != asked["component"].iat[i])
+        if best:
+            likest = np.flatnonzero(near)[np.argsort(-equal[near].sum(1), kind="stable")[:best]]
+            found += [(min(asked["class"].iat[i], o), max(asked["class"].iat[i], o)) for o in known["class"].to_numpy()[likest]]
+            continue
         shared = equal[near].reshape(-1, COLLECTIONS, ROWS).all(2)
         first = np.array([next(n for n, (x, y) in enumerate(pairs) if s[x] and s[y]) for s in shared], int)
         others = known["class"].to_numpy()[near][first == table[0]]
@@ -161,11 +165,13 @@ def _across(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64).drop_duplicates()
 
 
-def _leftovers(members: DataFrame) -> DataFrame:
+def _leftovers(members: DataFrame, best: int | None = None) -> DataFrame:
     """Pairs across the components that a group still has.
 
     In a large group the classes outside its largest component are compared with
-    all others, in tiles of `BLOCK` by `BLOCK`."""
+    each other, in tiles of `BLOCK` by `BLOCK`; `_with_main` compares them with
+    that component.  With `best`, only large groups take part, with those pairs of
+    any components that are most alike."""
     sizes = members.groupBy("key", "component").count()
     groups = sizes.groupBy("key").agg(F.count("*").alias("parts"), F.sum("count").alias("all"), F.max(F.struct("count", "component")).alias("main"))
     mixed = members.join(groups.where("parts > 1"), "key")
@@ -173,6 +179,7 @@ def _leftovers(members: DataFrame) -> DataFrame:
     other = few.select("key", F.col("class").alias("b"), F.col("component").alias("of_b"))
     paired = few.withColumnRenamed("class", "a").join(other, "key").where("a < b and component <> of_b").select("a", "b")
     split = mixed.where(F.col("all") > SMALL).withColumn("asks", F.col("component") != F.col("main.component"))
+    known = split if best else split.where("asks")
     known_blocks = F.ceil(F.col("all") / BLOCK).cast("int")
     asked_blocks = F.ceil((F.col("all") - F.col("main.count")) / BLOCK).cast("int")
 
@@ -185,8 +192,53 @@ def _leftovers(members: DataFrame) -> DataFrame:
             F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias(other),
         )
 
-    tiles = side(split.where("asks"), True).unionByName(side(split, False))
-    return paired.unionByName(tiles.groupBy("key", "x", "y").applyInPandas(_across, "a long, b long")).distinct()
+    tiles = side(split.where("asks"), True).unionByName(side(known, False))
+    found = tiles.groupBy("key", "x", "y").applyInPandas(lambda rows: _across(rows, best), "a long, b long")
+    return (found if best else paired.unionByName(found)).distinct()
+
+
+def _common(asked: pd.DataFrame, known: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """For each class asked for, one of the known ones that is similar enough."""
+    sizes = known["shingles"].map(len).to_numpy()
+    shingles, owner = np.concatenate(known["shingles"].to_list()), np.repeat(np.arange(len(known)), sizes)
+    order = np.argsort(shingles, kind="stable")
+    shingles, owner, found = shingles[order], owner[order], []
+    for name, own in zip(asked["class"], asked["shingles"]):
+        first, last = np.searchsorted(shingles, own), np.searchsorted(shingles, own, side="right")
+        runs = last - first
+        at = np.repeat(last - np.cumsum(runs), runs) + np.arange(runs.sum())
+        common = np.bincount(owner[at], minlength=len(known))
+        similar = np.flatnonzero(100 * common >= percent * (sizes + len(own) - common))
+        found += [(name, known["class"].iat[i]) for i in similar[:1]]
+    return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+
+
+def _with_main(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links of classes with the largest component of a large group of theirs.
+
+    One link joins a class to a component, so full sets are compared where they
+    meet and only that link is passed on."""
+    sizes = members.groupBy("key", "component").count()
+    groups = sizes.groupBy("key").agg(F.sum("count").alias("all"), F.max(F.struct("count", "component")).alias("main"))
+    large = groups.where(F.col("all") > SMALL).select("key", F.col("main.component").alias("main"))
+    asks = members.join(large, "key").where("component <> main").select("class", "main").distinct()
+    known = members.select("class", F.col("component").alias("main")).distinct().join(asks.select("main").distinct(), "main", "left_semi")
+    counts = [side.groupBy("main").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name)) for side, name in ((asks, "of_x"), (known, "of_y"))]
+    blocks = counts[0].join(counts[1], "main")
+
+    def side(rows: DataFrame, asked: bool) -> DataFrame:
+        own, other = ("x", "y") if asked else ("y", "x")
+        return rows.join(blocks, "main").join(sets, "class").select(
+            "main", "class", "shingles", F.lit(asked).alias("asked"),
+            F.pmod(F.xxhash64("class"), F.col(f"of_{own}")).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"of_{other}") - 1)).alias(other),
+        )
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        asked, others = rows[rows["asked"]], rows[~rows["asked"]]
+        return _common(asked, others, percent) if len(asked) and len(others) else pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
+
+    return side(asks, True).unionByName(side(known, False)).groupBy("main", "x", "y").applyInPandas(compare, "a long, b long")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -225,17 +277,15 @@ def link(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
 
     sets = written(chosen.mapInArrow(full, "class long, shingles array<long>"), "shingle-sets")
     found: list[DataFrame] = []
-    for turn in range(PIVOT_ROUNDS + 1):
-        labelled = _labelled(members, reduce(DataFrame.unionByName, found) if found else None)
-        if turn < PIVOT_ROUNDS:
-            # One order for all groups, so that a class meets few different pivots.
-            order = F.struct(F.xxhash64(F.lit(turn), "class"), F.col("class"), F.col("component"))
-            pivots = labelled.groupBy("key").agg(F.min(order).alias("pivot"))
-            met = labelled.join(pivots, "key").where(F.col("component") != F.col("pivot.component"))
-            pairs = met.select(F.least("class", "pivot.class").alias("a"), F.greatest("class", "pivot.class").alias("b")).distinct()
-        else:
-            pairs = _leftovers(written(labelled, "labelled-members"))
-        found.append(written(_similar(pairs, sets, percent), "links"))
+    # One order for all groups, so that a class meets few different pivots.
+    pivots = members.groupBy("key").agg(F.min(F.struct(F.xxhash64("class"), F.col("class"))).alias("pivot"))
+    met = members.join(pivots, "key").where(F.col("class") != F.col("pivot.class"))
+    pairs = met.select(F.least("class", "pivot.class").alias("a"), F.greatest("class", "pivot.class").alias("b")).distinct()
+    found.append(written(_similar(pairs, sets, percent), "links"))
+    for best in [BEST] * BEST_ROUNDS + [None]:
+        labelled = written(_labelled(members, reduce(DataFrame.unionByName, found)), "labelled-members")
+        found.append(written(_similar(_leftovers(labelled, best), sets, percent), "links"))
+    found.append(written(_with_main(labelled, sets, percent), "links"))
     grouped = components(reduce(DataFrame.unionByName, found)).withColumnRenamed("node", "class")
     roots = classes.select("digest", "class").join(grouped, "class", "left").select("digest", F.coalesce("component", "class").alias("component"))
     return sketches.join(roots, "digest", "left").select(
