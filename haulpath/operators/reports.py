@@ -259,7 +259,7 @@ def spot_usage(
         .select(KEY)
         .join(truck, KEY, "left_semi")
         .join(refs_pivot.filter(F.col("bol_number").contains("IB")).select(KEY, "spot_quote_carrier"), KEY)
-        .join(invoice.select(KEY, to_double("settlement_total").alias("settlement")), KEY, "left")
+        .join(invoice.select(KEY, to_double("settlement_total").cast("decimal(18,4)").alias("settlement")), KEY, "left")
         .join(tags.select(KEY, "fiscal_yr_id", "fiscal_period"), KEY, "left")
     )
     spot = F.col("spot_quote_carrier").isin("true", "TRUE")

@@ -141,7 +141,7 @@ def lane_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _mix_metrics(t: FreightTables) -> DataFrame:
-    measures = _measures(t).filter(V.in_week_range((P.BASE_YEAR, P.CURRENT_YEAR), P.WEEK_RANGE))
+    measures = _measures(t).filter(F.col("fiscal_yr_id").isin(P.BASE_YEAR, P.CURRENT_YEAR))
     return V.period_metrics(measures, W.lane_go_live(t.lanes, P.AS_OF))
 
 
@@ -151,7 +151,7 @@ def mix_waterfall(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def go_live_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     wf = V.mix_waterfall(_mix_metrics(_t(spark, base_dir)), P.BASE_YEAR, P.CURRENT_YEAR, sort=False)
-    return V.go_live_summary(wf, P.GO_LIVE_PERIODS_K)
+    return V.go_live_summary(wf)
 
 
 def pair_years(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ FIND_K = 100
 DC_SEARCH_K = 200
 DIRECTIONS_K = 10
 HOT_SHIPMENTS_K = 20
-GO_LIVE_PERIODS_K = 10
 BOL_PATTERN = "STO[0-9]{2,5}"
 BOL_CONTAINS, BOL_PREFIX, BOL_EQUALS = "CANCEL", "X-", "LH12"
 REFERENCE_TEXT = "rtn"

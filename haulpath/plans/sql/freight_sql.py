@@ -507,7 +507,7 @@ GO_LIVE_CTE = """gl AS (
 )"""
 
 MIX_CTE = f"""{MEASURES_CTE},{GO_LIVE_CTE},
-mm AS (SELECT * FROM m WHERE fiscal_yr_id IN (2024, 2025) AND fiscal_week_id % 100 BETWEEN 1 AND 13),
+mm AS (SELECT * FROM m WHERE fiscal_yr_id IN (2024, 2025)),
 pmx AS (
   SELECT ship_lane, fiscal_yr_id, fiscal_period, CAST(sum(trailers) AS BIGINT) AS trailers, CAST(sum(cost) AS DOUBLE) AS cost,
     CAST(sum(cogs) AS DOUBLE) AS cogs, CAST(sum(cube) AS DOUBLE) AS cube
@@ -585,7 +585,7 @@ def _summary_select() -> str:
 
 GO_LIVE_SUMMARY_SQL = f"""WITH {MIX_CTE},
 ps AS (SELECT fiscal_period, {_summary_columns()} FROM wf GROUP BY fiscal_period)
-SELECT {_summary_select()} FROM ps ORDER BY fiscal_period LIMIT 10"""
+SELECT {_summary_select()} FROM ps ORDER BY fiscal_period"""
 
 COST_DETAIL_CTE = f"""
 pcx AS (
@@ -640,7 +640,7 @@ ym2 AS (
     CASE WHEN cogs = 0 THEN 0 ELSE cost / cogs END AS fs,
     CASE WHEN trailers = 0 THEN 0 ELSE cost / trailers END AS cost_per_trailer,
     CASE WHEN trailers = 0 THEN 0 ELSE cube / trailers END AS cube_per_trailer
-  FROM ym WHERE ship_lane IS NOT NULL
+  FROM ym
 ),
 b AS (SELECT * FROM ym2 WHERE year = 2024), c AS (SELECT * FROM ym2 WHERE year = 2025),
 pr AS (
@@ -648,7 +648,7 @@ pr AS (
     coalesce(c.go_live_flag, b.go_live_flag) AS go_live_flag,
     coalesce(b.data_status, 'Missing 2024') AS data_status_base, coalesce(c.data_status, 'Missing 2025') AS data_status_current,
     CASE WHEN b.data_status = 'Complete Data' AND c.data_status = 'Complete Data' THEN 'Complete'
-         WHEN b.ship_lane IS NULL THEN '2025 Only' WHEN c.ship_lane IS NULL THEN '2024 Only' ELSE 'Partial Data' END AS data_completeness,
+         WHEN b.year IS NULL THEN '2025 Only' WHEN c.year IS NULL THEN '2024 Only' ELSE 'Partial Data' END AS data_completeness,
     {", ".join(f"coalesce(b.{m}, 0) AS {m}_base, coalesce(c.{m}, 0) AS {m}_current" for m in _COST_SUMS + ("total_truckload_cost", "fs", "cost_per_trailer", "cube_per_trailer"))}
   FROM b FULL OUTER JOIN c ON b.ship_lane = c.ship_lane AND b.period = c.period
 ),
@@ -713,15 +713,15 @@ mx AS (
   FROM pmf LEFT JOIN gl ON gl.ship_lane = pmf.ship_lane
   LEFT JOIN rs ON rs.ship_lane = pmf.ship_lane AND rs.year = pmf.fiscal_yr_id AND rs.period = pmf.fiscal_period
 ),
-b AS (SELECT * FROM mx WHERE fiscal_yr_id = 2024 AND ship_lane IS NOT NULL),
-c AS (SELECT * FROM mx WHERE fiscal_yr_id = 2025 AND ship_lane IS NOT NULL)
+b AS (SELECT * FROM mx WHERE fiscal_yr_id = 2024),
+c AS (SELECT * FROM mx WHERE fiscal_yr_id = 2025)
 SELECT coalesce(b.ship_lane, c.ship_lane) AS lane, coalesce(b.fiscal_period, c.fiscal_period) AS fiscal_period,
   {", ".join(f"coalesce(b.{m}, 0) AS {m}_base, coalesce(c.{m}, 0) AS {m}_current" for m in _PAIR_MEASURES)},
   b.go_live_flag AS go_live_flag_base, c.go_live_flag AS go_live_flag_current,
   coalesce(b.data_status, 'Missing 2024') AS data_status_base, coalesce(c.data_status, 'Missing 2025') AS data_status_current,
   coalesce(c.go_live_flag, b.go_live_flag) AS go_live_flag,
   CASE WHEN b.data_status = 'Complete Data' AND c.data_status = 'Complete Data' THEN 'Complete'
-       WHEN b.ship_lane IS NULL THEN '2025 Only' WHEN c.ship_lane IS NULL THEN '2024 Only' ELSE 'Partial Data' END AS data_completeness
+       WHEN b.fiscal_yr_id IS NULL THEN '2025 Only' WHEN c.fiscal_yr_id IS NULL THEN '2024 Only' ELSE 'Partial Data' END AS data_completeness
 FROM b FULL OUTER JOIN c ON b.ship_lane = c.ship_lane AND b.fiscal_period = c.fiscal_period"""
 
 # The refresh stores the fact partitioned by fiscal year, so that column is read back last.

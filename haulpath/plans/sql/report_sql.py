@@ -37,7 +37,7 @@ inv AS (
   FROM pricesheets WHERE total_amount IS NOT NULL GROUP BY ALL
 ),
 li AS (
-  SELECT master_bol_id, {num('total_amount')} AS cost, {num('settlement_total')} AS settlement FROM inv
+  SELECT master_bol_id, {num('total_amount')} AS cost, CAST({num('settlement_total')} AS DECIMAL(18,4)) AS settlement FROM inv
   QUALIFY row_number() OVER (PARTITION BY master_bol_id ORDER BY
     CASE WHEN regexp_matches(trim(invoice_date, E' \\t\\n\\r'), '^\\d{{4}}-\\d{{2}}-\\d{{2}}$')
       THEN TRY_CAST(trim(invoice_date, E' \\t\\n\\r') AS DATE) END DESC NULLS FIRST,
