@@ -3,8 +3,9 @@
 The model is interpolated modified Kneser-Ney of order four.  Four characters
 fit one 64-bit integer, so the counts are a table of integers that Spark shards
 by hash; the model's probabilities come from joining that table with those of
-its shorter n-grams and contexts.  A document is kept if its perplexity is no
-higher than that of nearly all trusted documents of its language.
+its shorter n-grams and contexts.  A fifth of the trusted documents is not
+learned from: a document is kept if its perplexity is no higher than that of
+nearly all of these in its language.
 """
 
 from __future__ import annotations
@@ -111,10 +112,10 @@ def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     lang, n_chars, perplexity, threshold, kept`.  A language without trusted
     documents takes the threshold of all.  A null or blank text has no perplexity
     and is not kept; without any trusted text nothing is known, and all others are."""
-    known = _small(written(trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("trusted", F.lit(True)), "trusted"))
+    known = _small(written(trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("learned", F.pmod(F.xxhash64("doc_id"), F.lit(5)) != 0), "trusted"))
     rows = docs.select("doc_id", "text", "lang").withColumn("row", F.monotonically_increasing_id())
-    marked = rows.join(known, "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False)))
-    learned = _grams(marked.select("trusted", "text"), "trusted").groupBy("gram").agg(F.sum(F.when(F.col("trusted"), F.col("n")).otherwise(0)).alias("n"))
+    marked = rows.join(known, "doc_id", "left").withColumn("learned", F.coalesce("learned", F.lit(False)))
+    learned = _grams(marked.select("learned", "text"), "learned").groupBy("gram").agg(F.sum(F.when(F.col("learned"), F.col("n")).otherwise(0)).alias("n"))
     table = written(log_probabilities(written(learned, "grams")), "gram-probabilities")
     keyed = rows.select(F.struct("row", "doc_id", "lang").alias("document"), "text")
     scored = (
@@ -126,7 +127,7 @@ def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     )
     judged = written(scored.join(known, "doc_id", "left"), "perplexities")
     limit = F.percentile_approx("perplexity", F.lit(QUANTILE), F.lit(10_000))
-    known_rows = judged.where("trusted")
+    known_rows = judged.where("not learned")
     overall = known_rows.agg(limit).first()[0]
     limits = F.broadcast(known_rows.groupBy("lang").agg(limit.alias("threshold")).limit(10_000))  # one row per language
     threshold = F.coalesce("threshold", F.lit(overall).cast("double"))
