@@ -324,15 +324,21 @@ def _one_pass(rules: list[tuple[str, str, dict[str, str]]], trl_flag: str) -> tu
 
 
 def classified_charges(
-    charges: DataFrame, sites: DataFrame, current_year: int = CURRENT_YEAR, prior_year: int = PRIOR_YEAR
+    charges: DataFrame,
+    sites: DataFrame,
+    current_year: int = CURRENT_YEAR,
+    prior_year: int = PRIOR_YEAR,
+    drop_resent: bool = True,
 ) -> DataFrame:
     """Charges that received a class, from all five feeds, with their lane.
 
     Columns: feed, bol, po_number, ship_year, ship_period, ship_week,
     mode_group, trl (the feed's trailer flag), amount, carrier_mode, expense
     and the lane columns.  Transfer feeds are re-sent, so each distinct
-    transfer row counts once; linehaul rows count as they come.  Each side is
-    classified in one pass over its rows, whatever the feed."""
+    transfer row counts once; linehaul rows count as they come.  A caller that
+    takes distinct rows of fewer columns afterwards turns `drop_resent` off and
+    saves a shuffle of whole rows.  Each side is classified in one pass over its
+    rows, whatever the feed."""
     sto_rows, sto_expense, sto_trl = _one_pass(
         [sto_invoice_rules(current_year, prior_year), sto_edi_rules(current_year, prior_year), sto_activity_rules(current_year)],
         "sto_trl",
@@ -342,9 +348,9 @@ def classified_charges(
         "feed", "bol", "po_number", "ship_year", "ship_period", "ship_week", "mode_group", "trl",
         "amount", "carrier_mode", "expense", "origin_name", "origin_zip", "dest_name", "dest_zip",
     ]
+    transfers = charges.filter(F.col("feed").isin(*STO_FEEDS))
     sto = (
-        charges.filter(F.col("feed").isin(*STO_FEEDS))
-        .distinct()
+        (transfers.distinct() if drop_resent else transfers)
         .filter(F.expr(sto_rows))
         .withColumn("expense", F.expr(sto_expense))
         .filter(F.col("expense").isNotNull())

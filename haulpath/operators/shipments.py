@@ -355,12 +355,18 @@ def max_po_token(refs: DataFrame) -> DataFrame:
 # --- activity ----------------------------------------------------------------------------
 
 
+def _us_time(c: str) -> Column:
+    """Text such as `03/28/2025 16:05` as a time; NULL for any other."""
+    return F.expr(f"try_to_timestamp(trim({c}), 'MM/dd/yyyy HH:mm')").cast("timestamp_ntz")
+
+
 def latest_activity(activities: DataFrame) -> DataFrame:
-    """Newest activity per shipment by create date (NULL dates first), with
-    the remaining columns as tie-breakers.  `activities` has master_bol_id,
-    type, status, create_date (timestamp) and activity_info."""
-    order = newest_first("create_date", "type", "status", "activity_info")
-    return first_per_key(activities, KEY, order).select(
+    """Newest user activity per shipment by create date, with the remaining
+    columns as tie-breakers.  Dates come in two layouts; an activity without
+    a readable date counts only where its shipment has no dated one."""
+    dated = activities.withColumn("create_date", F.coalesce(to_timestamp_text("create_date"), _us_time("create_date")))
+    order = [F.col(c).desc_nulls_last() for c in ("create_date", "type", "status", "activity_info")]
+    return first_per_key(dated, KEY, order).select(
         KEY,
         F.col("type").alias("latest_activity_type"),
         F.col("status").alias("latest_activity_status"),
@@ -447,14 +453,14 @@ def _prefixed(df: DataFrame, prefix: str, keep: tuple[str, ...] = (KEY,)) -> Dat
     return df.select(*[F.col(c).alias(c if c in keep else f"{prefix}{c}") for c in df.columns])
 
 
-def shipment_parts(t, activities: DataFrame | None = None) -> dict[str, DataFrame]:
+def shipment_parts(t) -> dict[str, DataFrame]:
     """The per-shipment parts of the wide view, computed from input tables
     `t` (anything with the table names as attributes)."""
     weights = shipment_weights(t.shipments)
     carrier = responsible_carrier(t.carriers)
     origin = _prefixed(stop_address(t.addresses, "shipper", with_addr_type=True), "origin_")
     dest = _prefixed(stop_address(t.addresses, "consignee", with_addr_type=True), "dest_")
-    parts = {
+    return {
         "weights": weights,
         "carrier": carrier,
         "origin": origin,
@@ -470,10 +476,8 @@ def shipment_parts(t, activities: DataFrame | None = None) -> dict[str, DataFram
             KEY, F.col("region").alias("dest_region"), F.col("division").alias("dest_division")
         ),
         "cost_center": cost_center(t.addresses, t.sites),
+        "activity": latest_activity(t.activities),
     }
-    if activities is not None:
-        parts["activity"] = latest_activity(activities)
-    return parts
 
 
 MASTER_COLUMNS = [
@@ -524,8 +528,7 @@ def _assemble(header: DataFrame, parts: dict[str, DataFrame], fiscal_days: DataF
         "weights", "carrier", "origin", "dest", "packages", "invoice", "refs", "activity",
         "tracking", "origin_plant", "dest_plant", "gl", "region", "cost_center",
     ):
-        if name in parts:
-            df = df.join(parts[name], KEY, "left")
+        df = df.join(parts[name], KEY, "left")
     if one_per_bol:
         smallest = "array_min(filter({0}, x -> x.reason IS NOT NULL)).reason"
         df = df.withColumns(
@@ -546,10 +549,26 @@ def _assemble(header: DataFrame, parts: dict[str, DataFrame], fiscal_days: DataF
         F.col("date_date").alias("report_dt"), "fiscal_yr_id", "fiscal_quarter", "fiscal_period", "fiscal_week"
     )
     df = df.join(cal, "report_dt", "left")
-    for c in MASTER_COLUMNS:
-        if c not in df.columns:
-            df = df.withColumn(c, F.lit(None).cast("string"))
-    return df.filter(F.col("origin_state").isNotNull() | F.col("dest_state").isNotNull()).select(*MASTER_COLUMNS)
+    view = df.filter(F.col("origin_state").isNotNull() | F.col("dest_state").isNotNull()).select(*MASTER_COLUMNS)
+    return view.withColumns(_lane_measures())
+
+
+def _lane_measures() -> dict[str, Column]:
+    """State and city lane labels, cost per mile (when both are above 0) and
+    hours from shipping to delivery."""
+    total, miles = to_double("total_amount"), F.col("distance_miles")
+    secs = F.timestamp_diff(
+        "SECOND", F.date_trunc("second", "actual_shipped"), F.date_trunc("second", "actual_delivery")
+    )
+    return {
+        "lane_state_to_state": F.concat(F.col("origin_state"), F.lit("-"), F.col("dest_state")),
+        "lane_city_to_city": F.concat(
+            F.col("origin_city"), F.lit(", "), F.col("origin_state"), F.lit(" to "),
+            F.col("dest_city"), F.lit(", "), F.col("dest_state"),
+        ),
+        "cost_per_mile": F.when((miles > 0) & (total > 0), total / miles),
+        "transit_hours": F.round(secs.cast("decimal(20,0)") / F.lit(3600), 1).cast("double"),
+    }
 
 
 def _header(bols: DataFrame) -> DataFrame:
@@ -564,26 +583,27 @@ def _header(bols: DataFrame) -> DataFrame:
     )
 
 
-def shipment_master(t, activities: DataFrame | None = None, sort: bool = True) -> DataFrame:
+def shipment_master(t, sort: bool = True) -> DataFrame:
     """The wide shipment view: each current header left-joined with its
     shipment lines, responsible carriers, stops, packages, latest invoice,
-    references, tracking milestones, late reasons, direction, plants, ledger
-    account, region, cost centre and fiscal tags; newest created first.
+    references, tracking milestones, late reasons, direction, latest user
+    activity, plants, ledger account, region, cost centre and fiscal tags,
+    with lane labels, cost per mile and transit hours; newest created first.
 
     Like the view it models, a shipment with several lines, responsible
     carriers, stops, reasons or site matches appears once per combination;
     `shipment_master_per_bol` is the one-row-per-shipment form."""
-    df = _assemble(_header(t.bols), shipment_parts(t, activities), t.fiscal_days)
+    df = _assemble(_header(t.bols), shipment_parts(t), t.fiscal_days)
     return df.orderBy(F.col("created_ts").desc_nulls_last(), F.col(KEY)) if sort else df
 
 
-def shipment_master_per_bol(t, activities: DataFrame | None = None) -> DataFrame:
+def shipment_master_per_bol(t) -> DataFrame:
     """The wide view with exactly one row per shipment.  Each child that can
     multiply a shipment is first reduced to one row: the lowest shipment id,
     the responsible carrier with the lowest carrier id, the first stop of
     each role by location code and name, the smallest late reason, the
     first plant, region and cost centre match."""
-    parts = shipment_parts(t, activities)
+    parts = shipment_parts(t)
     parts["weights"] = first_per_key(parts["weights"], KEY, [F.col("shipment_id").asc()])
     parts["carrier"] = first_per_key(
         parts["carrier"], KEY, [F.col(c).asc_nulls_last() for c in ("carrier_id", "scac", "mode", "distance_miles", "service_days")]
@@ -598,25 +618,14 @@ def shipment_master_per_bol(t, activities: DataFrame | None = None) -> DataFrame
 
 
 def shipment_kpis(master: DataFrame) -> DataFrame:
-    """Adds shipment measures to the wide view: state and city lane labels,
-    cost per mile, cost per pound and pounds per mile (each only when both
-    inputs are above 0), transit hours, and created month, week and year."""
+    """Adds measures to the wide view: cost per pound and pounds per mile (each
+    only when both inputs are above 0), and created month, week and year."""
     total = to_double("total_amount")
     miles, weight = F.col("distance_miles"), F.col("actual_weight")
-    secs = F.timestamp_diff(
-        "SECOND", F.date_trunc("second", "actual_shipped"), F.date_trunc("second", "actual_delivery")
-    )
     return master.withColumns(
         {
-            "lane_state_to_state": F.concat(F.col("origin_state"), F.lit("-"), F.col("dest_state")),
-            "lane_city_to_city": F.concat(
-                F.col("origin_city"), F.lit(", "), F.col("origin_state"), F.lit(" to "),
-                F.col("dest_city"), F.lit(", "), F.col("dest_state"),
-            ),
-            "cost_per_mile": F.when((miles > 0) & (total > 0), total / miles),
             "cost_per_lb": F.when((weight > 0) & (total > 0), total / weight),
             "lbs_per_mile": F.when((weight > 0) & (miles > 0), weight / miles),
-            "transit_hours": F.round(secs.cast("decimal(20,0)") / F.lit(3600), 1).cast("double"),
             "created_month": F.trunc(F.to_date("created_ts"), "month"),
             "created_week": F.weekofyear("created_ts"),
             "created_year": F.year("created_ts"),

@@ -81,7 +81,7 @@ def lane_distinct_bols_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _weeks(t: FreightTables) -> DataFrame:
-    return W.shipment_weeks(L.classified_charges(t.charge_feed, t.sites), t.fiscal_days)
+    return W.shipment_weeks(L.classified_charges(t.charge_feed, t.sites, drop_resent=False), t.fiscal_days)
 
 
 def shipment_weeks(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -69,6 +69,10 @@ def reference_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.reference_pivot(_t(spark, base_dir).bol_refs)
 
 
+def latest_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return S.latest_activity(_t(spark, base_dir).activities)
+
+
 def fiscal_tag(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return S.fiscal_tag(t.bols, t.fiscal_days)

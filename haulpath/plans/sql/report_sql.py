@@ -169,6 +169,12 @@ _BUCKETS = """coalesce(sum(CASE WHEN charge_type IN ('LINE_HAUL', 'ITEM') OR con
     coalesce(sum(CASE WHEN charge_type = 'DEFICIT' THEN amt END), 0) AS deficit,
     max(CASE WHEN contains(lower(charge_description), 'yard') THEN TRUE END) AS yard_pull"""
 
+LATEST_ACTIVITY_SQL = f"""SELECT master_bol_id, type AS latest_activity_type, status AS latest_activity_status,
+  coalesce({ts('create_date')}, try_strptime(trim(create_date), '%m/%d/%Y %H:%M')) AS latest_activity_date, activity_info
+FROM activities
+QUALIFY row_number() OVER (PARTITION BY master_bol_id ORDER BY latest_activity_date DESC NULLS LAST,
+  type DESC NULLS LAST, status DESC NULLS LAST, activity_info DESC NULLS LAST) = 1"""
+
 MASTER_CTE = f"""
 hd AS (
   SELECT master_bol_id, raw_id, created_by, updated_by, handling_units, comments, pod_received, proof_of_pickup,
@@ -230,6 +236,7 @@ rp AS (
       WHEN contains(reference_info, 'IB') THEN 'IB' WHEN contains(reference_info, 'STO') THEN 'STO' END) END) AS direction
   FROM bol_refs GROUP BY master_bol_id
 ),
+la AS ({LATEST_ACTIVITY_SQL}),
 tk AS (
   SELECT master_bol_id,
     max(CASE WHEN detail_code = 'AA' THEN actual_date END) AS pickup_appt,
@@ -287,8 +294,7 @@ view AS (
     CASE WHEN tk.drop_arrived IS NULL THEN tk.delivery_complete WHEN tk.delivery_complete IS NULL THEN tk.drop_arrived
          ELSE least(tk.drop_arrived, tk.delivery_complete) END AS actual_delivery,
     pr.pickup_late_reason, dr.delivery_late_reason,
-    CAST(NULL AS VARCHAR) AS latest_activity_type, CAST(NULL AS VARCHAR) AS latest_activity_status,
-    CAST(NULL AS VARCHAR) AS latest_activity_date, CAST(NULL AS VARCHAR) AS activity_info,
+    la.latest_activity_type, la.latest_activity_status, la.latest_activity_date, la.activity_info,
     f.fiscal_yr_id, f.fiscal_quarter, f.fiscal_period, f.fiscal_week, hd.last_updated_ts
   FROM hd
   LEFT JOIN sd ON sd.master_bol_id = hd.master_bol_id
@@ -298,6 +304,7 @@ view AS (
   LEFT JOIN pk ON pk.master_bol_id = hd.master_bol_id
   LEFT JOIN lv ON lv.master_bol_id = hd.master_bol_id
   LEFT JOIN rp ON rp.master_bol_id = hd.master_bol_id
+  LEFT JOIN la ON la.master_bol_id = hd.master_bol_id
   LEFT JOIN tk ON tk.master_bol_id = hd.master_bol_id
   LEFT JOIN pr ON pr.master_bol_id = hd.master_bol_id
   LEFT JOIN dr ON dr.master_bol_id = hd.master_bol_id
@@ -310,22 +317,25 @@ view AS (
   WHERE origina.origin_state IS NOT NULL OR desta.dest_state IS NOT NULL
 )"""
 
-SHIPMENT_MASTER_SQL = f"WITH {MASTER_CTE}\nSELECT * FROM view"
-
 _TOTAL = num("total_amount")
 
-SHIPMENT_KPIS_SQL = f"""WITH {MASTER_CTE}
-SELECT *, origin_state || '-' || dest_state AS lane_state_to_state,
+LANE_MEASURES = f"""origin_state || '-' || dest_state AS lane_state_to_state,
   origin_city || ', ' || origin_state || ' to ' || dest_city || ', ' || dest_state AS lane_city_to_city,
   CASE WHEN distance_miles > 0 AND {_TOTAL} > 0 THEN {_TOTAL} / distance_miles END AS cost_per_mile,
+  CAST(round(CAST(date_diff('second', date_trunc('second', actual_shipped), date_trunc('second', actual_delivery))
+    AS DECIMAL(20, 0)) / 3600, 1) AS DOUBLE) AS transit_hours"""
+
+SHIPMENT_MASTER_SQL = f"WITH {MASTER_CTE}\nSELECT *, {LANE_MEASURES} FROM view"
+
+SHIPMENT_KPIS_SQL = f"""WITH {MASTER_CTE}
+SELECT *, {LANE_MEASURES},
   CASE WHEN actual_weight > 0 AND {_TOTAL} > 0 THEN {_TOTAL} / actual_weight END AS cost_per_lb,
   CASE WHEN actual_weight > 0 AND distance_miles > 0 THEN actual_weight / distance_miles END AS lbs_per_mile,
-  CAST(round(CAST(date_diff('second', date_trunc('second', actual_shipped), date_trunc('second', actual_delivery))
-    AS DECIMAL(20, 0)) / 3600, 1) AS DOUBLE) AS transit_hours,
   CAST(date_trunc('month', created_ts) AS DATE) AS created_month, weekofyear(created_ts) AS created_week,
   year(created_ts) AS created_year
 FROM view"""
 
+ORACLE_SQL["latest_activity"] = LATEST_ACTIVITY_SQL
 ORACLE_SQL["shipment_master"] = SHIPMENT_MASTER_SQL
 ORACLE_SQL["shipment_kpis"] = SHIPMENT_KPIS_SQL
 
@@ -362,6 +372,7 @@ def _swap(text: str) -> str:
 
 
 SHIPMENT_MASTER_PER_BOL_SQL = f"""WITH {PER_BOL_CTE}
+SELECT *, {LANE_MEASURES} FROM (
 {_swap(_VIEW_SELECT)}  FROM hd
   LEFT JOIN sd1 ON sd1.master_bol_id = hd.master_bol_id
   LEFT JOIN ci1 ON ci1.master_bol_id = hd.master_bol_id
@@ -370,6 +381,7 @@ SHIPMENT_MASTER_PER_BOL_SQL = f"""WITH {PER_BOL_CTE}
   LEFT JOIN pk ON pk.master_bol_id = hd.master_bol_id
   LEFT JOIN lv ON lv.master_bol_id = hd.master_bol_id
   LEFT JOIN rp ON rp.master_bol_id = hd.master_bol_id
+  LEFT JOIN la ON la.master_bol_id = hd.master_bol_id
   LEFT JOIN tk ON tk.master_bol_id = hd.master_bol_id
   LEFT JOIN pr1 ON pr1.master_bol_id = hd.master_bol_id
   LEFT JOIN dr1 ON dr1.master_bol_id = hd.master_bol_id
@@ -379,6 +391,6 @@ SHIPMENT_MASTER_PER_BOL_SQL = f"""WITH {PER_BOL_CTE}
   LEFT JOIN rg1 ON rg1.master_bol_id = hd.master_bol_id
   LEFT JOIN cc1 ON cc1.master_bol_id = hd.master_bol_id
   LEFT JOIN fiscal_days f ON f.date_date = CAST(hd.drop_earliest_ts AS DATE)
-  WHERE oa1.origin_state IS NOT NULL OR da1.dest_state IS NOT NULL"""
+  WHERE oa1.origin_state IS NOT NULL OR da1.dest_state IS NOT NULL)"""
 
 ORACLE_SQL["shipment_master_per_bol"] = SHIPMENT_MASTER_PER_BOL_SQL

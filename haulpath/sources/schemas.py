@@ -96,6 +96,9 @@ SCHEMAS: dict[str, T.StructType] = {
         [T.StructField("master_bol_id", BIGINT), T.StructField("shipment_id", BIGINT)]
         + _strings("reference_type", "reference_info")
     ),
+    "activities": T.StructType(
+        [T.StructField("master_bol_id", BIGINT)] + _strings("type", "status", "create_date", "activity_info")
+    ),
     "charge_feed": T.StructType(
         _strings("feed", "bol", "po_number", "pro_number", "bu")
         + _ints("ship_year")

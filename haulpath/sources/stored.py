@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 _LOG_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType(), False),
-        T.StructField("key", T.LongType(), True),
+        T.StructField("key", T.StringType(), True),
         T.StructField("path", T.StringType(), False),
     ]
 )
@@ -72,15 +72,15 @@ class StoredTable:
         except AnalysisException:
             return None
 
-    def entries(self) -> list[tuple[int, int | None, str]]:
+    def entries(self) -> list[tuple[int, str | None, str]]:
         """The committed writes as (seq, key, path), oldest first.  One row
         per write, so this stays small."""
         log = self._log()
         if log is None:
             return []
-        return sorted((r.seq, r.key, r.path) for r in log.collect())
+        return sorted(((r.seq, r.key, r.path) for r in log.collect()), key=lambda entry: entry[0])
 
-    def write(self, df: DataFrame, key: int | None = None, partition_by: list[str] | None = None) -> tuple[int, str]:
+    def write(self, df: DataFrame, key: str | None = None, partition_by: list[str] | None = None) -> tuple[int, str]:
         """Write `df` into a new folder and commit it; returns (seq, path)."""
         entries = self.entries()
         seq = entries[-1][0] + 1 if entries else 1
@@ -106,10 +106,10 @@ class StoredTable:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(path)
 
-    def latest_per_key(self, exclude_key: int | None = None) -> list[str]:
+    def latest_per_key(self, exclude_key: str | None = None) -> list[str]:
         """Paths of the latest write of every key (a replayed batch's newer
         write supersedes the older one)."""
-        latest: dict[int | None, str] = {}
+        latest: dict[str | None, str] = {}
         for _, key, path in self.entries():
             if key != exclude_key or exclude_key is None:
                 latest[key] = path

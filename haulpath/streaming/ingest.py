@@ -3,15 +3,18 @@
 Status messages and headers arrive continuously, late and out of order, and
 feeds are re-sent.  Each job here reads its input as a Structured Streaming
 source (or takes a batch DataFrame), and every micro-batch is applied with
-`foreachBatch` as a write committed under the batch id: a batch that is
-replayed after a failure commits a newer write under the same id, which
-supersedes the earlier one.  Together with the stream checkpoint this gives
+`foreachBatch` as a write committed under its stream and batch id: a batch that
+is replayed after a failure commits a newer write under the same key, which
+supersedes the earlier one, while a stream with a new checkpoint adds to what
+earlier streams stored.  Together with the stream checkpoint this gives
 exactly-once results without a transactional table format, and without ever
 deleting a file.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +53,13 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _write_key(batch: DataFrame, batch_id: int) -> str:
+    """Names a batch across streams: batch ids start at 0 with every new
+    checkpoint, while a stream's id lives as long as its checkpoint."""
+    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{stream or 'batch'}/{batch_id}"
+
+
 def _run(stream: DataFrame, fn, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -59,19 +69,24 @@ def _run(stream: DataFrame, fn, checkpoint: str, available_now: bool) -> Streami
 # --- status messages ---------------------------------------------------------------------
 
 
+#: Events in one file of the event store, about: some 50 MB.
+EVENTS_PER_FILE = 1_000_000
+
+
 class EventStore:
     """The stored event table: one committed write per applied batch.  Rows
-    carry the month each event was created and each batch writes one file
-    per month, so a batch's duplicate check skips the files of other months
-    by their statistics.  Copies of an event share its creation time, so they
-    always fall in the same month."""
+    carry the month each event was created, and a batch is written in order of
+    month and event id, so that a later duplicate check skips the files of
+    other months by their statistics.  Copies of an event share its creation
+    time, so they always fall in the same month."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, events_per_file: int = EVENTS_PER_FILE):
         self.spark = spark
         self.table = StoredTable(spark, root)
+        self.events_per_file = events_per_file
 
-    def read(self, exclude_batch: int | None = None) -> DataFrame | None:
-        return self.table.read_paths(self.table.latest_per_key(exclude_batch))
+    def read(self, exclude_key: str | None = None) -> DataFrame | None:
+        return self.table.read_paths(self.table.latest_per_key(exclude_key))
 
     def events(self) -> DataFrame:
         df = self.read()
@@ -83,17 +98,26 @@ class EventStore:
         """Store the batch's events that are not stored yet.  Copies within
         the batch collapse to one; events stored by earlier batches are
         skipped with an anti join on (month, event id) restricted to the
-        months present in the batch."""
-        month = F.date_format("create_date", "yyyy-MM")
-        new = batch.dropDuplicates(["event_id"]).withColumn("event_month", month)
-        stored = self.read(exclude_batch=batch_id)
-        if stored is not None:
+        months present in the batch.
+
+        The write is split by ranges of month and event id, so a month with
+        many events goes to many tasks."""
+        key = _write_key(batch, batch_id)
+        month = F.coalesce(F.date_format("create_date", "yyyy-MM"), F.lit("none"))
+        new = batch.dropDuplicates(["event_id"]).withColumn("event_month", month).persist()
+        try:
             # The months of one batch are few (bounded by the calendar).
-            months = [r[0] for r in new.select("event_month").distinct().collect()]
-            earlier = stored.filter(F.col("event_month").isin(months)).select("event_month", "event_id")
-            new = new.join(earlier, ["event_month", "event_id"], "left_anti")
-        out = new.withColumn("batch_id", F.lit(batch_id).cast("long")).repartition("event_month")
-        self.table.write(out.sortWithinPartitions("event_month", "event_id"), key=batch_id)
+            months = {r["event_month"]: r["count"] for r in new.groupBy("event_month").count().collect()}
+            files = max(len(months), math.ceil(sum(months.values()) / self.events_per_file), 1)
+            stored, out = self.read(exclude_key=key), new
+            if stored is not None:
+                earlier = stored.filter(F.col("event_month").isin(list(months))).select("event_month", "event_id")
+                out = new.join(earlier, ["event_month", "event_id"], "left_anti")
+            out = out.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            ranges = out.repartitionByRange(files, "event_month", "event_id")
+            self.table.write(ranges.sortWithinPartitions("event_month", "event_id"), key=key)
+        finally:
+            new.unpersist()
 
 
 def ingest_status_events(
@@ -129,7 +153,7 @@ class MilestoneStore:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Write the per-shipment milestones of this batch's events."""
         ev = batch.filter(F.col("detail_code") != "X6")
-        self.table.write(ev.groupBy(S.KEY).agg(*S.milestone_aggregates(ev)), key=batch_id)
+        self.table.write(ev.groupBy(S.KEY).agg(*S.milestone_aggregates(ev)), key=_write_key(batch, batch_id))
 
     def milestones(self, bols: DataFrame) -> DataFrame:
         """Current milestones of shipments known in `bols`."""
@@ -188,7 +212,7 @@ def upsert_lane_week_spend(table_root: str, charges: DataFrame, sites: DataFrame
     delivery.  Shipment tuples include their week, so partial sums of
     different weeks add up exactly."""
     table = StoredTable(charges.sparkSession, table_root)
-    weeks = W.shipment_weeks(L.classified_charges(charges, sites), fiscal_days)
+    weeks = W.shipment_weeks(L.classified_charges(charges, sites, drop_resent=False), fiscal_days)
     partial = weeks.groupBy("ship_year", "ship_week", "ship_lane", *FISCAL_KEYS).agg(
         *W.spend_aggregates()
     ).withColumn("_marker", F.lit(False))

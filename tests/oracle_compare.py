@@ -11,7 +11,7 @@ import duckdb
 
 FREIGHT_TABLES = (
     "bols", "shipments", "carriers", "addresses", "status_events", "pricesheets", "bol_refs",
-    "charge_feed", "lane_volumes", "sites", "fiscal_days", "lanes",
+    "activities", "charge_feed", "lane_volumes", "sites", "fiscal_days", "lanes",
 )
 
 

@@ -1,11 +1,14 @@
 """The wide shipment view checked against a brute-force count of the rows its
 left joins must produce for each shipment."""
 
+import datetime as dt
 from collections import Counter, defaultdict
 
 import duckdb
 
+from haulpath.operators import shipments as S
 from haulpath.plans import shipment_jobs
+from tests.rows import Tables
 
 
 def _expected_rows(base: str) -> Counter:
@@ -68,3 +71,35 @@ def test_per_bol_view_has_one_row_per_shipment_of_the_view(spark, data_dir):
     view = {r.master_bol_id for r in shipment_jobs.shipment_master(spark, base).select("master_bol_id").collect()}
     per_bol = [r.master_bol_id for r in shipment_jobs.shipment_master_per_bol(spark, base).select("master_bol_id").collect()]
     assert len(per_bol) == len(set(per_bol)) and set(per_bol) == view
+
+
+def test_view_of_one_shipment_has_values_of_every_part(spark):
+    t = Tables(
+        spark,
+        bols=[{"master_bol_id": 1, "status": "Delivered", "created_date_timestamp": "2025-03-01 08:00:00", "drop_earliest": "2025-03-04 06:00:00"}],
+        shipments=[{"master_bol_id": 1, "shipment_id": 10, "actual_weight": "4000"}],
+        carriers=[{"master_bol_id": 1, "carrier_id": 7, "carrier_type": "Responsible", "scac": "ABCD", "mode": "Truckload", "distance": "500"}],
+        addresses=[
+            {"master_bol_id": 1, "shipment_addr_type": "shipper", "name": "North DC", "city": "Reno", "state_province": "NV"},
+            {"master_bol_id": 1, "shipment_addr_type": "consignee", "name": "South DC", "city": "Mesa", "state_province": "AZ"},
+        ],
+        sites=[{"c1": "South DC", "c2": "Mesa DC", "state": "AZ", "region": "West", "division": "Desert"}],
+        bol_refs=[{"master_bol_id": 1, "reference_type": "BOL", "reference_info": "STO-55"}],
+        pricesheets=[{"master_bol_id": 1, "invoice_number": "I1", "invoice_date": "2025-03-05", "total_amount": "1000", "charge_amount": "1000"}],
+        status_events=[
+            {"master_bol_id": 1, "event_id": 1, "detail_code": "AF", "actual_date": dt.datetime(2025, 3, 2, 6)},
+            {"master_bol_id": 1, "event_id": 2, "detail_code": "X1", "actual_date": dt.datetime(2025, 3, 3, 12)},
+        ],
+        activities=[{"master_bol_id": 1, "type": "Tendered", "status": "Complete", "create_date": "2025-03-01 09:00:00", "activity_info": "by usr1"}],
+        fiscal_days=[{"date_date": dt.date(2025, 3, 4), "fiscal_yr_id": 2025, "fiscal_week": 5}],
+    )
+    expected = {
+        "master_bol_status": "Delivered", "shipment_id": 10, "actual_weight": 4000.0, "scac": "ABCD", "distance_miles": 500.0,
+        "origin_city": "Reno", "dest_state": "AZ", "d_dc_name": "Mesa DC", "o_dc_name": "No DC", "dest_region": "West",
+        "direction": "STO", "invoice_number": "I1", "actual_delivery": dt.datetime(2025, 3, 3, 12), "fiscal_week": 5,
+        "latest_activity_type": "Tendered", "latest_activity_date": dt.datetime(2025, 3, 1, 9), "activity_info": "by usr1",
+        "lane_state_to_state": "NV-AZ", "lane_city_to_city": "Reno, NV to Mesa, AZ", "cost_per_mile": 2.0, "transit_hours": 30.0,
+    }
+    for view in (S.shipment_master(t), S.shipment_master_per_bol(t)):
+        (row,) = view.collect()
+        assert {c: row[c] for c in expected} == expected

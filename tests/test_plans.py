@@ -29,3 +29,8 @@ def test_scan_reads_only_needed_columns_with_pushed_filter(spark, data_dir):
     assert "PushedFilters: [IsNotNull(carrier_type), EqualTo(carrier_type,Responsible)]" in plan
     plan = _plan(shipment_jobs.count_with_order(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<master_bol_id:bigint,reference_type:string,reference_info:string>" in plan
+
+
+def test_weekly_spend_reads_only_the_columns_it_uses(spark, data_dir):
+    plan = _plan(freight_jobs.lane_week_spend(spark, f"{data_dir}/sf0.001"))
+    assert "ship_week" in plan and "pro_number" not in plan and "invoice_weight" not in plan

@@ -114,3 +114,13 @@ def test_wide_view_multiplies_by_reasons_and_per_bol_form_does_not(spark):
     assert len(master.columns) == len(set(master.columns))
     per_bol = S.shipment_master_per_bol(tables).collect()
     assert [(r.master_bol_id, r.pickup_late_reason, r.delivery_late_reason) for r in per_bol] == [(1, "P1", "D1")]
+
+
+def test_latest_activity_reads_both_date_layouts(spark):
+    rows = [
+        (1, "Created", "2025-03-01 08:00:00.000"), (1, "Tendered", "03/02/2025 07:30"), (1, "Note Added", None),
+        (2, "Note Added", " "), (2, "Created", None), (3, "Created", "2025-03-01 08:00:00"), (3, "Tendered", "2025-03-01 08:00:00"),
+    ]
+    log = table(spark, "activities", [{"master_bol_id": b, "type": t, "create_date": d} for b, t, d in rows])
+    found = {r.master_bol_id: (r.latest_activity_type, str(r.latest_activity_date)) for r in S.latest_activity(log).collect()}
+    assert found == {1: ("Tendered", "2025-03-02 07:30:00"), 2: ("Note Added", "None"), 3: ("Tendered", "2025-03-01 08:00:00")}

@@ -16,6 +16,13 @@ def test_distinct_bols_within_bound_and_exact_when_small(spark):
     assert n == 90000 and abs(est - 30000) <= 0.05 * 30000
 
 
+def _near_rank(ordered, q, value):
+    """Whether a rank of `value` is within a hundredth of all from q, or the nearest there is."""
+    n = len(ordered)
+    off = {k + 1: abs(k + 1 - q * n) for k in range(n)}
+    return min(off[k + 1] for k in range(n) if ordered[k] == value) <= max(0.01 * n, min(off.values())) + 1e-9
+
+
 def test_transit_quantiles_are_ranked_values(spark):
     values = [float((i * 7919) % 1000) / 10 - 20 for i in range(3000)]
     transit = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "master_bol_id long, transit_hours double")
@@ -26,8 +33,7 @@ def test_transit_quantiles_are_ranked_values(spark):
         n = len(vals)
         assert out[cid].shipments == n
         for q, got in ((0.5, out[cid].p50_hours), (0.9, out[cid].p90_hours)):
-            ranks = [k + 1 for k, v in enumerate(vals) if v == got]
-            assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n
+            assert _near_rank(vals, q, got)
 
 
 def test_lane_distinct_bols_on_the_sample_tables(spark, data_dir):
@@ -67,5 +73,4 @@ def test_transit_quantiles_on_the_sample_tables(spark, data_dir):
         n = len(vals)
         assert got[carrier].shipments == n
         for q, v in ((0.5, got[carrier].p50_hours), (0.9, got[carrier].p90_hours)):
-            ranks = [k + 1 for k, x in enumerate(vals) if x == v]
-            assert ranks and min(abs(r - q * n) for r in ranks) <= max(0.01 * n, 1)
+            assert _near_rank(vals, q, v)

@@ -70,6 +70,29 @@ def test_event_ingest_drops_repeats_across_restarts(spark, data_dir, scratch):
     assert stored.count() == stored.select("event_id").distinct().count() == n
 
 
+def test_a_new_checkpoint_adds_to_what_is_stored(spark, data_dir, scratch):
+    events = read_table(spark, f"{data_dir}/sf0.001", "status_events")
+    bols = read_table(spark, f"{data_dir}/sf0.001", "bols")
+    store, milestones = I.EventStore(spark, f"{scratch}/events"), I.MilestoneStore(spark, f"{scratch}/ms")
+    for half in (0, 1):
+        events.filter(F.col("event_id") % 2 == half).write.parquet(f"{scratch}/source{half}/part")
+        _run_stream(spark, store, f"{scratch}/source{half}/*", f"{scratch}/events-checkpoint{half}")
+        _run_stream(spark, milestones, f"{scratch}/source{half}/*", f"{scratch}/ms-checkpoint{half}")
+    assert _same(store.events(), events.dropDuplicates(["event_id"]).select(*I.EVENT_COLUMNS))
+    assert _same(milestones.milestones(bols), S.tracking_milestones(events, bols))
+
+
+def test_events_of_one_month_are_written_by_several_tasks(spark, data_dir, scratch):
+    events = read_table(spark, f"{data_dir}/sf0.001", "status_events").withColumn(
+        "create_date", F.lit("2025-03-05 10:00:00").cast("timestamp_ntz")
+    )
+    total = events.select("event_id").distinct().count()
+    store = I.EventStore(spark, f"{scratch}/events", events_per_file=total // 4)
+    store.apply(events, 0)
+    files = store.read().groupBy(F.input_file_name()).agg(F.count("*").alias("n")).collect()
+    assert len(files) >= 4 and max(f.n for f in files) < total / 2
+
+
 def test_replayed_event_batch_is_applied_once(spark, data_dir, scratch):
     events = read_table(spark, f"{data_dir}/sf0.001", "status_events")
     first, second = events.filter(F.col("event_id") % 2 == 0), events.filter(F.col("event_id") % 2 == 1)
