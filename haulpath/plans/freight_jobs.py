@@ -253,7 +253,7 @@ def current_shipment_headers(spark: SparkSession, base_dir: str, table_root: str
     """Upserts the header extract into a stored header table and returns it."""
     table = StoredTable(spark, table_root or new_table_root(spark, "current_shipment_headers"))
     I.upsert_headers(table, _t(spark, base_dir).bols)
-    return table.read()
+    return I.stored_headers(table)
 
 
 def status_event_ingest(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:

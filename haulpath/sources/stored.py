@@ -3,13 +3,14 @@
 A stored table is a folder holding data folders and a commit log:
 
     <root>/data/<seq>-<id>/   the files of one write, in a folder of its own
-    <root>/_log/              one Parquet row per committed write: seq, key, path
+    <root>/_log/              one Parquet row per committed write: seq, key, path, whole
 
 A write puts its files in a new folder and then appends its row to the log;
 readers only see folders named in the log.  A job that stops part way leaves
 at most an unlogged folder that nobody reads.  Nothing is ever deleted or
 overwritten: replacing a table logs a newer version, and a replayed batch
-logs a newer write under the same key, which supersedes the earlier one.
+logs a newer write under the same key, which supersedes the earlier one.  A
+write marked as whole holds all that earlier ones did, so readers start there.
 Every merge in this library is idempotent (newest version wins, set union,
 max and min), so running a job again after a stop produces the same table.
 Only Spark reads and writes are used, so the root can be on any file system
@@ -23,6 +24,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _LOG_SCHEMA = T.StructType(
@@ -30,6 +32,7 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("seq", T.LongType(), False),
         T.StructField("key", T.StringType(), True),
         T.StructField("path", T.StringType(), False),
+        T.StructField("whole", T.BooleanType(), True),
     ]
 )
 
@@ -73,14 +76,18 @@ class StoredTable:
             return None
 
     def entries(self) -> list[tuple[int, str | None, str]]:
-        """The committed writes as (seq, key, path), oldest first.  One row
-        per write, so this stays small."""
+        """The committed writes from the last whole one on, as (seq, key, path),
+        oldest first."""
         log = self._log()
         if log is None:
             return []
+        start = log.where("whole").agg(F.max("seq")).first()[0] or 0
+        log = log.where(F.col("seq") >= start)
         return sorted(((r.seq, r.key, r.path) for r in log.collect()), key=lambda entry: entry[0])
 
-    def write(self, df: DataFrame, key: str | None = None, partition_by: list[str] | None = None) -> tuple[int, str]:
+    def write(
+        self, df: DataFrame, key: str | None = None, partition_by: list[str] | None = None, whole: bool = False
+    ) -> tuple[int, str]:
         """Write `df` into a new folder and commit it; returns (seq, path)."""
         entries = self.entries()
         seq = entries[-1][0] + 1 if entries else 1
@@ -89,7 +96,7 @@ class StoredTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self.spark.createDataFrame([(seq, key, path)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+        self.spark.createDataFrame([(seq, key, path, whole)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_log"
         )
         return seq, path

@@ -8,6 +8,7 @@ from haulpath.streaming.ingest import (
     stored_lane_week_spend,
     stream_path,
     stream_tracking_milestones,
+    stored_headers,
     upsert_headers,
     upsert_lane_week_spend,
 )
@@ -20,6 +21,7 @@ __all__ = [
     "stored_lane_week_spend",
     "stream_path",
     "stream_tracking_milestones",
+    "stored_headers",
     "upsert_headers",
     "upsert_lane_week_spend",
 ]

@@ -14,6 +14,7 @@ deleting a file.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,9 @@ from haulpath.sources.schemas import FISCAL_KEYS, SCHEMAS
 from haulpath.sources.stored import StoredTable
 from haulpath.sources.tables import table_path
 
+#: Writes of a stored table of current values, until they are merged into one.
+MERGE_EVERY = 50
+
 EVENT_COLUMNS = [
     "event_id", "master_bol_id", "detail_code", "shipment_status_id", "create_date", "planned_date",
     "appointment_date", "actual_date", "status_reason", "status_reason_code", "last_updated_ts",
@@ -60,6 +64,13 @@ def _write_key(batch: DataFrame, batch_id: int) -> str:
     return f"{stream or 'batch'}/{batch_id}"
 
 
+def _merge_if_due(table: StoredTable, merge: Callable[[DataFrame], DataFrame], every: int) -> None:
+    """After `every` writes, commit their merged rows as one whole write."""
+    paths = [path for _, _, path in table.entries()]
+    if len(paths) >= every:
+        table.write(merge(table.read_paths(paths)), whole=True)
+
+
 def _run(stream: DataFrame, fn, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -154,6 +165,12 @@ class MilestoneStore:
         """Write the per-shipment milestones of this batch's events."""
         ev = batch.filter(F.col("detail_code") != "X6")
         self.table.write(ev.groupBy(S.KEY).agg(*S.milestone_aggregates(ev)), key=_write_key(batch, batch_id))
+        _merge_if_due(self.table, self._merged, MERGE_EVERY)
+
+    @staticmethod
+    def _merged(stored: DataFrame) -> DataFrame:
+        latest = [F.max(c).alias(c) for c in S.LATEST_CODES]
+        return stored.groupBy(S.KEY).agg(*latest, *[F.min(c).alias(c) for c in S.EARLIEST_CODES])
 
     def milestones(self, bols: DataFrame) -> DataFrame:
         """Current milestones of shipments known in `bols`."""
@@ -161,12 +178,8 @@ class MilestoneStore:
         if df is None:
             cols = ", ".join(f"{c} timestamp_ntz" for c in S.MILESTONE_COLUMNS[1:])
             return self.spark.createDataFrame([], f"master_bol_id bigint, {cols}")
-        merged = df.groupBy(S.KEY).agg(
-            *[F.max(c).alias(c) for c in S.LATEST_CODES],
-            *[F.min(c).alias(c) for c in S.EARLIEST_CODES],
-        )
         known = bols.select(S.KEY).distinct()
-        return S.with_actual_delivery(merged.join(known, S.KEY, "left_semi"))
+        return S.with_actual_delivery(self._merged(df).join(known, S.KEY, "left_semi"))
 
 
 def stream_tracking_milestones(
@@ -186,16 +199,23 @@ def stream_tracking_milestones(
 # --- shipment headers -------------------------------------------------------------------------
 
 
-def upsert_headers(table: StoredTable, bols_batch: DataFrame) -> int:
-    """Merge a batch of raw header versions into the stored header table:
-    the newest load of each shipment wins, and the merged table is committed
-    as the table's next version.  The merge is idempotent, so rerunning it,
-    or resuming after a stop, gives the same table."""
-    incoming = S.shipment_headers(bols_batch)
-    stored = table.read()
-    merged = incoming if stored is None else stored.select(*S.HEADER_COLUMNS).unionByName(incoming)
-    newest = S.first_per_key(merged, S.KEY, [F.col("last_updated_ts").desc()])
-    return table.write(newest)[0]
+def _newest_headers(stored: DataFrame) -> DataFrame:
+    return S.first_per_key(stored.select(*S.HEADER_COLUMNS), S.KEY, [F.col("last_updated_ts").desc()])
+
+
+def upsert_headers(table: StoredTable, bols_batch: DataFrame, merge_every: int = MERGE_EVERY) -> None:
+    """Add a batch of raw header versions to the stored header table.
+
+    Only the batch's own shipments are written; `stored_headers` picks the
+    newest load of each.  Running a batch again, or resuming after a stop,
+    gives the same headers."""
+    table.write(S.shipment_headers(bols_batch))
+    _merge_if_due(table, _newest_headers, merge_every)
+
+
+def stored_headers(table: StoredTable) -> DataFrame:
+    """The current header of every shipment stored so far."""
+    return _newest_headers(table.read_paths([path for _, _, path in table.entries()]))
 
 
 # --- lane-week spend ---------------------------------------------------------------------------
@@ -225,6 +245,15 @@ def upsert_lane_week_spend(table_root: str, charges: DataFrame, sites: DataFrame
     entries = table.entries()
     seq = entries[-1][0] + 1 if entries else 1
     table.write(partial.unionByName(markers).withColumn("_delivery", F.lit(seq).cast("long")))
+    _merge_if_due(table, _latest_deliveries, MERGE_EVERY)
+
+
+def _latest_deliveries(stored: DataFrame) -> DataFrame:
+    """Rows and markers of the latest delivery of each week."""
+    weeks = stored.filter(F.col("_marker")).groupBy("ship_year", "ship_week").agg(F.max("_delivery").alias("_latest"))
+    same = F.col("ship_year").eqNullSafe(F.col("_year")) & F.col("ship_week").eqNullSafe(F.col("_week"))
+    latest = weeks.withColumnsRenamed({"ship_year": "_year", "ship_week": "_week"})
+    return stored.join(latest, same & (F.col("_delivery") == F.col("_latest")), "left_semi")
 
 
 _PARTIAL_TYPES = (
@@ -239,8 +268,7 @@ def stored_lane_week_spend(spark: SparkSession, table_root: str) -> DataFrame:
     """The stored lane-week spend as of the latest delivery of each week."""
     table = StoredTable(spark, table_root)
     df = table.read_paths([path for _, _, path in table.entries()])
-    latest = df.filter(F.col("_marker")).groupBy("ship_year", "ship_week").agg(F.max("_delivery").alias("_delivery"))
-    current = df.filter(~F.col("_marker")).join(latest, ["ship_year", "ship_week", "_delivery"], "left_semi")
+    current = _latest_deliveries(df).filter(~F.col("_marker"))
     return current.groupBy("ship_lane", *FISCAL_KEYS).agg(
         *[F.sum(c).cast("long").alias(c) for c in ("total_trailers", "lh_trailers", "sto_trailers")],
         *[F.sum(c).cast("decimal(28,2)").alias(c) for c in ("total_spend", "lh_spend", "sto_spend")],

@@ -27,17 +27,46 @@ def test_header_upsert_is_order_and_rerun_independent(spark, data_dir, scratch):
     I.upsert_headers(table, late)
     I.upsert_headers(table, early)
     I.upsert_headers(table, early)
-    assert _same(table.read(), expected)
+    assert _same(I.stored_headers(table), expected)
     other = StoredTable(spark, f"{scratch}/headers2")
     I.upsert_headers(other, bols)
     # A stop after writing data but before committing it leaves a folder that readers ignore.
     S.shipment_headers(bols.limit(3)).write.parquet(f"{scratch}/headers2/data/0000000002-stopped")
-    assert _same(other.read(), expected)
+    assert _same(I.stored_headers(other), expected)
     I.upsert_headers(other, bols)
-    assert _same(other.read(), expected)
+    assert _same(I.stored_headers(other), expected)
     assert len(other.entries()) == 2
 
 
+def test_header_upsert_writes_its_own_shipments_until_a_merge(spark, data_dir, scratch):
+    bols = read_table(spark, f"{data_dir}/sf0.001", "bols")
+    table = StoredTable(spark, f"{scratch}/headers")
+    I.upsert_headers(table, bols, merge_every=3)
+    few = bols.filter(F.col("master_bol_id") % 50 == 0)
+    I.upsert_headers(table, few, merge_every=3)
+    assert table.read().count() == few.select("master_bol_id").distinct().count()
+    I.upsert_headers(table, few, merge_every=3)
+    assert len(table.entries()) == 1
+    assert _same(I.stored_headers(table), S.shipment_headers(bols))
+
+
+def test_merged_weeks_and_milestones_stay_the_same(spark, data_dir, scratch, monkeypatch):
+    monkeypatch.setattr(I, "MERGE_EVERY", 2)
+    feed, sites, cal, events, bols = (
+        read_table(spark, f"{data_dir}/sf0.001", n) for n in ("charge_feed", "sites", "fiscal_days", "status_events", "bols")
+    )
+    store = I.MilestoneStore(spark, f"{scratch}/ms")
+    for part in range(3):
+        weeks = feed.filter(F.col("ship_week") % 3 == part)
+        I.upsert_lane_week_spend(f"{scratch}/lws", weeks, sites, cal)
+        store.apply(events.filter(F.col("event_id") % 3 == part), part)
+    assert len(store.table.entries()) == len(StoredTable(spark, f"{scratch}/lws").entries()) == 1
+    dated = feed.filter(F.col("ship_week").isNotNull())
+    expected = W.lane_week_spend(W.shipment_weeks(L.classified_charges(dated, sites), cal))
+    assert _same(I.stored_lane_week_spend(spark, f"{scratch}/lws"), expected)
+    assert _same(store.milestones(bols), S.tracking_milestones(events, bols))
+
+
 def _split_events(spark, data_dir, folder):
     events = read_table(spark, f"{data_dir}/sf0.001", "status_events")
     os.makedirs(folder)
