@@ -7,6 +7,7 @@ whatever the size of the corpus.  The pieces then look up their places.
 
 from __future__ import annotations
 
+import math
 import struct
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
@@ -21,8 +22,8 @@ from haulpath.llm.tokenizing import token_ids
 
 CAPACITY = 2048
 
-#: Pieces of one length are numbered in so many independent shares.
-SHARES = 64
+#: Pieces of one length are numbered in so many independent shares, more where a share would exceed the second number.
+SHARES, SHARE_SIZE = 64, 1_000_000
 
 #: (number of sequences, lengths in each of them)
 Pattern = tuple[int, tuple[int, ...]]
@@ -119,31 +120,37 @@ def pack(cut: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Each sequence holds at most `capacity` tokens without gaps.  Every row gets
     a place, repeated rows one each; an empty input gives no rows."""
-    share = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SHARES)).cast("int")
-    stored = written(cut.withColumn("share", share), "packing")
-    counts = stored.groupBy("length", "share").count().collect()  # capacity x SHARES rows at most
-    by_length: dict[int, int] = defaultdict(int)
-    before = np.zeros((capacity + 1, SHARES), np.int64)
-    for length, number, rows in sorted(counts):
-        before[length, number] = by_length[length]
-        by_length[length] += rows
+    stored = written(cut.withColumn("row", F.monotonically_increasing_id()), "packing")
+    by_length = dict(stored.groupBy("length").count().collect())  # capacity rows at most
+    shares, share_count = np.full(capacity + 1, SHARES), F.lit(SHARES)
+    for length, rows in by_length.items():
+        if rows > SHARES * SHARE_SIZE:
+            shares[length] = math.ceil(rows / SHARE_SIZE)
+            share_count = F.when(F.col("length") == length, int(shares[length])).otherwise(share_count)
+    stored = stored.withColumn("share", F.pmod(F.xxhash64("row"), share_count).cast("int"))
+    own = np.cumsum(shares) - shares  # where the shares of each length begin
+    before = np.zeros(shares.sum(), np.int64)
+    for length, number, rows in stored.groupBy("length", "share").count().collect():
+        before[own[length] + number] = rows
+    ends = np.cumsum(before)
+    before = ends - before - np.repeat((ends - before)[own], shares)
     spark = cut.sparkSession
-    places = spark.sparkContext.broadcast((before, _places(plan(by_length, capacity))))
+    places = spark.sparkContext.broadcast((own, before, _places(plan(by_length, capacity))))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, table = places.value
+        own, before, table = places.value
         keys = (table[:, 0] << 48) + table[:, 1]
         for batch in batches:
             columns = {n: batch.column(n) for n in batch.schema.names}
             length, number, row = (columns.pop(n).to_numpy() for n in ("length", "share", "rank"))
-            rank = first[length, number] + row
+            rank = before[own[length] + number] + row
             at = np.searchsorted(keys, (length << 48) + rank, side="right") - 1
             sequence = table[at, 2] + rank - table[at, 1]
             made = {"length": length, "sequence_id": sequence, "offset": table[at, 3]}
             yield pa.RecordBatch.from_pydict(columns | {k: pa.array(v, pa.int64()) for k, v in made.items()})
 
-    order = Window.partitionBy("length", "share").orderBy("doc_id", "piece")
+    order = Window.partitionBy("length", "share").orderBy("row")
     ranked = stored.withColumn("rank", F.row_number().over(order).cast("long") - 1)
-    kept = [f for f in stored.schema.fields if f.name not in ("length", "share")]
+    kept = [f for f in stored.schema.fields if f.name not in ("length", "share", "row")]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
-    return ranked.mapInArrow(place, f"{schema}, length long, sequence_id long, offset long")
+    return ranked.drop("row").mapInArrow(place, f"{schema}, length long, sequence_id long, offset long")

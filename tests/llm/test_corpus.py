@@ -58,6 +58,18 @@ def test_packing_places_every_piece_without_gaps(spark):
         assert ends[-1] <= 2048 and [o for o, _ in sorted(placed)] == [0, *ends[:-1]]
 
 
+def test_packing_splits_a_frequent_length(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARES", 2)
+    monkeypatch.setattr(packing, "SHARE_SIZE", 10)
+    # Most rows have one length, and many are repeated.
+    lengths = [7] * 300 + [1, 2, 3, 10] * 5
+    cut = spark.createDataFrame([(i % 3, 0, n) for i, n in enumerate(lengths)], "doc_id long, piece int, length long")
+    rows = packing.pack(cut, 10).collect()
+    taken = Counter((r.sequence_id, t) for r in rows for t in range(r.offset, r.offset + r.length))
+    assert Counter(r.length for r in rows) == Counter(lengths)
+    assert max(taken.values()) == 1 and max(t for _, t in taken) < 10
+
+
 def test_packing_plan_holds_all_and_is_tight():
     pick = random.Random(5)
     for _ in range(30):
