@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulpath.llm.storage import written
+from haulpath.llm.workers import in_parts, kept
 
 #: At a similarity of 0.8 a pair shares no key in 7 of 10,000 cases; above, more rarely.
 COLLECTIONS, ROWS = 14, 3
@@ -55,16 +56,13 @@ class _WordHashes(dict):
         return value
 
 
-_WORDS = _WordHashes()
-
-
 def shingle_hashes(text: str | None, width: int) -> np.ndarray:
     """Sorted distinct hashes of all runs of `width` words; of the whole sequence,
     if it is shorter.  Words are split at ASCII white space, A-Z lower-cased."""
     words = (text or "").encode().lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(_WORDS.__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(kept("word hashes", _WordHashes).__getitem__, words), np.uint64, len(words))
     size = min(width, len(words))
     mixed = np.full(len(words) - size + 1, size, np.uint64)
     for i in range(size):
@@ -85,7 +83,7 @@ def _sketch(docs: DataFrame, width: int) -> DataFrame:
     are null for a text without words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             sets = [shingle_hashes(text, width) for text in batch.column(1).to_pylist()]
             made = [
                 pa.array([len(s) for s in sets], pa.int64()),
@@ -271,7 +269,7 @@ def link(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     chosen = docs.select(F.col("doc_id").cast("long").alias("class"), "text").join(candidates, "class", "left_semi")
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             sets = [shingle_hashes(text, width).view(np.int64) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["class", "shingles"])
 

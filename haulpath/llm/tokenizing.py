@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from haulpath.llm.workers import in_parts, kept
+
 #: Chunks kept per worker before the older half makes room: some 250 MB in all.
 CACHED_CHUNKS = 500_000
 
@@ -76,15 +78,10 @@ class ChunkIds(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
-_LOADED: dict[str, ChunkIds] = {}
-
-
 def loaded(definition: str) -> ChunkIds:
     """The tokenizer of this worker process for a definition in JSON."""
     key = hashlib.sha256(definition.encode()).hexdigest()
-    if key not in _LOADED:
-        _LOADED[key] = ChunkIds(definition)
-    return _LOADED[key]
+    return kept(f"chunk ids {key}", lambda: ChunkIds(definition))
 
 
 def token_ids(docs: DataFrame, tokenizer_file: str, end: bytes = b"") -> DataFrame:
@@ -98,7 +95,7 @@ def token_ids(docs: DataFrame, tokenizer_file: str, end: bytes = b"") -> DataFra
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = loaded(definition.value)
-        for batch in batches:
+        for batch in in_parts(batches):
             ids = [chunks.packed(text) + end for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 

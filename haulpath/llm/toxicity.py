@@ -17,12 +17,12 @@ from dataclasses import dataclass
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulpath.llm.storage import written
+from haulpath.llm.workers import kept
 
 #: Labelled documents of each class that the lexicon is learned from, at most.
 TRAINING_DOCUMENTS = 10_000
@@ -170,11 +170,11 @@ def scores(text: Column, model: ToxicityModel) -> Column:
     """Score, from 0 to 1, of each whole text; a null or empty one gets that of a
     text without hits."""
 
-    @F.pandas_udf("double")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        automaton = model.automaton()
+    @F.arrow_udf("double")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        automaton = kept(f"lexicon {model}", model.automaton)
         for batch in batches:
-            yield pd.Series([model.score(model.density(fold(t), automaton)) for t in batch], dtype="float64")
+            yield pa.array([model.score(model.density(fold(t.as_py()), automaton)) for t in batch], pa.float64())
 
     return run(text)
 
