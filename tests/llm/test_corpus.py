@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from haulpath.llm import bpe, chat, licenses, near_duplicates, nearest_neighbours, packing, perplexity, quality_rules, toxicity, url_filter
+from haulpath.llm import bpe, chat, licenses, near_duplicates, nearest_neighbours, packing, perplexity, quality_rules, toxicity, url_filter, workers
 from haulpath.llm.jobs import tokenizer
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row long, words long, score double"
@@ -202,3 +202,10 @@ def test_pipeline_stages_keep_columns_and_drop_only(spark, data_dir, sample):
         docs = kept
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, base)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_workers_keep_one_cache_and_drop_the_others():
+    first = workers.kept("a", dict)
+    assert workers.kept("a", dict) is first
+    workers.kept("b", dict)
+    assert workers.kept("a", dict) is not first
