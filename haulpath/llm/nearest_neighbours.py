@@ -1,30 +1,33 @@
 """Nearest neighbours of a set of query vectors, as a block matrix join.
 
-Vectors are rounded to 8-bit codes.  Queries and candidates are dealt into
-blocks, and each pair of blocks meets in one task as a product of code
-matrices.  The rounding error of every vector is known, so each product bounds
-the true distance from both sides; a pair survives if it could still be among
-the nearest.  Only survivors are measured on the original vectors.
+Queries and candidates are dealt into blocks, and each pair of blocks meets in
+one task as a product of matrices.  The rounding error of a product is bounded,
+so it tells which pairs could be among the nearest.  Only those are measured
+component by component, and only the nearest of each query leave the task,
+however many vectors are equal or almost equal.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from haulpath.llm.storage import written
 
-QUERY_BLOCK = 4_000
+QUERY_BLOCK = 16_000
 CANDIDATE_BLOCK = 40_000
 
-#: Products held at a time.
+#: Components in a block of candidates, which makes blocks of long vectors smaller.
+COMPONENTS = 10_000_000
+
+#: Products, or components of measured pairs, held at a time.
 TILE = 2_000_000
 
 
@@ -34,44 +37,41 @@ def _usable(vector: Column) -> Column:
     return vector.isNotNull() & F.coalesce(finite, F.lit(False)) & F.exists(vector, lambda x: x != 0)
 
 
-def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """8-bit code, step size and rounding error (as a distance) of each vector."""
-    for batch in batches:
-        codes, steps, errors = [], [], []
-        for vector in batch.column(1).to_pylist():
-            v = np.array(vector, np.float64)
-            step = np.abs(v).max() / 127
-            code = np.rint(v / step) if step > 0 else np.zeros(len(v))
-            codes.append(code.astype(np.int8).tobytes())
-            steps.append(step)
-            errors.append(math.sqrt(float(((v - code * step) ** 2).sum())))
-        made = [pa.array(codes, pa.binary()), pa.array(steps, pa.float64()), pa.array(errors, pa.float64())]
-        yield pa.RecordBatch.from_arrays([batch.column(0), *made], ["vec_id", "code", "step", "error"])
-
-
-def _survivors(table: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Pairs of one tile that can be among the `k` nearest of their query."""
-    sides = [table[table["is_query"]], table[~table["is_query"]]]
-    (q, q_step, q_error), (c, c_step, c_error) = (
-        (np.frombuffer(b"".join(s["code"]), np.int8).reshape(len(s), -1), s["step"].to_numpy(), s["error"].to_numpy()) for s in sides
-    )
-    query_id, vec_id = (s["vec_id"].to_numpy() for s in sides)
-    found = []
-    if len(q) and len(c):
-        # 8-bit products add up exactly in single precision for up to 1040 components.
-        kind = np.float32 if q.shape[1] <= 1040 else np.float64
-        c, c_square = c.astype(kind).T, (c.astype(np.float64) ** 2).sum(1) * c_step**2
-        rows = max(1, TILE // len(vec_id))
+def _side(table: pa.Table, query: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors of the queries or of the candidates, by id."""
+    rows = table.filter(pc.equal(table["is_query"], query)).sort_by("vec_id").combine_chunks()
+    parts = [chunk.flatten().to_numpy() for chunk in rows["embedding"].chunks]
+    return rows["vec_id"].to_numpy(), np.concatenate(parts or [np.zeros(0)]).reshape(len(rows), table["size"][0].as_py())
+
+
+def _distances(q: np.ndarray, c: np.ndarray, row: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """Distance of each pair of a row of `q` and a row of `c`."""
+    step = max(1, TILE // q.shape[1])
+    parts = [((q[row[at : at + step]] - c[column[at : at + step]]) ** 2).sum(1) for at in range(0, len(row), step)]
+    return np.sqrt(np.concatenate(parts or [np.zeros(0)]))
+
+
+def _nearest_in_tile(table: pa.Table, k: int) -> pa.Table:
+    """The `k` nearest candidates of each query of one tile."""
+    (query_id, q), (vec_id, c) = _side(table, True), _side(table, False)
+    found = [pd.DataFrame({"query_id": query_id[:0], "vec_id": vec_id[:0], "score": np.zeros(0)})]
+    if len(query_id) and len(vec_id):
+        # Ties go to the smaller id: of equal vectors only the first k can count, and one more as the query may be among them.
+        copies = pd.Series([v.tobytes() for v in c])
+        first = copies.groupby(copies).cumcount().to_numpy() <= k
+        vec_id, q, c = vec_id[first], q.astype(np.float64), c[first].astype(np.float64)
+        q_square, c_square = (q**2).sum(1), (c**2).sum(1)
+        nth, rows = min(k, len(vec_id)) - 1, max(1, TILE // len(vec_id))
         for at in range(0, len(q), rows):
             part = slice(at, at + rows)
-            q_square = (q[part].astype(np.float64) ** 2).sum(1) * q_step[part] ** 2
-            square = q_square[:, None] + c_square - 2 * q_step[part, None] * c_step * (q[part].astype(kind) @ c)
-            near, slack = np.sqrt(np.maximum(square, 0)), q_error[part, None] + c_error + 1e-6 * np.sqrt(q_square[:, None] + c_square)
-            near[query_id[part, None] == vec_id] = np.inf
-            most = np.partition(near + slack, min(k, len(vec_id)) - 1, axis=1)[:, min(k, len(vec_id)) - 1]
-            row, column = np.nonzero((near - slack <= most[:, None]) & np.isfinite(near))
-            found.append(pd.DataFrame({"query_id": query_id[part][row], "vec_id": vec_id[column]}))
-    return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": []}, dtype=np.int64)
+            both = q_square[part, None] + c_square
+            square, slack = both - 2 * (q[part] @ c.T), 1e-15 * (q.shape[1] + 8) * both
+            other = query_id[part, None] != vec_id
+            most = np.partition(np.where(other, square + slack, np.inf), nth, axis=1)[:, nth]
+            row, column = np.nonzero(other & ~(square - slack > most[:, None]))
+            near = pd.DataFrame({"query_id": query_id[part][row], "vec_id": vec_id[column], "score": _distances(q[part], c, row, column)})
+            found.append(near.sort_values(["query_id", "score", "vec_id"]).groupby("query_id").head(k))
+    return pa.Table.from_pandas(pd.concat(found), preserve_index=False)
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
@@ -82,33 +82,25 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     rows if there are fewer candidates.  Vectors that are null, zero, or hold a
     null or non-finite component take no part, and vectors of different length
     do not meet.  Repeated rows with one id count once."""
-    usable = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), is_query.alias("is_query"))
+    single = isinstance(vectors.schema["embedding"].dataType.elementType, FloatType)
+    embedding = F.col("embedding").cast("array<float>" if single else "array<double>")
+    usable = vectors.select(F.col("vec_id").cast("long"), embedding.alias("embedding"), is_query.alias("is_query"))
     usable = written(usable.where(F.col("vec_id").isNotNull() & _usable(F.col("embedding"))).dropDuplicates(["vec_id"]), "vectors")
-    coded = usable.select("vec_id", "embedding").mapInArrow(_encode, "vec_id long, code binary, step double, error double")
-    asked = coded.join(usable.where("is_query").select("vec_id"), "vec_id", "left_semi")
-    counts = usable.agg(F.count("*"), F.count_if("is_query")).first()
-    blocks = [max(1, math.ceil(n / size)) for n, size in zip(counts, (CANDIDATE_BLOCK, QUERY_BLOCK))]
+    rows, queries, longest = usable.agg(F.count("*"), F.count_if("is_query"), F.max(F.size("embedding"))).first()
+    candidate_block = max(1, min(CANDIDATE_BLOCK, COMPONENTS // (longest or 1)))
+    c_blocks, q_blocks = max(1, math.ceil(rows / candidate_block)), max(1, math.ceil(queries / QUERY_BLOCK))
 
     def deal(frame: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int, query: bool) -> DataFrame:
         """Each row in its own block, once for every block of the other side."""
         return frame.select(
             F.lit(query).alias("is_query"),
-            F.octet_length("code").alias("size"),
+            F.size("embedding").alias("size"),
             F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int").alias(own),
             F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other),
-            "vec_id", "code", "step", "error",
+            "vec_id", "embedding",
         )
 
-    tiles = deal(coded, "c", blocks[0], "q", blocks[1], False).unionByName(deal(asked, "q", blocks[1], "c", blocks[0], True))
-    pairs = tiles.groupBy("size", "q", "c").applyInPandas(lambda t: _survivors(t, k), "query_id long, vec_id long")
-    queries = usable.where("is_query").select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
-    squares = F.zip_with("query", "embedding", lambda a, b: (a - b) * (a - b))
-    measured = pairs.join(queries, "query_id").join(usable.select("vec_id", "embedding"), "vec_id").select(
-        "query_id", "vec_id", F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x)).alias("score")
-    )
-
-    def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        best = heapq.nsmallest(k, zip(rows["score"], rows["vec_id"]))
-        return pd.DataFrame({"query_id": rows["query_id"].iloc[0], "rank": range(1, len(best) + 1), "vec_id": [v for _, v in best], "score": [s for s, _ in best]})
-
-    return measured.groupBy("query_id").applyInPandas(merge, "query_id long, rank int, vec_id long, score double")
+    tiles = deal(usable, "c", c_blocks, "q", q_blocks, False).unionByName(deal(usable.where("is_query"), "q", q_blocks, "c", c_blocks, True))
+    near = tiles.groupBy("size", "q", "c").applyInArrow(lambda t: _nearest_in_tile(t, k), "query_id long, vec_id long, score double")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return near.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -7,6 +7,7 @@ import struct
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -126,6 +127,24 @@ def test_nearest_neighbours_equal_brute_force(spark):
     assert len(found) == 6
 
 
+def test_nearest_neighbours_among_copies(spark):
+    made = np.random.default_rng(4).normal(size=(2000, 8))
+    made[::2] = made[0]
+    made[1::4] = made[0] + np.random.default_rng(5).normal(size=(500, 8)) * 1e-6
+    is_query = np.arange(2000) % 100 < 2
+    sides = [(i, v.tolist(), 8, asked) for i, v in enumerate(made) for asked in {False, bool(is_query[i])}]
+    tile = pa.table(dict(zip(("vec_id", "embedding", "size", "is_query"), map(list, zip(*sides)))))
+    assert nearest_neighbours._nearest_in_tile(tile, 5).num_rows == 5 * is_query.sum()
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(made)], "vec_id long, embedding array<double>")
+    found = defaultdict(list)
+    for r in nearest_neighbours.nearest(vectors, F.col("vec_id") % 100 < 2, 5).orderBy("query_id", "rank").collect():
+        found[r.query_id].append(r.vec_id)
+    for query in np.flatnonzero(is_query):
+        distance = np.sqrt(((made - made[query]) ** 2).sum(1))
+        distance[query] = np.inf
+        assert found[query] == np.lexsort((np.arange(2000), distance))[:5].tolist()
+
+
 def test_licences_count_phrases_and_quotations(spark):
     quoted = next(n for n, label in licenses.NOTICES.items() if label == "bsd").split()
     texts = [None, "MIT License, mit-license", "mit x license", " ".join(quoted[:6] + ["also"] + quoted[6:])]
