@@ -154,6 +154,19 @@ def test_licences_count_phrases_and_quotations(spark):
     assert (rows[2].n_base, rows[2].labels, rows[3].base_labels, rows[3].labels) == (0, "", "", "bsd")
 
 
+def test_licences_tell_whole_texts_apart(spark):
+    texts = dict(licenses.licence_texts())
+    warranty = texts["mit"][texts["mit"].index("THE SOFTWARE IS PROVIDED") :]
+    conditions = texts["bsd"][texts["bsd"].index("1. ") : texts["bsd"].index("3. ")]
+    body = texts["gpl"][texts["gpl"].index("1. Source Code.") : texts["gpl"].index("3. Protecting")]
+    notice = "You can redistribute it and/or modify it under the terms of the GNU {} General Public License."
+    long = " ".join(prose(7, 200))
+    asked = [warranty, conditions, notice.format("Lesser"), notice.format("Other"), texts["agpl"], texts["mpl"], body, long]
+    rows = {r.doc_id: r.labels for r in licenses.scan(table(spark, asked), phrases={"mit license": "mit"}, notices={**licenses.NOTICES, long: "own"}).collect()}
+    assert [rows[i] for i in (0, 1, 2, 3, 4, 5, 7)] == ["mit", "bsd", "lgpl", "", "agpl", "mpl", "own"]
+    assert "gpl" in rows[6].split(",")
+
+
 def test_url_rules_prefer_the_longest(spark):
     rules = {"com/": "allow", "bad.com/x/": "block"}
     urls = [None, "no address", "https://A.bad.COM/x/1?q", "http://bad.com/y", "http://notbad.com/x/", "ftp://z.org"]
