@@ -8,6 +8,8 @@ if the text as a whole is too short or repeats itself.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +17,22 @@ from pyspark.sql import functions as F
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 
-#: A line fails if more than this share of its characters are symbols (separators of menus among them) ...
-MAX_SYMBOLS = 0.05
-#: ... or if it has at most this many characters and one of the phrases.
+#: Punctuation: a line fails if it has at least so many marks (neither letters, digits nor spaces) and they are more than this share of its characters ...
+MIN_MARKS, MAX_MARKS = 8, 0.15
+#: ... or if it has at least so many and nothing else ...
+MIN_ALONE = 4
+#: ... or if so many words follow each other without the end of a sentence.
+MAX_UNENDED = 60
+SENTENCE_END = ".!?:;\u2026\u3002\uff01\uff1f\u0964\u061f\u06d4"
+
+#: Navigation: a line fails if it has at least so many separators, and at most so many characters for each ...
+MIN_SEPARATORS, ITEM_LENGTH = 2, 30
+SEPARATOR = r"\s[|>\u00bb\u203a\u00b7\u2022\u2192]+(?=\s)"
+#: ... or if it has only words with a capital and no sentence, at least MENU of them or on one of at least MENU such lines in a row.
+MENU = 4
+NOT_TITLES = r"[^\p{L}\p{M}\s'\u2019&/-]|(?:^|\s)[^\p{Lu}\s&/-]"
+
+#: Boilerplate: a line fails if it has at most this many characters and one of the phrases.
 BOILERPLATE_LENGTH = 120
 BOILERPLATE = ("all rights reserved", "accept cookies", "cookie policy", "privacy policy", "terms of use", "enable javascript", "click here", "sign up for")
 
@@ -74,10 +89,40 @@ def _symbols(text: Column) -> Column:
     return F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", ""))
 
 
-def _line_passes(line: Column) -> Column:
-    shouted = F.contains(line, F.lit("!!")) & (F.upper(line) == line)
-    boilerplate = (F.length(line) <= BOILERPLATE_LENGTH) & F.lower(line).rlike("|".join(BOILERPLATE))
-    return (_symbols(line) <= MAX_SYMBOLS * F.length(line)) & ~shouted & ~boilerplate
+def _punctuation_fails(line: Column) -> Column:
+    marks = F.length(F.regexp_replace(line, r"[\p{L}\p{M}\p{N}\p{Z}\s]+", ""))
+    alone = ~line.rlike(r"[\p{L}\p{N}]")
+    unended = (F.length(line) > 2 * MAX_UNENDED) & ~line.rlike(f"[{SENTENCE_END}]") & (F.size(F.split(line, SPACE)) > MAX_UNENDED)
+    return _let(marks, lambda n: ((n >= MIN_MARKS) & (n > MAX_MARKS * F.length(line))) | ((n >= MIN_ALONE) & alone)) | unended
+
+
+def _separated(line: Column) -> Column:
+    """A menu whose short items stand between separators."""
+    return _let(F.regexp_count(line, F.lit(SEPARATOR)), lambda n: (n >= MIN_SEPARATORS) & (F.length(line) <= ITEM_LENGTH * (n + 1)))
+
+
+def _titles(line: Column) -> Column:
+    """Number of words of a line on which all have a capital and no sentence stands, else 0."""
+    return F.when(line.rlike(NOT_TITLES), 0).otherwise(F.regexp_count(line, F.lit(r"\p{L}\S*")))
+
+
+def _in_menu(titles: Column, at: Column) -> Column:
+    """Whether line `at` has enough titles itself or with the lines around it."""
+    row = [F.coalesce(F.get(titles, at + k) > 0, F.lit(False)) for k in range(1 - MENU, MENU)]
+    runs = [reduce(and_, row[first : first + MENU]) for first in range(MENU)]
+    return (F.get(titles, at) >= MENU) | ((F.get(titles, at) > 0) & reduce(or_, runs))
+
+
+def _boilerplate(line: Column) -> Column:
+    return (F.length(line) <= BOILERPLATE_LENGTH) & F.lower(line).rlike("|".join(BOILERPLATE))
+
+
+def _passing(lines: Column) -> Column:
+    """The lines that no rule fails."""
+    return _let(
+        F.transform(lines, _titles),
+        lambda titles: F.filter(lines, lambda line, at: ~(_in_menu(titles, at) | _boilerplate(line) | _separated(line) | _punctuation_fails(line))),
+    )
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -105,7 +150,7 @@ def judge(docs: DataFrame) -> DataFrame:
             _symbols(F.col("body")).cast("long").alias("n_symbols"),
             _let(with_word, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("n_dup_lines"),
             _repeated_words(F.col("words")).alias("n_repeat_words"),
-            F.array_join(F.filter(lines, _line_passes), "\n").alias("clean_text"),
+            F.array_join(_passing(lines), "\n").alias("clean_text"),
             F.length("body").alias("length"),
         )
     )

@@ -100,6 +100,17 @@ def test_quality_rules_on_odd_texts(spark):
     assert quality_rules.clean(table(spark, texts)).columns == table(spark, []).columns
 
 
+def test_quality_rules_cut_menus_and_marks_but_not_lists(spark):
+    clean = " ".join(prose(1, 60)) + "."
+    bad = ["Home About Contact Login", "Home\nAbout Us\nContact\nLogin", "Home > Shop > Shoes", "----", "????", "....", "so??? many!!! marks### here", " ".join(prose(2, 80))]
+    good = ["# Summary", "* milk", "Up 5%", "About Us", "Bread $2.50", "Tom & Ann went home"]
+    shopping = "\n".join(f"* {word}" for word in prose(3, 20))
+    rows = {r.document.doc_id: r for r in quality_rules.judge(table(spark, [*(f"{clean}\n{line}" for line in bad + good), shopping])).collect()}
+    assert [rows[i].clean_text for i in range(len(bad))] == [clean] * len(bad)
+    assert [rows[len(bad) + i].clean_text for i in range(len(good))] == [f"{clean}\n{line}" for line in good]
+    assert rows[len(bad + good)].kept and rows[len(bad + good)].clean_text == shopping
+
+
 def test_near_duplicates_link_what_is_alike(spark):
     base = prose(4, 200)
     near = [base[:i] + ["changed"] + base[i + 1 :] for i in range(5, 65, 3)]
