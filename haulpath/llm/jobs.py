@@ -8,7 +8,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulpath.llm import bpe, licenses, near_duplicates, nearest_neighbours, packing, perplexity, quality_rules, toxicity, url_filter
+from haulpath.llm import (
+    bpe, centroids, licenses, near_duplicates, nearest_neighbours, packing, perplexity, quality_rules, token_files,
+    toxicity, url_filter,
+)
 from haulpath.sources.tables import table_path
 
 
@@ -92,6 +95,19 @@ def similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     return nearest_neighbours.nearest(read(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0)
 
 
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Eight clusters of the vectors with 64 components."""
+    return centroids.cluster(read(spark, base_dir, "embeddings"))
+
+
+def document_token_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the ids of every document to files, and tell from these where each one lies."""
+    files = token_files.write(read(spark, base_dir, "documents"), tokenizer("word_bpe_49k.json"), end_id=1)
+    return token_files.read(files).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licences that each document names or quotes."""
     return licenses.scan(read(spark, base_dir, "documents"))
