@@ -5,8 +5,9 @@ one length.  A file holds them as fixed-size lists, so a training process maps i
 into memory and takes any sequence and its mask by number without copying.  Each
 file starts with a new document; only its last sequence is filled up.
 
-Columns: `ids`; `mask`, with 0 for filling, 1 for a token and 2 for the first
-token of a document; and `doc_ids`, the documents that begin in the sequence.
+Columns: `ids`, of 16 bits where the vocabulary allows it; two masks of one bit a
+token, `mask` for tokens that are not filling and `first` for those that start a
+document; and `doc_ids`, the documents that begin in the sequence.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from haulpath.llm.storage import written
 from haulpath.llm.tokenizing import loaded
@@ -32,35 +34,26 @@ LENGTH = 2048
 #: Sequences in one record batch of a file.
 BATCH = 256
 
-FILLING, TOKEN, FIRST = 0, 1, 2
 
-
-def _schema(length: int) -> pa.Schema:
-    return pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length)), ("doc_ids", pa.list_(pa.int64()))])
-
-
-def _record_batches(documents: Iterator[tuple[int, bytes]], length: int, rows: int) -> Iterator[pa.RecordBatch]:
+def _record_batches(documents: Iterator[tuple[int, bytes]], id_type: str, length: int, rows: int) -> Iterator[pa.RecordBatch]:
     """Documents one after another, as batches of `rows` whole sequences."""
-    schema, ids, starts, doc_ids = _schema(length), bytearray(), [], []
+    ids, starts, doc_ids = bytearray(), [], []
     step = rows * length
 
     def cut(tokens: int) -> pa.RecordBatch:
         """The first `tokens` tokens, filled up to whole sequences."""
         rows = -(-tokens // length)
         begun = np.searchsorted(starts, tokens)
-        mask = np.zeros(rows * length, np.uint8)
-        mask[:tokens] = TOKEN
-        mask[starts[:begun]] = FIRST
-        values = np.zeros(rows * length, np.uint32)
+        values, mask, first = (np.zeros(rows * length, kind) for kind in (id_type, bool, bool))
         values[:tokens] = np.frombuffer(ids, "<u4", tokens)
+        mask[:tokens], first[starts[:begun]] = True, True
         ends = np.searchsorted(starts[:begun], np.arange(rows + 1) * length).astype(np.int32)
         batch = pa.RecordBatch.from_arrays(
             [
-                pa.FixedSizeListArray.from_arrays(pa.array(values), length),
-                pa.FixedSizeListArray.from_arrays(pa.array(mask), length),
+                *(pa.FixedSizeListArray.from_arrays(pa.array(flat), length) for flat in (values, mask, first)),
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(doc_ids[:begun], pa.int64())),
             ],
-            schema=schema,
+            ["ids", "mask", "first", "doc_ids"],
         )
         del doc_ids[:begun], ids[: 4 * tokens]
         starts[:] = [start - tokens for start in starts[begun:]]
@@ -84,7 +77,9 @@ def write(docs: DataFrame, tokenizer_file: str, end_id: int, length: int = LENGT
     folder under names of their own, so those of a lost task are never listed.
     Gives `part` (the order of the files), `path`, `sequences` and `tokens`."""
     with open(tokenizer_file, encoding="utf-8") as source:
-        definition = docs.sparkSession.sparkContext.broadcast(source.read())
+        text = source.read()
+    definition = docs.sparkSession.sparkContext.broadcast(text)
+    id_type = "uint16" if max(Tokenizer.from_str(text).get_vocab_size(), end_id + 1) <= 2**16 else "uint32"
     root, end = new_table_root(docs.sparkSession, "token-files"), struct.pack("<I", end_id)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +89,7 @@ def write(docs: DataFrame, tokenizer_file: str, end_id: int, length: int = LENGT
             for batch in in_parts(batches)
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
         )
-        made = _record_batches(documents, length, batch_rows)
+        made = _record_batches(documents, id_type, length, batch_rows)
         first = next(made, None)
         if first is None:
             return
@@ -106,7 +101,7 @@ def write(docs: DataFrame, tokenizer_file: str, end_id: int, length: int = LENGT
             while first is not None:
                 writer.write_batch(first)
                 sequences += first.num_rows
-                tokens += int(np.count_nonzero(first.column(1).flatten().to_numpy()))
+                tokens += first.column(1).flatten().true_count
                 first = next(made, None)
         yield pa.RecordBatch.from_pydict({"part": [part], "path": [path], "sequences": [sequences], "tokens": [tokens]})
 
@@ -122,12 +117,11 @@ def opened(path: str) -> pa.ipc.RecordBatchFileReader:
     return pa.ipc.open_file(pa.memory_map(name) if local else system.open_input_file(name))
 
 
-def sequence(file: pa.ipc.RecordBatchFileReader, number: int) -> tuple[np.ndarray, np.ndarray]:
+def sequence(file: pa.ipc.RecordBatchFileReader, number: int) -> tuple[pa.Array, pa.BooleanArray]:
     """Ids and mask of one sequence of an open file, as views of the file's memory."""
     rows = file.get_batch(0).num_rows
     batch = file.get_batch(number // rows)
-    ids, mask = (batch.column(c)[number % rows].values.to_numpy() for c in ("ids", "mask"))
-    return ids, mask
+    return batch.column("ids")[number % rows].values, batch.column("mask")[number % rows].values
 
 
 def _documents(file: pa.ipc.RecordBatchFileReader) -> Iterator[tuple[int, bytes]]:
@@ -135,9 +129,8 @@ def _documents(file: pa.ipc.RecordBatchFileReader) -> Iterator[tuple[int, bytes]
     doc_id, parts = None, []
     for number in range(file.num_record_batches):
         batch = file.get_batch(number)
-        ids, mask = (batch.column(c).flatten().to_numpy() for c in ("ids", "mask"))
-        ids = ids[: np.count_nonzero(mask)]
-        starts = np.flatnonzero(mask == FIRST)
+        ids = batch.column("ids").flatten().to_numpy()[: batch.column("mask").flatten().true_count].astype("<u4")
+        starts = np.flatnonzero(batch.column("first").flatten().to_numpy(zero_copy_only=False))
         bounds = [*starts.tolist(), len(ids)]
         parts.append(ids[: bounds[0]].tobytes())
         for begun, start, stop in zip(batch.column("doc_ids").flatten().to_pylist(), bounds, bounds[1:]):

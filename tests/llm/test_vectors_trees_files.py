@@ -149,7 +149,7 @@ def test_token_files_give_back_every_document(spark):
         for number in range(listed.sequences):
             ids, mask = token_files.sequence(file, number)
             assert len(ids) == len(mask) == 16
-            taken += ids[mask != token_files.FILLING].tolist()
+            taken += ids.filter(mask).to_pylist()
     assert taken == stream
 
 
@@ -163,4 +163,4 @@ def test_random_access_does_not_copy(spark):
     listed = token_files.write(docs, tokenizer("word_bpe_49k.json"), end_id=1).first()
     assert os.path.exists(listed.path) and listed.tokens == 2 * 5001
     ids, mask = token_files.sequence(token_files.opened(listed.path), 2)
-    assert not ids.flags.owndata and not mask.flags.owndata and np.flatnonzero(mask == token_files.FIRST).tolist() == [5001 - 2 * 2048]
+    assert not ids.to_numpy().flags.owndata and ids.type == "uint16" and mask.true_count == 2048
