@@ -393,18 +393,28 @@ def _source_tag() -> Column:
 
 
 def sto_ledger(
-    charges: DataFrame, sites: DataFrame, current_year: int = CURRENT_YEAR, prior_year: int = PRIOR_YEAR
+    charges: DataFrame,
+    sites: DataFrame,
+    current_year: int = CURRENT_YEAR,
+    prior_year: int = PRIOR_YEAR,
+    merge_alike: bool = True,
 ) -> DataFrame:
     """The stock-transfer ledger: the three transfer feeds classified by their
     yearly rules, lanes resolved, each tagged with its source (year and
     feed), deduplicated on the ledger columns and stacked.  Unclassified
-    rows stay, so the ledger reconciles to the feeds."""
+    rows stay, so the ledger reconciles to the feeds.
+
+    Charges can differ only in columns that the ledger does not keep.  Without
+    `merge_alike` each of them stays, and only re-sent rows are dropped, so that
+    sums over the ledger equal those over the feeds."""
+    transfers = charges if merge_alike else charges.filter(F.col("feed").isin(*STO_FEEDS)).distinct()
     stacked = (
-        classify_sto_feeds(charges, current_year, prior_year)
+        classify_sto_feeds(transfers, current_year, prior_year)
         .withColumn("source_table", _source_tag())
         .withColumnRenamed("amount", "settlement_total")
     )
-    return with_lane(stacked, sites).select(*STO_LEDGER_COLUMNS).distinct()
+    ledger = with_lane(stacked, sites).select(*STO_LEDGER_COLUMNS)
+    return ledger.distinct() if merge_alike else ledger
 
 
 def lh_ledger(charges: DataFrame, sites: DataFrame, current_year: int = CURRENT_YEAR) -> DataFrame:
@@ -516,3 +526,35 @@ def charge_class_totals(charges: DataFrame, current_year: int = CURRENT_YEAR, pr
         F.sum("trl").cast("long").alias("trailers"),
         F.sum("amount").cast("decimal(28,2)").alias("spend"),
     )
+
+
+# --- facilities without a site -----------------------------------------------------------------
+
+
+def _bare(name: str) -> Column:
+    """A name in lower case without white space; NULL counts as empty."""
+    return F.regexp_replace(F.lower(F.coalesce(F.col(name), F.lit(""))), r"\s+", "")
+
+
+def unresolved_facilities(charges: DataFrame, sites: DataFrame) -> DataFrame:
+    """Facility names and ZIPs of charges that no site has, with their charges and
+    spend, and the site of that ZIP whose name is spelled most alike.
+
+    A charge counts once for a facility, also if it is both its ends.  Charges are
+    summed per facility before any join, so a busy one is a single row there."""
+    ends = F.array_distinct(
+        F.array(*(F.struct(F.col(f"{end}_name").alias("facility_name"), F.substring_index(f"{end}_zip", "-", 1).alias("zip_5")) for end in ("origin", "dest")))
+    )
+    facilities = (
+        charges.select("amount", F.explode(ends).alias("end"))
+        .groupBy("end.facility_name", "end.zip_5")
+        .agg(F.count(F.lit(1)).alias("charges"), F.sum("amount").cast("decimal(28,2)").alias("amount"))
+    )
+    known = sites.select(F.col("c1").alias("facility_name"), "zip_5").distinct()
+    unknown = facilities.join(known, ["facility_name", "zip_5"], "left_anti")
+    nearby = unknown.join(known.withColumnRenamed("facility_name", "site_name"), "zip_5", "left")
+    edits = F.levenshtein(_bare("facility_name"), _bare("site_name"))
+    best = F.min(F.when(F.col("site_name").isNotNull(), F.struct(edits.alias("edits"), F.col("site_name"))))
+    return nearby.groupBy("facility_name", "zip_5", "charges", "amount").agg(best.alias("best")).select(
+        "facility_name", "zip_5", "charges", "amount", F.col("best.site_name").alias("suggested_name"), F.col("best.edits").alias("edits")
+    )

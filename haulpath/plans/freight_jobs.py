@@ -12,7 +12,7 @@ from haulpath.operators import ledgers as L
 from haulpath.operators import tracking as K
 from haulpath.operators import variance as V
 from haulpath.plans import params as P
-from haulpath.sources import FreightTables, SCHEMAS, StoredTable, new_table_root, read_stored, replace_table, reset_staging
+from haulpath.sources import FreightTables, SCHEMAS, StoredTable, new_table_root, publish_view, read_stored, replace_table, reset_staging
 from haulpath.streaming import ingest as I
 
 
@@ -140,18 +140,23 @@ def lane_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _mix_metrics(t: FreightTables) -> DataFrame:
-    measures = _measures(t).filter(F.col("fiscal_yr_id").isin(P.BASE_YEAR, P.CURRENT_YEAR))
+def _mix_metrics(t: FreightTables, stored: dict[str, str] | None = None) -> DataFrame:
+    """Period metrics of the compared years, from the feeds or from the stored fact."""
+    measures = V.fact_measures(read_stored(t.spark, stored["lane_week_fact"])) if stored else _measures(t)
+    measures = measures.filter(F.col("fiscal_yr_id").isin(P.BASE_YEAR, P.CURRENT_YEAR))
     return V.period_metrics(measures, W.lane_go_live(t.lanes, P.AS_OF))
 
 
-def mix_waterfall(spark: SparkSession, base_dir: str) -> DataFrame:
-    return V.mix_waterfall(_mix_metrics(_t(spark, base_dir)), P.BASE_YEAR, P.CURRENT_YEAR)
+def mix_waterfall(
+    spark: SparkSession, base_dir: str, stored: dict[str, str] | None = None, rate_cap: float | None = V.RATE_CAP, sort: bool = True
+) -> DataFrame:
+    """The mix waterfall.  `stored` are the paths that `run_freight_refresh` gives;
+    with them the report reads the stored fact instead of the feeds."""
+    return V.mix_waterfall(_mix_metrics(_t(spark, base_dir), stored), P.BASE_YEAR, P.CURRENT_YEAR, sort, rate_cap)
 
 
 def go_live_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    wf = V.mix_waterfall(_mix_metrics(_t(spark, base_dir)), P.BASE_YEAR, P.CURRENT_YEAR, sort=False)
-    return V.go_live_summary(wf)
+    return V.go_live_summary(mix_waterfall(spark, base_dir, sort=False))
 
 
 def pair_years(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -194,8 +199,24 @@ def reconcile_cost_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     return _reconciled(_t(spark, base_dir)).select(*V.RECONCILE_COLUMNS)
 
 
-def cost_waterfall(spark: SparkSession, base_dir: str) -> DataFrame:
-    return V.cost_waterfall(_reconciled(_t(spark, base_dir), with_go_live=True), P.BASE_YEAR, P.CURRENT_YEAR)
+def stored_charges(spark: SparkSession, stored: dict[str, str]) -> DataFrame:
+    """Classified charges of the two stored ledgers."""
+    return L.ledger_charges(read_stored(spark, stored["sto_ledger"]), read_stored(spark, stored["lh_ledger"]))
+
+
+def cost_waterfall(
+    spark: SparkSession, base_dir: str, stored: dict[str, str] | None = None, rate_cap: float | None = V.RATE_CAP, sort: bool = True
+) -> DataFrame:
+    """The cost waterfall.  `stored` are the paths that `run_freight_refresh` gives;
+    with them the report reads the stored ledgers and fact instead of the feeds."""
+    t = _t(spark, base_dir)
+    parts = (stored_charges(spark, stored), V.fact_measures(read_stored(spark, stored["lane_week_fact"]))) if stored else None
+    return V.cost_waterfall(_reconciled(t, with_go_live=True, parts=parts), P.BASE_YEAR, P.CURRENT_YEAR, sort, rate_cap)
+
+
+def lane_go_live_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return V.go_live_effect(V.period_metrics(_measures(t)), t.lanes, t.fiscal_days, P.BASE_YEAR, P.CURRENT_YEAR)
 
 
 def lane_cost_trends(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -234,7 +255,7 @@ def run_freight_refresh(spark: SparkSession, base_dir: str, root: str) -> dict[s
         t.charge_feed.filter(F.col("ship_year") != P.CURRENT_YEAR)
     )
     paths = {name: f"{root}/{name}" for name in ("sto_ledger", "lh_ledger", "lane_week_fact")}
-    replace_table(L.sto_ledger(feeds, t.sites), paths["sto_ledger"], ["ship_year"])
+    replace_table(L.sto_ledger(feeds, t.sites, merge_alike=False), paths["sto_ledger"], ["ship_year"])
     replace_table(L.lh_ledger(feeds, t.sites), paths["lh_ledger"], ["ship_year"])
     charges = L.ledger_charges(read_stored(spark, paths["sto_ledger"]), read_stored(spark, paths["lh_ledger"]))
     spend = W.lane_week_spend(W.shipment_weeks(charges, t.fiscal_days))
@@ -249,6 +270,43 @@ def freight_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_stored(spark, paths["lane_week_fact"])
 
 
+def publish_year_over_year(spark: SparkSession, base_dir: str, stored: dict[str, str], root: str) -> dict[str, DataFrame]:
+    """Build the three yearly reports from the stored ledgers and fact, store each
+    under `root`, and publish it as a view of its own name."""
+    reports = {}
+    builders = {
+        "cost_waterfall": lambda: cost_waterfall(spark, base_dir, stored, sort=False),
+        "mix_waterfall": lambda: mix_waterfall(spark, base_dir, stored, sort=False),
+        "go_live_summary": lambda: V.go_live_summary(reports["mix_waterfall"]),
+    }
+    for name, build in builders.items():
+        replace_table(build(), f"{root}/{name}")
+        reports[name] = read_stored(spark, f"{root}/{name}")
+        publish_view(reports[name], name)
+    return reports
+
+
+def year_over_year_refresh(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Refresh the ledgers and the fact, publish the yearly reports from them, and
+    return what each fiscal period of the reports covers."""
+    root = root or new_table_root(spark, "year_over_year_refresh")
+    reports = publish_year_over_year(spark, base_dir, run_freight_refresh(spark, base_dir, root), root)
+    return V.waterfall_periods(reports["cost_waterfall"], reports["mix_waterfall"])
+
+
+def ledger_spend_reconciliation(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Refresh the ledgers, and compare their spend with the published cost waterfall."""
+    root = root or new_table_root(spark, "ledger_spend_reconciliation")
+    stored = run_freight_refresh(spark, base_dir, root)
+    reports = publish_year_over_year(spark, base_dir, stored, root)
+    return V.ledger_gaps(stored_charges(spark, stored), reports["cost_waterfall"], P.BASE_YEAR, P.CURRENT_YEAR)
+
+
+def unresolved_facilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return L.unresolved_facilities(t.charge_feed, t.sites)
+
+
 def current_shipment_headers(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
     """Upserts the header extract into a stored header table and returns it."""
     table = StoredTable(spark, table_root or new_table_root(spark, "current_shipment_headers"))

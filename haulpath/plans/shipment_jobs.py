@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from haulpath.operators import deliveries as D
 from haulpath.operators import reports as R
 from haulpath.operators import shipments as S
 from haulpath.operators import tracking as K
@@ -240,3 +241,31 @@ def hot_shipment_events(spark: SparkSession, base_dir: str, k: int = P.HOT_SHIPM
 
 def invoice_total_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     return K.invoice_total_mismatch(_t(spark, base_dir).pricesheets)
+
+
+def shipment_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return D.shipment_timeline(D.timeline_entries(S.shipment_headers(t.bols), t.activities, t.status_events))
+
+
+def shipment_eta(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    milestones = S.tracking_milestones(t.status_events, t.bols)
+    features = D.load_features(t.bols, t.carriers, S.stop_address(t.addresses, "shipper"), S.stop_address(t.addresses, "consignee"))
+    return D.shipment_eta(milestones, S.transit_times(milestones), features)
+
+
+def shipment_compliance(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return D.shipment_compliance(
+        S.shipment_headers(t.bols),
+        S.tracking_milestones(t.status_events, t.bols),
+        S.stop_address(t.addresses, "shipper"),
+        S.stop_address(t.addresses, "consignee"),
+    )
+
+
+def freight_accrual(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    invoices = S.latest_invoice(S.invoice_charges(t.pricesheets))
+    return D.freight_accrual(S.tracking_milestones(t.status_events, t.bols), invoices, t.carriers, t.fiscal_days)

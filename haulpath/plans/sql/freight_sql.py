@@ -601,6 +601,7 @@ pcx AS (
 
 _COST_SUMS = ("cogs", "lh_cogs", "sto_cogs", "cost", "lh_cost", "sto_cost", "truckload_lh_cost", "truckload_sto_cost",
               "ltl_cost", "trailers", "cube", "weight")
+_COST_MEASURES = _COST_SUMS + ("total_truckload_cost", "freight_share", "cost_per_trailer", "cube_per_trailer")
 
 
 def _pct(m: str) -> str:
@@ -637,7 +638,7 @@ ym AS (
 ),
 ym2 AS (
   SELECT *, truckload_lh_cost + truckload_sto_cost AS total_truckload_cost,
-    CASE WHEN cogs = 0 THEN 0 ELSE cost / cogs END AS fs,
+    CASE WHEN cogs = 0 THEN 0 ELSE cost / cogs END AS freight_share,
     CASE WHEN trailers = 0 THEN 0 ELSE cost / trailers END AS cost_per_trailer,
     CASE WHEN trailers = 0 THEN 0 ELSE cube / trailers END AS cube_per_trailer
   FROM ym
@@ -649,15 +650,15 @@ pr AS (
     coalesce(b.data_status, 'Missing 2024') AS data_status_base, coalesce(c.data_status, 'Missing 2025') AS data_status_current,
     CASE WHEN b.data_status = 'Complete Data' AND c.data_status = 'Complete Data' THEN 'Complete'
          WHEN b.year IS NULL THEN '2025 Only' WHEN c.year IS NULL THEN '2024 Only' ELSE 'Partial Data' END AS data_completeness,
-    {", ".join(f"coalesce(b.{m}, 0) AS {m}_base, coalesce(c.{m}, 0) AS {m}_current" for m in _COST_SUMS + ("total_truckload_cost", "fs", "cost_per_trailer", "cube_per_trailer"))}
+    {", ".join(f"coalesce(b.{m}, 0) AS {m}_base, coalesce(c.{m}, 0) AS {m}_current" for m in _COST_MEASURES)}
   FROM b FULL OUTER JOIN c ON b.ship_lane = c.ship_lane AND b.period = c.period
 ),
 cap AS (
   SELECT *, (cogs_base < 10000 OR cogs_current < 10000) AS low FROM pr
 ),
 ef AS (
-  SELECT *, CASE WHEN low AND fs_base > 0.5 THEN 0.5 ELSE fs_base END AS r0c,
-    CASE WHEN low AND fs_current > 0.5 THEN 0.5 ELSE fs_current END AS r1c
+  SELECT *, CASE WHEN low AND freight_share_base > 0.5 THEN 0.5 ELSE freight_share_base END AS r0c,
+    CASE WHEN low AND freight_share_current > 0.5 THEN 0.5 ELSE freight_share_current END AS r1c
   FROM cap
 ),
 fx AS (
@@ -672,21 +673,14 @@ fy AS (SELECT *, fcogs_leverage - cost_per_trailer_rate_impact AS mvl_util_impac
 SELECT lane, fiscal_period, go_live_flag, data_status_base, data_status_current, data_completeness,
   CASE WHEN cogs_base < 10000 OR cogs_current < 10000 THEN 'Low' WHEN cogs_base < 50000 OR cogs_current < 50000 THEN 'Medium'
        ELSE 'High' END AS volume_confidence,
-  cogs_base, cogs_current, {_pct('cogs')}, lh_cogs_base, lh_cogs_current, {_pct('lh_cogs')},
-  sto_cogs_base, sto_cogs_current, {_pct('sto_cogs')}, cost_base, cost_current, total_cost_diff, {_pct('cost')},
-  lh_cost_base, sto_cost_base, truckload_lh_cost_base, truckload_sto_cost_base, total_truckload_cost_base, ltl_cost_base,
-  lh_cost_current, sto_cost_current, truckload_lh_cost_current, truckload_sto_cost_current, total_truckload_cost_current,
-  ltl_cost_current, {_pct('lh_cost')}, {_pct('sto_cost')}, cube_base, cube_current, {_pct('cube')},
-  weight_base, weight_current, {_pct('weight')}, fs_base AS freight_pct_cogs_base, fs_current AS freight_pct_cogs_current,
-  cogs_volume_effect, fcogs_leverage, cost_per_trailer_rate_impact, mvl_util_impact,
-  total_cost_diff - (cogs_volume_effect + cost_per_trailer_rate_impact + mvl_util_impact) - fcogs_leverage AS waterfall_check,
-  total_cost_diff - (cogs_volume_effect + cost_per_trailer_rate_impact + mvl_util_impact) AS waterfall_residual,
-  trailers_base, trailers_current, {_pct('trailers')}, cost_per_trailer_base, cost_per_trailer_current,
-  cube_per_trailer_base, cube_per_trailer_current, {_pct('cube_per_trailer')},
   CASE WHEN cost_current - cost_base < 0 THEN 'Savings' WHEN cost_current - cost_base > 0 THEN 'Cost Increase'
        ELSE 'No Change' END AS cost_trend,
-  CASE WHEN fs_current < fs_base THEN 'Improved Efficiency' WHEN fs_current > fs_base THEN 'Decreased Efficiency'
-       ELSE 'No Change in Efficiency' END AS efficiency_trend
+  CASE WHEN freight_share_current < freight_share_base THEN 'Improved Efficiency'
+       WHEN freight_share_current > freight_share_base THEN 'Decreased Efficiency' ELSE 'No Change in Efficiency' END AS efficiency_trend,
+  {", ".join(f"{m}_base, {m}_current, {m}_current - {m}_base AS {m}_change, {_pct(m)}" for m in _COST_MEASURES)},
+  cogs_volume_effect, fcogs_leverage, cost_per_trailer_rate_impact, mvl_util_impact,
+  total_cost_diff - (cogs_volume_effect + cost_per_trailer_rate_impact + mvl_util_impact) - fcogs_leverage AS waterfall_check,
+  total_cost_diff - (cogs_volume_effect + cost_per_trailer_rate_impact + mvl_util_impact) AS waterfall_residual
 FROM fy"""
 
 _PAIR_MEASURES = ("trailers", "cost", "lh_cost", "sto_cost", "cogs", "lh_cogs", "sto_cogs", "cube", "weight",

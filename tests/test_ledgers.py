@@ -114,3 +114,22 @@ def test_feed_checks_count_repeats_and_quarantine_each_failed_check(spark):
             row.unmatched_dest) == (4, 1, 1, 1, 1, 0, 1)
     checks = sorted(r.failed_check for r in L.charge_feed_quarantine(failures).collect())
     assert checks == ["cancelled", "null_amount", "null_bol", "repeat", "unmatched_dest"]
+
+
+def test_unresolved_facilities_get_the_site_spelled_most_alike(spark):
+    sites = [{"c1": name, "zip_5": code} for name, code in (("Dock A", "111"), ("Dock A", "111"), ("Dock B", "111"), ("Other", "222"))]
+    ends = [
+        ("Dock A", "111-9", "dockb", "111-0", "5.00"),  # the origin is known
+        ("dockb", "111", "dockb", "111", "7.00"),  # both ends are one facility
+        ("dock c", "111", None, "222", None),  # a tie, and a name that is missing
+        ("Dock A", "333", "Dock A", None, "1.00"),
+    ]
+    feed = [dict(zip(("origin_name", "origin_zip", "dest_name", "dest_zip"), row), amount=row[4] and Decimal(row[4])) for row in ends]
+    found = L.unresolved_facilities(table(spark, "charge_feed", feed), table(spark, "sites", sites)).collect()
+    assert {tuple(r) for r in found} == {
+        ("dockb", "111", 2, Decimal("12.00"), "Dock B", 0),
+        ("dock c", "111", 1, None, "Dock A", 1),
+        (None, "222", 1, None, "Other", 5),
+        ("Dock A", "333", 1, Decimal("1.00"), None, None),
+        ("Dock A", None, 1, Decimal("1.00"), None, None),
+    }
