@@ -1,15 +1,17 @@
 """Nearest neighbours of a set of query vectors, as a block matrix join.
 
 Queries and candidates are dealt into blocks, and each pair of blocks meets in
-one task as a product of matrices.  The rounding error of a product is bounded,
-so it tells which pairs could be among the nearest.  Only those are measured
-component by component, and only the nearest of each query leave the task,
-however many vectors are equal or almost equal.
+one task.  There every vector becomes 8-bit codes, and a product of the codes
+gives all distances up to what rounding to codes can change.  Only pairs that
+could be among the nearest within these bounds are measured on the original
+vectors, a portion at a time.  A heap per query holds the nearest so far, so
+only they leave the task, however many vectors are equal or almost equal.
 """
 
 from __future__ import annotations
 
 import math
+from heapq import heappush, heappushpop
 
 import numpy as np
 import pandas as pd
@@ -44,34 +46,56 @@ def _side(table: pa.Table, query: bool) -> tuple[np.ndarray, np.ndarray]:
     return rows["vec_id"].to_numpy(), np.concatenate(parts or [np.zeros(0)]).reshape(len(rows), table["size"][0].as_py())
 
 
-def _distances(q: np.ndarray, c: np.ndarray, row: np.ndarray, column: np.ndarray) -> np.ndarray:
-    """Distance of each pair of a row of `q` and a row of `c`."""
-    step = max(1, TILE // q.shape[1])
-    parts = [((q[row[at : at + step]] - c[column[at : at + step]]) ** 2).sum(1) for at in range(0, len(row), step)]
-    return np.sqrt(np.concatenate(parts or [np.zeros(0)]))
+class Codes:
+    """Vectors rounded to whole multiples, from -127 to 127, of a step of their own."""
+
+    def __init__(self, vectors: np.ndarray):
+        step = np.maximum(np.abs(vectors).max(1, initial=0), np.finfo(float).tiny) / 127
+        codes = np.rint(vectors / step[:, None])
+        rounded = codes * step[:, None]
+        self.step, self.square = step, (rounded**2).sum(1)
+        #: How far each vector lies from its rounded form.
+        self.off = np.sqrt(((vectors - rounded) ** 2).sum(1))
+        # Single precision holds every product of codes exactly as long as it stays below 2**24.
+        self.codes = codes.astype(np.float32 if vectors.shape[1] * 127**2 < 2**24 else np.float64)
+
+    def bounds(self, part: slice, others: Codes) -> tuple[np.ndarray, np.ndarray]:
+        """The least and the greatest distance that each pair can have."""
+        squares = self.square[part, None] + others.square
+        product = (self.codes[part] @ others.codes.T).astype(np.float64)
+        between = squares - 2 * self.step[part, None] * others.step * product
+        slack, off = 1e-14 * squares, (self.off[part, None] + others.off) * (1 + 1e-9)
+        return np.sqrt(np.maximum(between - slack, 0)) - off, np.sqrt(np.maximum(between, 0) + slack) + off
 
 
 def _nearest_in_tile(table: pa.Table, k: int) -> pa.Table:
     """The `k` nearest candidates of each query of one tile."""
     (query_id, q), (vec_id, c) = _side(table, True), _side(table, False)
-    found = [pd.DataFrame({"query_id": query_id[:0], "vec_id": vec_id[:0], "score": np.zeros(0)})]
+    heaps: list[list[tuple[float, int]]] = [[] for _ in query_id]
     if len(query_id) and len(vec_id):
         # Ties go to the smaller id: of equal vectors only the first k can count, and one more as the query may be among them.
         copies = pd.Series([v.tobytes() for v in c])
         first = copies.groupby(copies).cumcount().to_numpy() <= k
         vec_id, q, c = vec_id[first], q.astype(np.float64), c[first].astype(np.float64)
-        q_square, c_square = (q**2).sum(1), (c**2).sum(1)
-        nth, rows = min(k, len(vec_id)) - 1, max(1, TILE // len(vec_id))
+        q_codes, c_codes = Codes(q), Codes(c)
+        nth, rows, portion = min(k, len(vec_id)) - 1, max(1, TILE // len(vec_id)), max(1, TILE // q.shape[1])
         for at in range(0, len(q), rows):
             part = slice(at, at + rows)
-            both = q_square[part, None] + c_square
-            square, slack = both - 2 * (q[part] @ c.T), 1e-15 * (q.shape[1] + 8) * both
+            least, most = q_codes.bounds(part, c_codes)
             other = query_id[part, None] != vec_id
-            most = np.partition(np.where(other, square + slack, np.inf), nth, axis=1)[:, nth]
-            row, column = np.nonzero(other & ~(square - slack > most[:, None]))
-            near = pd.DataFrame({"query_id": query_id[part][row], "vec_id": vec_id[column], "score": _distances(q[part], c, row, column)})
-            found.append(near.sort_values(["query_id", "score", "vec_id"]).groupby("query_id").head(k))
-    return pa.Table.from_pandas(pd.concat(found), preserve_index=False)
+            limit = np.partition(np.where(other, most, np.inf), nth, axis=1)[:, nth]
+            row, column = np.nonzero(other & ~(least > limit[:, None]))
+            for start in range(0, len(row), portion):
+                query, near = at + row[start : start + portion], column[start : start + portion]
+                found = pd.DataFrame({"query": query, "score": np.sqrt(((q[query] - c[near]) ** 2).sum(1)), "vec_id": vec_id[near]})
+                found = found.sort_values(["query", "score", "vec_id"]).groupby("query").head(k)
+                for index, score, candidate in zip(*(found[name].tolist() for name in found)):
+                    # The farthest is on top, and of equally far ones the greatest id.
+                    add = heappush if len(heaps[index]) < k else heappushpop
+                    add(heaps[index], (-score, -candidate))
+    near = [(query, -candidate, -score) for query, heap in zip(query_id.tolist(), heaps) for score, candidate in heap]
+    columns = zip(*near) if near else ([], [], [])
+    return pa.table([pa.array(values, kind) for values, kind in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], ["query_id", "vec_id", "score"])
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
@@ -81,11 +105,13 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     `query_id, rank, vec_id, score`, nearest first, ties to the smaller id; fewer
     rows if there are fewer candidates.  Vectors that are null, zero, or hold a
     null or non-finite component take no part, and vectors of different length
-    do not meet.  Repeated rows with one id count once."""
+    do not meet.  Repeated rows with one id count once; if their vectors differ, the
+    smallest in order of components does."""
     single = isinstance(vectors.schema["embedding"].dataType.elementType, FloatType)
     embedding = F.col("embedding").cast("array<float>" if single else "array<double>")
     usable = vectors.select(F.col("vec_id").cast("long"), embedding.alias("embedding"), is_query.alias("is_query"))
-    usable = written(usable.where(F.col("vec_id").isNotNull() & _usable(F.col("embedding"))).dropDuplicates(["vec_id"]), "vectors")
+    usable = usable.where(F.col("vec_id").isNotNull() & _usable(F.col("embedding")))
+    usable = written(usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"), F.bool_or("is_query").alias("is_query")), "vectors")
     rows, queries, longest = usable.agg(F.count("*"), F.count_if("is_query"), F.max(F.size("embedding"))).first()
     candidate_block = max(1, min(CANDIDATE_BLOCK, COMPONENTS // (longest or 1)))
     c_blocks, q_blocks = max(1, math.ceil(rows / candidate_block)), max(1, math.ceil(queries / QUERY_BLOCK))

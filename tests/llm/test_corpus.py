@@ -156,6 +156,26 @@ def test_nearest_neighbours_among_copies(spark):
         assert found[query] == np.lexsort((np.arange(2000), distance))[:5].tolist()
 
 
+def test_codes_bound_every_distance():
+    pick = np.random.default_rng(6)
+    for dims in (1, 3, 64, 1100):
+        q, c = (pick.normal(size=(40, dims)) * 10.0 ** pick.integers(-6, 6, (40, 1)) for _ in range(2))
+        c[:10] = q[:10] * (1 + 1e-9)
+        least, most = nearest_neighbours.Codes(q).bounds(slice(5, 30), nearest_neighbours.Codes(c))
+        distance = np.sqrt(((q[5:30, None] - c) ** 2).sum(2))
+        assert (least <= distance).all() and (distance <= most).all()
+
+
+def test_nearest_neighbours_of_odd_tables(spark):
+    schema = "vec_id long, embedding array<float>, score string, rank int"
+    asked = F.col("vec_id") % 2 == 0
+    assert nearest_neighbours.nearest(spark.createDataFrame([], schema), asked).count() == 0
+    # Repeated rows count once, and of two vectors with one id the smaller one does.
+    rows = [(2, [1.0, 0.0], "x", 7)] * 3 + [(3, [9.0, 0.0], "x", 7), (3, [4.0, 0.0], "x", 7), (5, [1.0], "x", 7), (None, [1.0, 1.0], "x", 7)]
+    found = nearest_neighbours.nearest(spark.createDataFrame(rows, schema), asked).collect()
+    assert [tuple(r) for r in found] == [(2, 1, 3, 3.0)]
+
+
 def test_licences_count_phrases_and_quotations(spark):
     quoted = next(n for n, label in licenses.NOTICES.items() if label == "bsd").split()
     texts = [None, "MIT License, mit-license", "mit x license", " ".join(quoted[:6] + ["also"] + quoted[6:])]
