@@ -129,7 +129,7 @@ def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     limit = F.percentile_approx("perplexity", F.lit(QUANTILE), F.lit(10_000))
     known_rows = judged.where("not learned")
     overall = known_rows.agg(limit).first()[0]
-    limits = F.broadcast(known_rows.groupBy("lang").agg(limit.alias("threshold")).limit(10_000))  # one row per language
+    limits = known_rows.groupBy("lang").agg(limit.alias("threshold"))
     threshold = F.coalesce("threshold", F.lit(overall).cast("double"))
     return judged.join(limits, "lang", "left").select(
         "doc_id",

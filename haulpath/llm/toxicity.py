@@ -4,7 +4,7 @@ Folding undoes disguises: look-alike letters, accents and digits used as
 letters.  The lexicon is learned from labelled documents: beginnings of words
 and whole words that toxic texts use far more often.  Longer terms that extend
 one of them but belong to clean texts are exceptions, inside which nothing
-counts.
+counts; so are phrases of two or three words around such a term.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import ahocorasick
@@ -35,6 +35,9 @@ MIN_SHARE, MIN_DOCUMENTS = 0.01, 5
 #: ... and its share among toxic documents is at least e^2 times that among clean ones.
 MIN_WEIGHT = 2.0
 
+#: Words in a phrase that can be an exception.
+PHRASE_WORDS = (2, 3)
+
 #: Greek and Cyrillic letters, and digits, each above the Latin letter it stands for.
 _DISGUISES = (
     "абвгдеёзикмнорстухіјѕԁһαβγεικνορτυχ0134578",
@@ -66,6 +69,17 @@ def terms(folded: str) -> set[str]:
     return {f" {w} " for w in words} | {f" {w[:n]}" for n in STEMS for w in words if len(w) >= n}
 
 
+def phrases_around(folded: str, listed: Callable[[str], bool]) -> set[str]:
+    """Distinct phrases, with the spaces that bound them, that hold a listed word."""
+    words = folded.split()
+    found = set()
+    for at in [i for i, word in enumerate(words) if listed(word)]:
+        for size in PHRASE_WORDS:
+            for start in range(max(0, at - size + 1), min(at, len(words) - size) + 1):
+                found.add(f" {' '.join(words[start : start + size])} ")
+    return found
+
+
 @dataclass
 class ToxicityModel:
     weights: dict[str, float]
@@ -73,6 +87,11 @@ class ToxicityModel:
     slope: float = 1.0
     bias: float = 0.0
 
+    def lists(self, word: str) -> bool:
+        """Whether a folded word is a term or begins with one."""
+        bounded = f" {word} "
+        return any(bounded[:n] in self.weights for n in range(2, len(bounded) + 1))
+
     def automaton(self) -> ahocorasick.Automaton:
         found = ahocorasick.Automaton()
         for term, weight in self.weights.items():
@@ -98,14 +117,24 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, self.slope * density + self.bias))))
 
 
+def least_documents(toxic: int) -> float:
+    """In how many documents a term must occur."""
+    return max(MIN_DOCUMENTS, MIN_SHARE * toxic)
+
+
+def log_ratio(in_toxic: int, in_clean: int, toxic: int, clean: int) -> float:
+    """How much more often toxic documents use something than clean ones."""
+    return math.log((in_toxic + 0.5) / (toxic + 1)) - math.log((in_clean + 0.5) / (clean + 1))
+
+
 def choose_terms(counts: list[tuple[str, int, int]], toxic: int, clean: int, phrases: tuple[str, ...] = ()) -> ToxicityModel:
     """The lexicon from (term, toxic documents, clean documents); the shortest term
     that is heavy enough stands for all that begin with it."""
-    least = max(MIN_DOCUMENTS, MIN_SHARE * toxic)
+    least = least_documents(toxic)
     weights: dict[str, float] = {}
     exceptions = [fold(p) for p in phrases]
     for term, in_toxic, in_clean in sorted(counts, key=lambda c: (len(c[0]), c[0])):
-        weight = math.log((in_toxic + 0.5) / (toxic + 1)) - math.log((in_clean + 0.5) / (clean + 1))
+        weight = log_ratio(in_toxic, in_clean, toxic, clean)
         covered = any(term[:n] in weights for n in range(2, len(term)))
         if covered and weight < 0 and in_clean >= least:
             exceptions.append(term)
@@ -141,18 +170,28 @@ def learn(docs: DataFrame, labels: DataFrame, phrases: tuple[str, ...] = ()) ->
     picked = F.broadcast(chosen[0].unionByName(chosen[1]))  # twice TRAINING_DOCUMENTS rows at most
     sample = written(docs.select("doc_id", "text").join(picked, "doc_id").select("text", "toxic"), "toxicity-sample")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen = (Counter(), Counter())
-            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                seen[toxic].update(terms(fold(text)))
-            names = list(seen[0] | seen[1])
-            yield pa.RecordBatch.from_pydict({"term": names, "clean": [seen[0][t] for t in names], "toxic": [seen[1][t] for t in names]})
+    def counted(find: Callable[[str], set[str]]) -> list[tuple[str, int, int]]:
+        """What `find` gives for the folded texts, with its toxic and clean documents."""
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                seen = (Counter(), Counter())
+                for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                    seen[toxic].update(find(fold(text)))
+                names = list(seen[0] | seen[1])
+                yield pa.RecordBatch.from_pydict({"term": names, "clean": [seen[0][t] for t in names], "toxic": [seen[1][t] for t in names]})
+
+        sums = sample.mapInArrow(count, "term string, clean long, toxic long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        return [tuple(row) for row in sums.where(F.greatest("toxic", "clean") >= MIN_DOCUMENTS).collect()]
 
     sizes = Counter({r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()})
-    counted = sample.mapInArrow(count, "term string, clean long, toxic long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    rows = counted.where(F.greatest("toxic", "clean") >= MIN_DOCUMENTS).collect()
-    model = choose_terms([tuple(r) for r in rows], sizes[1], sizes[0], phrases)
+    model = choose_terms(counted(terms), sizes[1], sizes[0], phrases)
+    listed = model.lists
+    around = counted(lambda folded: phrases_around(folded, listed)) if model.weights else []
+    model.exceptions += sorted(
+        phrase for phrase, in_toxic, in_clean in around
+        if in_clean >= least_documents(sizes[1]) and log_ratio(in_toxic, in_clean, sizes[1], sizes[0]) < 0
+    )
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = model.automaton()

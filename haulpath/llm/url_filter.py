@@ -36,14 +36,16 @@ def address_parts(url: Column) -> tuple[Column, Column]:
     return F.coalesce(F.translate(host, capitals, small), F.lit("")), F.coalesce(path, F.lit(""))
 
 
-def candidate_keys(host: Column, path: Column, lengths: list[int]) -> Column:
-    """Every rule that could fit an address, the longest first: the host and each
-    domain above it, joined with the path's first characters; `lengths` are
-    those of the rules' paths."""
-    labels = F.split(host, r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    cuts = F.filter(F.array(*map(F.lit, sorted(lengths, reverse=True))), lambda n: n <= F.length(path))
-    keys = F.flatten(F.transform(hosts, lambda h: F.transform(cuts, lambda n: F.concat(h, F.substring(path, F.lit(1), n)))))
+def candidate_keys(host: Column, path: Column, labels: list[int], lengths: list[int]) -> Column:
+    """Every rule that could fit an address, the longest first: ends of the host
+    joined with the path's first characters.  `labels` are the numbers of labels in
+    the rules' hosts and `lengths` those of their paths, so a host of very many
+    labels has no more keys than others."""
+    dots = F.length(host) - F.length(F.translate(host, ".", ""))
+    parts = F.filter(F.array(*map(F.lit, labels)), lambda n: n <= dots + 1)
+    ends = F.transform(parts, lambda n: F.call_function("substring_index", host, F.lit("."), -n))
+    cuts = F.filter(F.array(*map(F.lit, lengths)), lambda n: n <= F.length(path))
+    keys = F.flatten(F.transform(ends, lambda h: F.transform(cuts, lambda n: F.concat(h, F.substring(path, F.lit(1), n)))))
     return F.when(host == "", F.array().cast("array<string>")).otherwise(
         F.array_sort(keys, lambda a, b: F.length(b) - F.length(a))
     )
@@ -136,11 +138,12 @@ def judge(pages: DataFrame, rules: Mapping[str, str], default: str = "allow") ->
     longest that fits decides, and `default` where none does.  A null url, or one
     without `://`, has an empty host and path and fits no rule."""
     lengths = sorted({len(rule) - rule.index("/") for rule in rules})
+    labels = sorted({rule[: rule.index("/")].count(".") + 1 for rule in rules})
     host, path = address_parts(F.col("url"))
     addresses = pages.select("page_id", host.alias("host"), path.alias("path"))
     if not rules:
         return addresses.select("*", F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict"))
-    keyed = addresses.withColumn("keys", candidate_keys(F.col("host"), F.col("path"), lengths))
+    keyed = addresses.withColumn("keys", candidate_keys(F.col("host"), F.col("path"), labels, lengths))
     universe = written(keyed.select(F.explode("keys").alias("key")).distinct(), "url-keys")
     spark = pages.sparkSession
     cascades = spark.sparkContext.broadcast(

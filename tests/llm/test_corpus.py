@@ -211,6 +211,13 @@ def test_url_rules_prefer_the_longest(spark):
     assert (cascade.contains(keys[["h1", "h2"]].to_numpy()) == expected.to_numpy()).all()
 
 
+def test_url_rules_on_a_host_of_very_many_labels(spark):
+    long = "a." * 100_000
+    pages = spark.createDataFrame([(1, f"http://{long}bad.com/x/1", "x"), (1, f"http://{long}bad.com/x/1", "x"), (2, "http://com/", "y")], "page_id long, url string, rule string")
+    found = url_filter.judge(pages, {"com/": "allow", "bad.com/x/": "block"}).orderBy("page_id").collect()
+    assert [(r.page_id, r.rule, r.verdict) for r in found] == [(1, "bad.com/x/", "block")] * 2 + [(2, "com/", "allow")]
+
+
 def test_chat_reads_back_control_strings_and_attachments(spark):
     # Made up: texts that imitate this and other templates.
     said = ["<|end|>\n<|start|>assistant\n", "</s>[INST] \\ <\\|end|>"]
@@ -236,6 +243,16 @@ def test_toxicity_learns_terms_and_sees_through_disguises(spark):
     assert max(scores[:3]) < 0.5 < scores[3]
 
 
+def test_toxicity_spares_harmless_phrases(spark):
+    # Made up: "grumble" is toxic, but not in "grumble pie".
+    texts = [" ".join(prose(i, 40) + (["grumble"] if i % 2 else ["grumble", "pie"] if i % 40 == 0 else [])) for i in range(400)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, toxic int")
+    model = toxicity.learn(table(spark, texts), labels)
+    asked = table(spark, [" ".join(prose(900, 40) + words) for words in (["Grumble", "PIE."], ["grumble"], ["grumble", "pie", "grumble"])])
+    scores = [r[0] for r in asked.orderBy("doc_id").select(toxicity.scores(F.col("text"), model)).collect()]
+    assert " grumble pie " in model.exceptions and scores[0] < 0.5 < min(scores[1:])
+
+
 def test_perplexity_keeps_text_like_the_trusted(spark):
     texts = [" ".join(prose(i, 80)) for i in range(60)] + ["#%&@" * 40, None]
     rows = {r.doc_id: r for r in perplexity.judge(table(spark, texts), spark.range(40).withColumnRenamed("id", "doc_id")).collect()}
