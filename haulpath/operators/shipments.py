@@ -129,18 +129,26 @@ def _signed_degrees(degrees: str, direction: str, negative: str) -> Column:
     return F.when(F.col(direction) == negative, -value).otherwise(value)
 
 
-def stop_address(addresses: DataFrame, role: str, with_addr_type: bool = False) -> DataFrame:
+def _stop_columns(prefix: str = "") -> list[Column]:
+    """The columns of a stop, with signed decimal coordinates."""
+    same = ("location_code", "name", "address_line_1", "address_line_2", "city", "postal_code", "country_code", "addr_type")
+    columns = {name: F.col(name) for name in same} | {
+        "state": F.col("state_province"),
+        "lat": _signed_degrees("lat_degrees", "lat_direction", "S"),
+        "lng": _signed_degrees("long_degrees", "long_direction", "W"),
+    }
+    return [columns[name].alias(f"{prefix}{name}") for name in (*STOP_COLUMNS, "addr_type")]
+
+
+STOP_COLUMNS = [
+    "location_code", "name", "address_line_1", "address_line_2", "city", "state", "postal_code", "country_code", "lat", "lng",
+]
+
+
+def stop_address(addresses: DataFrame, role: str) -> DataFrame:
     """Stops of one role ('shipper' or 'consignee', exact) with signed decimal
     coordinates: micro-degrees / 1e6, negated for south and west."""
-    cols = [
-        KEY, "location_code", "name", "address_line_1", "address_line_2", "city",
-        F.col("state_province").alias("state"), "postal_code", "country_code",
-        _signed_degrees("lat_degrees", "lat_direction", "S").alias("lat"),
-        _signed_degrees("long_degrees", "long_direction", "W").alias("lng"),
-    ]
-    if with_addr_type:
-        cols.append("addr_type")
-    return addresses.filter(F.col("shipment_addr_type") == role).select(*cols)
+    return addresses.filter(F.col("shipment_addr_type") == role).select(KEY, *_stop_columns()).select(KEY, *STOP_COLUMNS)
 
 
 def package_summary(shipments: DataFrame) -> DataFrame:
@@ -403,6 +411,10 @@ PLANT_DEFAULTS = {
 }
 
 
+def _plant_columns() -> list[Column]:
+    return [F.coalesce(F.col(src), F.lit(d)).alias(n) for n, (src, d) in PLANT_DEFAULTS.items()]
+
+
 def plant_lookup(addresses: DataFrame, carriers: DataFrame, sites: DataFrame, role: str = "consignee") -> DataFrame:
     """DC, market, plant id, business and cross-dock flag at one end of each
     truckload shipment, matched to sites by exact facility name."""
@@ -414,7 +426,7 @@ def plant_lookup(addresses: DataFrame, carriers: DataFrame, sites: DataFrame, ro
     site = sites.select(F.col("c1").alias("name"), *[src for src, _ in PLANT_DEFAULTS.values()])
     return (
         stops.join(site, "name", "left")
-        .select(KEY, *[F.coalesce(F.col(src), F.lit(d)).alias(n) for n, (src, d) in PLANT_DEFAULTS.items()])
+        .select(KEY, *_plant_columns())
         .distinct()
     )
 
@@ -449,33 +461,75 @@ def cost_center(addresses: DataFrame, sites: DataFrame) -> DataFrame:
 # --- the wide view -------------------------------------------------------------------------
 
 
-def _prefixed(df: DataFrame, prefix: str, keep: tuple[str, ...] = (KEY,)) -> DataFrame:
-    return df.select(*[F.col(c).alias(c if c in keep else f"{prefix}{c}") for c in df.columns])
+def shipment_stops(addresses: DataFrame, carriers: DataFrame, sites: DataFrame) -> DataFrame:
+    """Everything that the view takes from a shipment's stops, as one row of lists:
+    both ends, their plants (of truckloads), and regions and cost centres of the
+    destination.  Each list has what the operator of that name gives for a shipment.
+
+    The stops are read once.  Facilities are few, so they meet the stops before
+    these are shuffled to their shipments."""
+    plants = sites.groupBy(F.col("c1").alias("name")).agg(F.collect_set(F.struct(*_plant_columns())).alias("plants"))
+    regions = sites.groupBy(F.col("state").alias("state_province")).agg(F.collect_set(F.struct("region", "division")).alias("regions"))
+    centers = sites.groupBy(F.col("loc_code").alias("location_code")).agg(F.collect_set(F.struct("dc_report", "cc_report")).alias("centers"))
+    no_plant = F.array(F.struct(*(F.lit(default).alias(name) for name, (_, default) in PLANT_DEFAULTS.items())))
+    no_region = F.array(F.struct(F.lit(None).cast("string").alias("region"), F.lit(None).cast("string").alias("division")))
+    rows = addresses.join(plants, "name", "left").join(regions, "state_province", "left").join(centers, "location_code", "left")
+
+    def listed(role: str, value: Column) -> Column:
+        return F.collect_list(F.when(F.col("shipment_addr_type") == role, value))
+
+    def distinct(role: str, values: Column) -> Column:
+        return F.array_distinct(F.flatten(listed(role, values)))
+
+    def plants_of(role: str, prefix: str) -> Column:
+        return distinct(role, F.transform(F.coalesce("plants", no_plant), lambda p: F.struct(*(p[n].alias(f"{prefix}{n}") for n in PLANT_DEFAULTS))))
+
+    def region(found: Column) -> Column:
+        return F.struct(
+            F.coalesce(found["region"], F.lit("No Region")).alias("dest_region"),
+            F.coalesce(found["division"], F.lit("No Division")).alias("dest_division"),
+            F.col("state_province").alias("region_state"),
+        )
+
+    lists = rows.filter(F.col("shipment_addr_type").isin("shipper", "consignee")).groupBy(KEY).agg(
+        listed("shipper", F.struct(*_stop_columns("origin_"))).alias("origins"),
+        listed("consignee", F.struct(*_stop_columns("dest_"))).alias("destinations"),
+        plants_of("shipper", "o_").alias("origin_plants"),
+        plants_of("consignee", "d_").alias("dest_plants"),
+        distinct("consignee", F.transform(F.coalesce("regions", no_region), region)).alias("dest_regions"),
+        distinct("consignee", F.col("centers")).alias("cost_centers"),
+    )
+    truckload = truckload_shipments(carriers).withColumn("truckload", F.lit(True))
+    kept = {name: F.when(F.col("truckload"), F.col(name)) for name in ("origin_plants", "dest_plants")}
+    return lists.join(truckload, KEY, "left").withColumns(kept).drop("truckload")
+
+
+STOP_LISTS = ("origins", "destinations", "origin_plants", "dest_plants", "dest_regions", "cost_centers")
+
+
+def _first_in_list(stops: DataFrame, name: str) -> Column:
+    """A list cut to its first element by all fields in turn, NULLs last."""
+    fields = stops.schema[name].dataType.elementType.names
+
+    def keyed(element: Column) -> Column:
+        keys = [part for i, f in enumerate(fields) for part in (element[f].isNull().alias(f"n{i}"), element[f].alias(f"k{i}"))]
+        return F.struct(*keys, element.alias("element"))
+
+    return F.when(F.size(name) > 0, F.array(F.array_min(F.transform(name, keyed))["element"]))
 
 
 def shipment_parts(t) -> dict[str, DataFrame]:
     """The per-shipment parts of the wide view, computed from input tables
     `t` (anything with the table names as attributes)."""
-    weights = shipment_weights(t.shipments)
-    carrier = responsible_carrier(t.carriers)
-    origin = _prefixed(stop_address(t.addresses, "shipper", with_addr_type=True), "origin_")
-    dest = _prefixed(stop_address(t.addresses, "consignee", with_addr_type=True), "dest_")
     return {
-        "weights": weights,
-        "carrier": carrier,
-        "origin": origin,
-        "dest": dest,
+        "weights": shipment_weights(t.shipments),
+        "carrier": responsible_carrier(t.carriers),
+        "stops": shipment_stops(t.addresses, t.carriers, t.sites),
         "packages": package_summary(t.shipments),
         "invoice": latest_invoice(invoice_charges(t.pricesheets)),
         "refs": reference_summary(t.bol_refs),
         "tracking": tracking_with_reasons(t.status_events),
-        "origin_plant": _prefixed(plant_lookup(t.addresses, t.carriers, t.sites, "shipper"), "o_"),
-        "dest_plant": _prefixed(plant_lookup(t.addresses, t.carriers, t.sites, "consignee"), "d_"),
         "gl": gl_account(t.pricesheets, t.charge_feed),
-        "region": region_lookup(t.addresses, t.sites).select(
-            KEY, F.col("region").alias("dest_region"), F.col("division").alias("dest_division")
-        ),
-        "cost_center": cost_center(t.addresses, t.sites),
         "activity": latest_activity(t.activities),
     }
 
@@ -524,11 +578,11 @@ MASTER_COLUMNS = [
 
 def _assemble(header: DataFrame, parts: dict[str, DataFrame], fiscal_days: DataFrame, one_per_bol: bool = False) -> DataFrame:
     df = header
-    for name in (
-        "weights", "carrier", "origin", "dest", "packages", "invoice", "refs", "activity",
-        "tracking", "origin_plant", "dest_plant", "gl", "region", "cost_center",
-    ):
-        df = df.join(parts[name], KEY, "left")
+    for part in parts.values():
+        df = df.join(part, KEY, "left")
+    # One row per combination of what the lists hold, as joins with them would give.
+    for name in STOP_LISTS:
+        df = df.select("*", F.inline_outer(name)).drop(name)
     if one_per_bol:
         smallest = "array_min(filter({0}, x -> x.reason IS NOT NULL)).reason"
         df = df.withColumns(
@@ -608,12 +662,7 @@ def shipment_master_per_bol(t) -> DataFrame:
     parts["carrier"] = first_per_key(
         parts["carrier"], KEY, [F.col(c).asc_nulls_last() for c in ("carrier_id", "scac", "mode", "distance_miles", "service_days")]
     )
-    for role in ("origin", "dest"):
-        cols = [c for c in parts[role].columns if c != KEY]
-        parts[role] = first_per_key(parts[role], KEY, [F.col(c).asc_nulls_last() for c in cols])
-    for name in ("origin_plant", "dest_plant", "region", "cost_center"):
-        cols = [c for c in parts[name].columns if c != KEY]
-        parts[name] = first_per_key(parts[name], KEY, [F.col(c).asc_nulls_last() for c in cols])
+    parts["stops"] = parts["stops"].withColumns({name: _first_in_list(parts["stops"], name) for name in STOP_LISTS})
     return _assemble(_header(t.bols), parts, t.fiscal_days, one_per_bol=True)
 
 

@@ -1,6 +1,8 @@
 """Plan shape: jobs stay inside the JVM (no Python UDF), never form a
 Cartesian product, and push filters and column pruning into the scans."""
 
+import re
+
 import pytest
 
 from haulpath.plans import freight_jobs, shipment_jobs
@@ -34,3 +36,8 @@ def test_scan_reads_only_needed_columns_with_pushed_filter(spark, data_dir):
 def test_weekly_spend_reads_only_the_columns_it_uses(spark, data_dir):
     plan = _plan(freight_jobs.lane_week_spend(spark, f"{data_dir}/sf0.001"))
     assert "ship_week" in plan and "pro_number" not in plan and "invoice_weight" not in plan
+
+
+def test_wide_view_reads_stops_once(spark, data_dir):
+    plan = _plan(shipment_jobs.shipment_master(spark, f"{data_dir}/sf0.001"))
+    assert len(re.findall(r"FileScan parquet .*addresses\.parquet", plan)) == 1
