@@ -7,6 +7,10 @@ is summed over few groups before it meets the single shipment.
 
 from __future__ import annotations
 
+from heapq import heappop, heappush
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -204,3 +208,53 @@ def freight_accrual(milestones: DataFrame, invoices: DataFrame, carriers: DataFr
         KEY, "fiscal_per_id", "mode", "miles", "cost_per_mile",
         F.when(F.col("miles") > 0, F.col("miles") * F.col("cost_per_mile")).alias("accrual"),
     )
+
+
+# --- shared trailers ---------------------------------------------------------------------------------
+
+TRAILER_POUNDS = 45_000.0
+
+
+def _load_trailers(group: pd.DataFrame, limit: float) -> pd.DataFrame:
+    """Number the trailers of one group, heaviest shipments first.  A shipment goes where
+    most room is left, and a new trailer is used only if it fits in none, so no two
+    trailers could be joined."""
+    group = group.sort_values(["weight", KEY], ascending=[False, True], na_position="last")
+    emptiest: list[tuple[float, int]] = []  # (pounds over the limit, trailer): the lowest has most room
+    trailers, used = [], 0
+    for weight in group["weight"].to_list():
+        if emptiest and emptiest[0][0] + weight <= 0:
+            over, trailer = heappop(emptiest)
+        else:
+            used += 1
+            over, trailer = -limit, used
+        if over + weight <= 0:  # neither too heavy nor unknown
+            heappush(emptiest, (over + weight, trailer))
+        trailers.append(trailer)
+    return group.assign(trailer=np.array(trailers, np.int32))
+
+
+def coload_plan(headers: DataFrame, weights: DataFrame, origins: DataFrame, destinations: DataFrame, limit: float = TRAILER_POUNDS) -> DataFrame:
+    """Shipments that can share a trailer: same origin, destination and pickup day, and
+    at most `limit` pounds together.
+
+    Cancelled shipments, those without a pickup time and those with several or no
+    known origins or destinations are left out.  A shipment that is too heavy, or
+    whose planned weight is unknown, rides alone.  A group is what one dock sends to
+    another on one day; only its ids and weights are held together."""
+
+    def only_stop(stops: DataFrame, name: str) -> DataFrame:
+        place = stops.groupBy(KEY).agg(F.min("location_code").alias(name), F.max("location_code").alias("last"))
+        return place.filter(F.col(name) == F.col("last")).drop("last")
+
+    planned = weights.groupBy(KEY).agg(F.sum("planned_weight").alias("weight"))
+    loads = (
+        headers.filter(F.coalesce(F.col("status") != "Cancelled", F.lit(True)) & F.col("pickup_earliest_ts").isNotNull())
+        .select(KEY, F.to_date("pickup_earliest_ts").alias("pickup_date"))
+        .join(only_stop(origins, "origin"), KEY)
+        .join(only_stop(destinations, "destination"), KEY)
+        .join(planned, KEY, "left")
+        .select(KEY, "origin", "destination", "pickup_date", F.when(F.col("weight") > 0, F.col("weight")).alias("weight"))
+    )
+    schema = f"{KEY} long, origin string, destination string, pickup_date date, weight double, trailer int"
+    return loads.groupBy("origin", "destination", "pickup_date").applyInPandas(lambda group: _load_trailers(group, limit), schema)

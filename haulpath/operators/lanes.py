@@ -167,3 +167,32 @@ def shipment_week_merge_gap(charges: DataFrame, weeks: DataFrame) -> DataFrame:
         F.coalesce("week_spend", zero).alias("week_spend"),
         (F.coalesce("charge_spend", zero) - F.coalesce("week_spend", zero)).cast("decimal(28,2)").alias("merged_spend"),
     )
+
+
+#: Fiscal periods that a forecast looks back on: one year.
+FORECAST_PERIODS = 12
+
+
+def lane_spend_forecast(spend: DataFrame, fiscal_days: DataFrame, quarter: int) -> DataFrame:
+    """Expected freight spend of each lane in every period of a fiscal quarter: its
+    median over the twelve periods before, counting periods without spend as 0.
+
+    Most lanes move little and irregularly.  The median misses them by less than
+    the mean or the same period a year ago, which follow single large shipments."""
+    periods = fiscal_days.select("fiscal_qtr_id", "fiscal_per_id").distinct()
+    asked = [r.fiscal_per_id for r in periods.filter(F.col("fiscal_qtr_id") == quarter).orderBy("fiscal_per_id").collect()]
+    recent = periods.filter(F.col("fiscal_qtr_id") < quarter).orderBy(F.col("fiscal_per_id").desc()).limit(FORECAST_PERIODS)
+    seen = [r.fiscal_per_id for r in recent.collect()]
+    per_period = (
+        spend.filter(F.col("fiscal_qtr_id") < quarter)
+        .groupBy("ship_lane", "fiscal_per_id")
+        .agg(F.coalesce(F.sum("total_spend"), F.lit(0)).cast("double").alias("spend"))
+    )
+    # At most one value per period looked back on.
+    values = F.collect_list(F.when(F.col("fiscal_per_id").isin(seen), F.col("spend")))
+    whole = F.array_sort(F.concat("spends", F.array_repeat(F.lit(0.0), F.lit(len(seen)) - F.size("spends"))))
+    half = len(seen) // 2
+    median = (F.get(whole, F.lit(half)) + F.get(whole, F.lit(len(seen) - half - 1))) / 2
+    return per_period.groupBy("ship_lane").agg(values.alias("spends")).select(
+        "ship_lane", F.explode(F.array(*map(F.lit, asked)).cast("array<int>")).alias("fiscal_per_id"), F.coalesce(median, F.lit(0.0)).alias("forecast")
+    )

@@ -298,3 +298,54 @@ def count_with_order(refs: DataFrame) -> DataFrame:
 def current_status_counts(headers: DataFrame) -> DataFrame:
     """Shipments per current status and owner."""
     return headers.groupBy("status", "owner").agg(F.count_distinct(KEY).alias("shipments"))
+
+
+#: Header states in which a load is no longer under way.
+SETTLED = ("Delivered", "Invoiced", "Cancelled")
+
+
+def overdue_loads(bols: DataFrame, events: DataFrame, carriers: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Loads that were shipped, not delivered and past their delivery window at `as_of`,
+    with the last time they were heard of and their carriers.
+
+    Only what had been loaded by then counts: a later header version or status
+    message changes nothing."""
+    moment = F.lit(as_of.isoformat(sep=" ")).cast(bols.schema["last_updated_ts"].dataType)
+    known, heard = (frame.filter(F.col("last_updated_ts") <= moment) for frame in (bols, events))
+    late = S.shipment_headers(known).filter((F.col("drop_latest_ts") < moment) & F.coalesce(~F.col("status").isin(*SETTLED), F.lit(True)))
+    under_way = S.tracking_milestones(heard, known).filter(F.col("actual_shipped").isNotNull() & F.col("actual_delivery").isNull())
+    names = F.array_join(F.array_sort(F.collect_set("scac")), ", ")
+    return (
+        late.join(under_way.select(KEY), KEY, "left_semi")
+        .join(heard.groupBy(KEY).agg(F.max("actual_date").alias("last_event_ts")), KEY, "left")
+        .join(carriers.groupBy(KEY).agg(names.alias("carriers")), KEY, "left")
+        .select(
+            KEY, "status", "drop_latest_ts",
+            (F.timestamp_diff("SECOND", F.col("drop_latest_ts"), moment) / F.lit(3600.0)).alias("hours_overdue"),
+            "last_event_ts", F.coalesce("carriers", F.lit("")).alias("carriers"),
+        )
+    )
+
+
+def vendor_scorecard(
+    addresses: DataFrame, headers: DataFrame, weights: DataFrame, invoices: DataFrame, milestones: DataFrame
+) -> DataFrame:
+    """Shipments, weight, freight and late pickups of each vendor that loads are
+    picked up from.  Case and white space of the name do not matter; shipments
+    without a name form one vendor (NULL).  Each shipment counts once for a vendor."""
+    name = F.trim(F.regexp_replace(F.lower("name"), r"\s+", " "))
+    vendors = addresses.filter((F.col("shipment_addr_type") == "shipper") & (F.col("addr_type") == "Vendor"))
+    loads = (
+        vendors.select(KEY, F.when(name != "", name).alias("vendor")).distinct()
+        .join(weights, KEY, "left")
+        .join(invoices.select(KEY, to_double("total_amount").alias("total")), KEY, "left")
+        .join(milestones.select(KEY, "actual_shipped"), KEY, "left")
+        .join(headers.select(KEY, "pickup_latest_ts"), KEY, "left")
+    )
+    return loads.groupBy("vendor").agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.sum("actual_weight").alias("weight"),
+        F.sum("total").alias("freight"),
+        F.count_if(F.col("actual_shipped").isNotNull() & F.col("pickup_latest_ts").isNotNull()).alias("timed_pickups"),
+        F.count_if(F.col("actual_shipped") > F.col("pickup_latest_ts")).alias("late_pickups"),
+    )

@@ -111,6 +111,11 @@ def lane_week_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.lane_week_fact(W.lane_week_spend(_weeks(t)), W.lane_week_volume(t.lane_volumes), t.lanes, P.AS_OF)
 
 
+def lane_spend_forecast(spark: SparkSession, base_dir: str, quarter: int = P.FORECAST_QUARTER) -> DataFrame:
+    t = _t(spark, base_dir)
+    return W.lane_spend_forecast(W.lane_week_spend(_weeks(t)), t.fiscal_days, quarter)
+
+
 # --- variance ----------------------------------------------------------------------------------
 
 

@@ -20,3 +20,5 @@ DC_LANE_TEXT = "ga"
 ORIGIN_TEXT = "thorn"
 ORIGIN_CITIES = ["brook", "haven"]
 DIRECTIONS = ["STO", "IB"]
+OVERDUE_AS_OF = dt.datetime(2025, 8, 1, 12)
+FORECAST_QUARTER = 20254

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from haulpath.operators import deliveries as D
@@ -269,3 +271,30 @@ def freight_accrual(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     invoices = S.latest_invoice(S.invoice_charges(t.pricesheets))
     return D.freight_accrual(S.tracking_milestones(t.status_events, t.bols), invoices, t.carriers, t.fiscal_days)
+
+
+def coload_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    stops = [S.stop_address(t.addresses, role) for role in ("shipper", "consignee")]
+    return D.coload_plan(S.shipment_headers(t.bols), S.shipment_weights(t.shipments), *stops)
+
+
+def overdue_loads(spark: SparkSession, base_dir: str, as_of: dt.datetime = P.OVERDUE_AS_OF) -> DataFrame:
+    t = _t(spark, base_dir)
+    return R.overdue_loads(t.bols, t.status_events, S.responsible_carrier(t.carriers), as_of)
+
+
+def vendor_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return R.vendor_scorecard(
+        t.addresses,
+        S.shipment_headers(t.bols),
+        S.shipment_actual_weight(t.shipments),
+        S.latest_invoice(S.invoice_charges(t.pricesheets)),
+        S.tracking_milestones(t.status_events, t.bols),
+    )
+
+
+def invoice_posting_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return K.invoice_posting_check(t.pricesheets, t.charge_feed)

@@ -2,13 +2,17 @@
 
 import datetime as dt
 import statistics
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from haulpath.operators import deliveries as D
+from haulpath.operators import lanes as W
+from haulpath.operators import reports as R
 from haulpath.operators import shipments as S
-from haulpath.plans import shipment_jobs
+from haulpath.operators import tracking as K
+from haulpath.plans import freight_jobs, shipment_jobs
 from haulpath.sources import FreightTables
 from tests.rows import table
 
@@ -144,3 +148,104 @@ def test_accrual_values_unbilled_deliveries(spark):
         (5, 202502, "LTL", 10.0, 2.0, 20.0),
         (6, None, None, None, None, None),
     ]
+
+
+def test_trailers_are_shared_within_the_limit(spark):
+    day = {"pickup_earliest": text(8)}
+    known = headers(
+        spark, *({"master_bol_id": bol, **day} for bol in range(1, 8)),
+        {"master_bol_id": 8, **day, "status": "Cancelled"}, {"master_bol_id": 9}, {"master_bol_id": 10, "pickup_earliest": text(8, day=2)},
+    )
+    planned = {1: "60", 2: "50", 3: "40", 4: "30", 5: "0", 6: "101", 7: "10", 8: "10", 10: "10"}
+    lines = [{"master_bol_id": bol, "shipment_id": bol, "planned_weight": pounds} for bol, pounds in planned.items()]
+    stops = [{"master_bol_id": bol, "shipment_addr_type": role, "location_code": role[0]} for bol in range(1, 11) for role in ("shipper", "consignee")]
+    stops += [stops[0], {**stops[0], "location_code": None}, {**stops[12], "location_code": "other"}]  # the last makes two origins for 7
+    addresses = table(spark, "addresses", stops)
+    found = D.coload_plan(known, S.shipment_weights(table(spark, "shipments", lines)), S.stop_address(addresses, "shipper"), S.stop_address(addresses, "consignee"), limit=100)
+    trailers = {r.master_bol_id: r.trailer for r in found.collect()}
+    assert set(trailers) == {1, 2, 3, 4, 5, 6, 10} and trailers[10] == 1
+    groups = {}
+    for bol in range(1, 7):
+        groups.setdefault(trailers[bol], set()).add(bol)
+    # 101 is too heavy and 5 has no weight; 60, 50, 40 and 30 need two trailers.
+    assert sorted(groups) == [1, 2, 3, 4] and {5} in groups.values() and {6} in groups.values()
+    loads = [sum(int(planned[bol]) for bol in group) for group in groups.values() if not group & {5, 6}]
+    assert sum(loads) == 180 and max(loads) <= 100
+
+
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_no_two_trailers_of_a_group_could_be_joined(spark, data_dir, sample):
+    trailers = {}
+    for r in shipment_jobs.coload_plan(spark, f"{data_dir}/{sample}").collect():
+        trailers.setdefault((r.origin, r.destination, r.pickup_date), {}).setdefault(r.trailer, []).append(r.weight)
+    for group in trailers.values():
+        assert sorted(group) == list(range(1, len(group) + 1))
+        assert all(len(held) == 1 for held in group.values() if None in held or sum(held) > D.TRAILER_POUNDS)
+        known = sorted(sum(held) for held in group.values() if None not in held)
+        assert len(known) < 2 or known[0] + known[1] > D.TRAILER_POUNDS
+
+
+def test_overdue_loads_as_known_at_the_time(spark):
+    late = {"drop_latest": text(10), "status": "In Transit", "last_updated_ts": at(1)}
+    bols = [{"master_bol_id": bol, **late} for bol in range(1, 7)]
+    bols += [{**bols[1], "status": "Delivered", "last_updated_ts": at(11)}, {**bols[2], "status": "Delivered", "last_updated_ts": at(20)}]
+    bols += [{**bols[3], "drop_latest": text(12), "last_updated_ts": at(2)}]
+    events = [{**event(bol, bol, "AF", at(8)), "last_updated_ts": at(9)} for bol in range(1, 6)]
+    events += [
+        {**event(11, 1, "X6", at(11)), "last_updated_ts": at(11)}, {**event(12, 1, "X6", at(11, 30)), "last_updated_ts": at(13)},
+        {**event(13, 3, "X1", at(11)), "last_updated_ts": at(13)}, {**event(15, 5, "CD", at(11)), "last_updated_ts": at(12)},
+    ]
+    carriers = [{"master_bol_id": 1, "carrier_type": "Responsible", "scac": scac} for scac in ("ZZ", "AA", "ZZ")]
+    found = R.overdue_loads(table(spark, "bols", bols), table(spark, "status_events", events), S.responsible_carrier(table(spark, "carriers", carriers)), at(12))
+    # 2 was delivered by then, 4 is due at noon, 5 arrived, and 6 never left.
+    assert [tuple(r) for r in found.orderBy("master_bol_id").collect()] == [
+        (1, "In Transit", at(10), 2.0, at(11), "AA, ZZ"),
+        (3, "In Transit", at(10), 2.0, at(8), ""),
+    ]
+
+
+def test_vendors_are_told_apart_by_name_only(spark):
+    names = {1: " Acme  Ltd", 2: "ACME\tLTD ", 3: "  ", 4: None}
+    stops = [{"master_bol_id": bol, "shipment_addr_type": "shipper", "addr_type": "Vendor", "name": name} for bol, name in names.items()]
+    stops += [stops[0], {**stops[0], "master_bol_id": 5, "addr_type": "DC"}]
+    known = headers(spark, {"master_bol_id": 1, "pickup_latest": text(9)}, {"master_bol_id": 2, "pickup_latest": text(9)})
+    bols = table(spark, "bols", [{"master_bol_id": bol} for bol in names])
+    milestones = S.tracking_milestones(table(spark, "status_events", [event(1, 1, "AF", at(9)), event(2, 2, "AF", at(10)), event(3, 3, "AF", at(10))]), bols)
+    weights = S.shipment_actual_weight(table(spark, "shipments", [{"master_bol_id": 1, "shipment_id": i, "actual_weight": "5"} for i in (1, 2)]))
+    invoices = S.latest_invoice(S.invoice_charges(table(spark, "pricesheets", [{"master_bol_id": 2, "invoice_number": "i", "total_amount": "7.5"}])))
+    found = R.vendor_scorecard(table(spark, "addresses", stops), known, weights, invoices, milestones)
+    assert {tuple(r) for r in found.collect()} == {("acme ltd", 2, 10.0, 7.5, 2, 1), (None, 2, None, None, 0, 0)}
+
+
+def test_invoices_are_matched_by_number(spark):
+    def line(number, total, bol=1):
+        return {"master_bol_id": bol, "invoice_number": number, "settlement_total": total}
+
+    lines = [line("a", " 10.005 "), line("a", "10.005"), line("a", "2", bol=2), line("b", "5"), line("c", "x"), line("d", "1"), line(None, "9")]
+    posted = {"feed": "sto_invoice", "invoice_number": "a", "amount": Decimal("12.01")}
+    charges = [posted, posted, {**posted, "invoice_number": "b", "amount": Decimal("4.00")}, {**posted, "invoice_number": "c", "amount": None}, {**posted, "invoice_number": "e"}]
+    found = K.invoice_posting_check(table(spark, "pricesheets", lines), table(spark, "charge_feed", charges))
+    assert {tuple(str(v) for v in r) for r in found.collect()} == {
+        ("a", "12.01", "12.01", "0.00", "Agrees"), ("b", "5.00", "4.00", "1.00", "Differs"), ("c", "None", "None", "0.00", "Differs"),
+        ("d", "1.00", "None", "1.00", "Not posted"), ("e", "None", "12.01", "-12.01", "Unknown"),
+    }
+
+
+def test_forecast_beats_the_year_before_and_ignores_the_quarter(spark, data_dir):
+    t = FreightTables(spark, f"{data_dir}/sf0.1")
+    spend = freight_jobs.lane_week_spend(spark, f"{data_dir}/sf0.1")
+    forecast = {(r.ship_lane, r.fiscal_per_id): r.forecast for r in W.lane_spend_forecast(spend, t.fiscal_days, 20254).collect()}
+    earlier = W.lane_spend_forecast(spend.filter("fiscal_qtr_id < 20254"), t.fiscal_days, 20254)
+    assert forecast == {(r.ship_lane, r.fiscal_per_id): r.forecast for r in earlier.collect()}
+    actual = {(r.ship_lane, r.fiscal_per_id): float(r.spend or 0) for r in spend.groupBy("ship_lane", "fiscal_per_id").agg(F.sum("total_spend").alias("spend")).collect()}
+    error = sum(abs(value - actual.get(key, 0)) for key, value in forecast.items())
+    assert error < sum(abs(actual.get((lane, period - 100), 0) - actual.get((lane, period), 0)) for lane, period in forecast)
+
+
+def test_forecast_is_the_median_of_a_year(spark):
+    days = [{"date_date": dt.date(2024, 1, 1) + dt.timedelta(i), "fiscal_qtr_id": 20240 + i // 3, "fiscal_per_id": 202400 + i} for i in range(18)]
+    spent = [("a", i, 10.0 * i) for i in range(15)] + [("b", 14, 5.0), ("c", 15, 9.0), (None, 3, None)]
+    rows = [(lane, 20240 + i // 3, 202400 + i, amount) for lane, i, amount in spent]
+    spend = spark.createDataFrame(rows, "ship_lane string, fiscal_qtr_id int, fiscal_per_id int, total_spend double")
+    found = {tuple(r) for r in W.lane_spend_forecast(spend, table(spark, "fiscal_days", days), 20245).collect()}
+    assert found == {(lane, 202415 + i, value) for lane, value in (("a", 85.0), ("b", 0.0), (None, 0.0)) for i in range(3)}
