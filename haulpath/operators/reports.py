@@ -51,24 +51,15 @@ def top_lanes(
         .select(KEY, F.concat("o_state", F.lit("-"), "d_state").alias("lane"))
         .distinct()
     )
-    modes = carriers.select(KEY, "mode").distinct()
-    groups = lanes.join(modes, KEY, "left").select(KEY, "lane", "mode").distinct()
-    per_bol = groups.join(weights, KEY, "left").join(_bol_cost(invoice), KEY, "left")
-    shipments = per_bol.groupBy("lane", "mode").agg(
+    # Miles come from the carrier rows that put each shipment in the group.
+    modes = carriers.groupBy(KEY, "mode").agg(F.sum("distance_miles").alias("miles"), F.count("distance_miles").alias("measured"))
+    per_bol = lanes.join(modes, KEY, "left").join(weights, KEY, "left").join(_bol_cost(invoice), KEY, "left")
+    result = per_bol.groupBy("lane", "mode").agg(
         F.count(F.lit(1)).alias("shipment_count"),
         F.sum("actual_weight").alias("total_weight"),
         F.avg("cost").alias("avg_cost"),
+        F.try_divide(F.sum("miles"), F.sum("measured")).alias("avg_miles"),
     )
-    # Miles come from the carrier rows that put each shipment in the group.
-    rows = carriers.select(F.col(KEY).alias("_c_bol"), F.col("mode").alias("_c_mode"), "distance_miles")
-    miles = (
-        groups.join(rows, (F.col(KEY) == F.col("_c_bol")) & F.col("mode").eqNullSafe(F.col("_c_mode")))
-        .groupBy(F.col("lane").alias("_m_lane"), F.col("mode").alias("_m_mode"))
-        .agg(F.avg("distance_miles").alias("avg_miles"))
-    )
-    result = shipments.join(
-        miles, (F.col("lane") == F.col("_m_lane")) & F.col("mode").eqNullSafe(F.col("_m_mode")), "left"
-    ).select("lane", "mode", "shipment_count", "total_weight", "avg_cost", "avg_miles")
     return result.orderBy(
         F.col("shipment_count").desc(), F.col("lane").asc_nulls_last(), F.col("mode").asc_nulls_last()
     ).limit(k)
@@ -125,7 +116,7 @@ def _smallest_ids(df: DataFrame, k: int | None) -> DataFrame:
 def find_by_bol_regex(refs_pivot: DataFrame, pattern: str, k: int = 100) -> DataFrame:
     """Shipments whose BOL number matches `pattern` in full; at most `k`,
     smallest ids first."""
-    anchored = f"^(?:{pattern})$"
+    anchored = rf"\A(?:{pattern})\z"  # `$` would accept a line break at the end
     return _smallest_ids(refs_pivot.filter(F.col("bol_number").rlike(anchored)).select(KEY, "bol_number"), k)
 
 

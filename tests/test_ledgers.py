@@ -133,3 +133,32 @@ def test_unresolved_facilities_get_the_site_spelled_most_alike(spark):
         ("Dock A", "333", 1, Decimal("1.00"), None, None),
         ("Dock A", None, 1, Decimal("1.00"), None, None),
     }
+
+
+def test_sto_edi_rules_with_their_exceptions(spark):
+    cases = [
+        # ship_year, account, carrier code, PRO number, mode, business -> class and its trailer flag
+        ((2025, "Transfer", "ABCD", None, "LTL", "HDS"), ("HDS TRANSFER", 1, 0, 0)),
+        ((2025, "Transfer", "xbdx", "1", "LTL", "HDP"), ("HDP TRANSFER", 0, 0, 0)),
+        ((2025, "Transfer", None, "1", "LTL", "HDP"), ("HDP TRANSFER", 0, 0, 0)),
+        ((2025, "Transfer", "ABCD", "1", "Small Package", "HDS"), (None, 0, 0, 0)),
+        ((2025, "Transfer", "ABCD", "1", None, "HDS"), (None, 0, 0, 0)),
+        ((2025, "Transfer", "ABCD", "1", "LTL", "Other"), (None, 0, 0, 0)),
+        ((2025, "Shuttle", "CCGY", "BD1", "LTL", None), ("Yard/ Shuttle Moves", 0, 0, 1)),
+        ((2025, "Shuttle", "NRLG", "1", "LTL", "HDS"), (None, 0, 0, 0)),
+        ((2025, "Shuttle", None, "1", "LTL", "HDS"), (None, 0, 0, 0)),
+        ((2024, "Transfer", "ABCD", "1", "LTL", "HDP"), ("HDP TRANSFER", 0, 1, 0)),
+        ((2024, "Transfer", "ABCD", "bd1", "LTL", "HDP"), ("HDP TRANSFER", 0, 0, 0)),
+        ((2024, "Transfer", "ABCD", None, "LTL", "HDS"), ("HDS TRANSFER", 0, 0, 0)),
+        ((2024, "Shuttle", "ABCD", "BD1", "LTL", "HDS"), ("Yard/ Shuttle Moves", 0, 0, 0)),
+        ((2024, "Shuttle", "CCGY", "1", "LTL", "HDS"), None),
+        ((2024, "Other", "ABCD", "1", "LTL", "HDS"), None),
+        ((2023, "Transfer", "ABCD", "1", "LTL", "HDS"), None),
+    ]
+    names = ("ship_year", "gl_account_match", "invoice_scac", "pro_number", "carrier_mode", "bu")
+    feed = [charge(feed="sto_edi", bol=str(i), **dict(zip(names, row))) for i, (row, _) in enumerate(cases)]
+    found = {int(r.bol): r for r in L.classify_sto_edi(table(spark, "charge_feed", feed)).collect()}
+    assert {i: (r.sto_expense, r.hds_transfer_trl, r.hdp_transfer_trl, r.yard_shuttle_moves_trl) for i, r in found.items()} == {
+        i: expected for i, (_, expected) in enumerate(cases) if expected
+    }
+    assert all((r.return_trl, r.sto_trl, r.mode_group) == ((0, 1, "STO") if r.sto_expense else (0, 0, None)) for r in found.values())
