@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from haulpath.operators import backhauls as B
 from haulpath.operators import deliveries as D
 from haulpath.operators import reports as R
 from haulpath.operators import shipments as S
@@ -279,6 +280,12 @@ def coload_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.coload_plan(S.shipment_headers(t.bols), S.shipment_weights(t.shipments), *stops)
 
 
+def backhaul_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    stops = [S.stop_address(t.addresses, role) for role in ("shipper", "consignee")]
+    return B.backhaul_plan(B.truckloads(S.shipment_headers(t.bols), t.carriers), *stops)
+
+
 def overdue_loads(spark: SparkSession, base_dir: str, as_of: dt.datetime = P.OVERDUE_AS_OF) -> DataFrame:
     t = _t(spark, base_dir)
     return R.overdue_loads(t.bols, t.status_events, S.responsible_carrier(t.carriers), as_of)
