@@ -2,7 +2,7 @@
 
 Two loads can be chained if the second is picked up soon after the first is
 dropped and close to that place.  Space and time are cut into tiles a few times
-larger than this reach, and each tile chains its own loads.  As the tiling shifts
+larger than this reach, and loads of the same tile are chained.  As the tiling shifts
 from pass to pass, every possible pair shares a tile in one of them, so at the end
 no two loads that are still free could be chained.
 """
@@ -28,8 +28,11 @@ HOUR = 3_600_000_000  # microseconds
 #: at most one of five shifts: one shift is left that keeps it whole.
 SHIFTS = 5
 
-#: Stops that one task chains at a time; fuller tiles are dealt into shares.
-TILE_STOPS = 500_000
+#: Tiles are put together until they hold about this many stops.
+GROUP_STOPS = 10_000
+
+#: Stops that one task chains at a time; fuller groups are dealt into shares.
+MOST_STOPS = 100_000
 
 NEVER = np.iinfo(np.int64).max
 
@@ -40,16 +43,16 @@ def truckloads(headers: DataFrame, carriers: DataFrame) -> DataFrame:
     return headers.filter(F.coalesce(F.col("status") != "Cancelled", F.lit(True))).join(carried, KEY, "left_semi")
 
 
-def _places(loads: DataFrame, time: str, stops: DataFrame, picked_up: bool) -> DataFrame:
+def _places(loads: DataFrame, origins: DataFrame, destinations: DataFrame) -> DataFrame:
     """Where and when loads are picked up or dropped: microseconds, and miles from the
     centre of the earth, which know no date line and no poles."""
     lat, lng = F.radians("lat"), F.radians("lng")
     axes = {"x": F.cos(lat) * F.cos(lng), "y": F.cos(lat) * F.sin(lng), "z": F.sin(lat)}
-    known = stops.filter(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select(KEY, "lat", "lng").distinct()
-    timed = loads.filter(F.col(time).isNotNull()).select(KEY, F.unix_micros(F.col(time).cast("timestamp")).alias("at"))
-    return timed.join(known, KEY).select(
-        KEY, F.lit(picked_up).alias("picked_up"), "at", *((EARTH_MILES * axis).alias(name) for name, axis in axes.items())
-    )
+    sides = [stops.select(KEY, F.lit(up).alias("picked_up"), "lat", "lng") for stops, up in ((origins, True), (destinations, False))]
+    known = sides[0].unionByName(sides[1]).filter(F.col("lat").isNotNull() & F.col("lng").isNotNull())
+    time = F.when(F.col("picked_up"), F.col("pickup_earliest_ts")).otherwise(F.col("drop_earliest_ts"))
+    timed = known.join(loads.select(KEY, "pickup_earliest_ts", "drop_earliest_ts"), KEY).withColumn("at", F.unix_micros(time.cast("timestamp")))
+    return timed.filter(F.col("at").isNotNull()).select(KEY, "picked_up", "at", *((EARTH_MILES * axis).alias(name) for name, axis in axes.items())).distinct()
 
 
 def _miles(chord):
@@ -58,7 +61,7 @@ def _miles(chord):
 
 
 def _chain(stops: pd.DataFrame, miles: float, window: int) -> pd.DataFrame:
-    """Chain the loads of one tile.
+    """Chain the loads of one group of tiles.
 
     Trucks are served in the order in which they get empty, each with the first load
     of the nearest place that has one in time.  What was picked up before a truck got
@@ -114,7 +117,7 @@ def backhaul_plan(loads: DataFrame, origins: DataFrame, destinations: DataFrame,
 
     The next load is picked up at most `hours` after the first is dropped, and at
     most `miles` from there.  Loads without a time or coordinates take no part.  A
-    load with several stops can be chained in several tiles at once; then one pair
+    load with several stops can be chained in several groups at once; then one pair
     stays and the pass is repeated for those that became free."""
     spark: SparkSession = loads.sparkSession
 
@@ -123,11 +126,11 @@ def backhaul_plan(loads: DataFrame, origins: DataFrame, destinations: DataFrame,
         frame.write.parquet(path)
         return path
 
-    drops = _places(loads, "drop_earliest_ts", destinations, False)
-    stops = spark.read.parquet(stored(drops.unionByName(_places(loads, "pickup_earliest_ts", origins, True)), "backhaul_stops"))
-    tiles = stops.select(F.posexplode(F.array(*(_tile(shift, miles, hours) for shift in range(SHIFTS)))))
-    fullest = tiles.groupBy("pos", "col").count().agg(F.max("count")).first()[0] or 0
-    shares = math.ceil(fullest / TILE_STOPS)
+    stops = spark.read.parquet(stored(_places(loads, origins, destinations), "backhaul_stops"))
+    groups = math.ceil(stops.count() / GROUP_STOPS)
+    group = [F.pmod(F.xxhash64(_tile(shift, miles, hours)), F.lit(groups)) for shift in range(SHIFTS)]
+    fullest = stops.select(F.posexplode(F.array(*group))).groupBy("pos", "col").count().agg(F.max("count")).first()[0] or 0
+    shares = math.ceil(fullest / MOST_STOPS)
     window = round(hours * HOUR)
     pair = f"{KEY} long, next_bol_id long"
     done: list[str] = []
@@ -145,10 +148,12 @@ def backhaul_plan(loads: DataFrame, origins: DataFrame, destinations: DataFrame,
                 ))).select("col.*")
                 free = stops.join(used, [KEY, "picked_up"], "left_anti")
                 share = F.pmod(F.xxhash64(KEY) % shares + F.when(F.col("picked_up"), turn).otherwise(0), F.lit(shares))
-                grouped = free.groupBy(_tile(shift, miles, hours).alias("tile"), share.alias("share"))
-                found = spark.read.parquet(stored(grouped.applyInPandas(lambda tile: _chain(tile, miles, window), pair), "backhaul_pairs"))
-                done.append(stored(_one_each(found), "backhaul_chained"))
-                rejected = spark.read.parquet(done[-1]).count() < found.count()
+                grouped = free.groupBy(group[shift].alias("group"), share.alias("share"))
+                path = stored(grouped.applyInPandas(lambda part: _chain(part, miles, window), pair), "backhaul_pairs")
+                found = spark.read.schema(pair).parquet(path)
+                rows, trucks, followers = found.agg(F.count(KEY), F.count_distinct(KEY), F.count_distinct("next_bol_id")).first()
+                rejected = min(trucks, followers) < rows
+                done.append(stored(_one_each(found), "backhaul_chained") if rejected else path)
 
     ends = {
         "dropped": stops.filter(~F.col("picked_up")).select(KEY, F.struct("at", "x", "y", "z").alias("dropped")),

@@ -7,6 +7,7 @@ is summed over few groups before it meets the single shipment.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from heapq import heappop, heappush
 
 import numpy as np
@@ -213,25 +214,29 @@ def freight_accrual(milestones: DataFrame, invoices: DataFrame, carriers: DataFr
 # --- shared trailers ---------------------------------------------------------------------------------
 
 TRAILER_POUNDS = 45_000.0
+TRAILER_GROUP = ["origin", "destination", "pickup_date"]
 
 
-def _load_trailers(group: pd.DataFrame, limit: float) -> pd.DataFrame:
-    """Number the trailers of one group, heaviest shipments first.  A shipment goes where
-    most room is left, and a new trailer is used only if it fits in none, so no two
-    trailers could be joined."""
-    group = group.sort_values(["weight", KEY], ascending=[False, True], na_position="last")
+def _load_trailers(frames: Iterator[pd.DataFrame], limit: float) -> Iterator[pd.DataFrame]:
+    """Number the trailers of each group.  Groups follow one another, each with its
+    heaviest shipments first.  A shipment goes where most room is left, and a new
+    trailer is used only if it fits in none, so no two trailers could be joined."""
+    group, used = None, 0
     emptiest: list[tuple[float, int]] = []  # (pounds over the limit, trailer): the lowest has most room
-    trailers, used = [], 0
-    for weight in group["weight"].to_list():
-        if emptiest and emptiest[0][0] + weight <= 0:
-            over, trailer = heappop(emptiest)
-        else:
-            used += 1
-            over, trailer = -limit, used
-        if over + weight <= 0:  # neither too heavy nor unknown
-            heappush(emptiest, (over + weight, trailer))
-        trailers.append(trailer)
-    return group.assign(trailer=np.array(trailers, np.int32))
+    for frame in frames:
+        trailers = []
+        for *at, weight in frame[[*TRAILER_GROUP, "weight"]].itertuples(index=False, name=None):
+            if at != group:
+                group, used, emptiest = at, 0, []
+            if emptiest and emptiest[0][0] + weight <= 0:
+                over, trailer = heappop(emptiest)
+            else:
+                used += 1
+                over, trailer = -limit, used
+            if over + weight <= 0:  # neither too heavy nor unknown
+                heappush(emptiest, (over + weight, trailer))
+            trailers.append(trailer)
+        yield frame.assign(trailer=np.array(trailers, np.int32))
 
 
 def coload_plan(headers: DataFrame, weights: DataFrame, origins: DataFrame, destinations: DataFrame, limit: float = TRAILER_POUNDS) -> DataFrame:
@@ -240,8 +245,8 @@ def coload_plan(headers: DataFrame, weights: DataFrame, origins: DataFrame, dest
 
     Cancelled shipments, those without a pickup time and those with several or no
     known origins or destinations are left out.  A shipment that is too heavy, or
-    whose planned weight is unknown, rides alone.  A group is what one dock sends to
-    another on one day; only its ids and weights are held together."""
+    whose planned weight is unknown, rides alone.  Sorted groups stream through the
+    tasks, which remember only the trailers of the group at hand."""
 
     def only_stop(stops: DataFrame, name: str) -> DataFrame:
         place = stops.groupBy(KEY).agg(F.min("location_code").alias(name), F.max("location_code").alias("last"))
@@ -257,4 +262,5 @@ def coload_plan(headers: DataFrame, weights: DataFrame, origins: DataFrame, dest
         .select(KEY, "origin", "destination", "pickup_date", F.when(F.col("weight") > 0, F.col("weight")).alias("weight"))
     )
     schema = f"{KEY} long, origin string, destination string, pickup_date date, weight double, trailer int"
-    return loads.groupBy("origin", "destination", "pickup_date").applyInPandas(lambda group: _load_trailers(group, limit), schema)
+    ordered = loads.repartition(*TRAILER_GROUP).sortWithinPartitions(*TRAILER_GROUP, F.col("weight").desc_nulls_last(), KEY)
+    return ordered.mapInPandas(lambda frames: _load_trailers(frames, limit), schema)

@@ -53,10 +53,11 @@ def stop(bol, role, lat, lng):
     return {"master_bol_id": bol, "shipment_addr_type": role, **sides}
 
 
-@pytest.mark.parametrize("tile_stops", [500_000, 40])
-def test_no_free_loads_could_be_chained(spark, monkeypatch, tile_stops):
-    monkeypatch.setattr(B, "TILE_STOPS", tile_stops)
-    pick = random.Random(tile_stops)
+@pytest.mark.parametrize("group_stops, most_stops", [(10_000, 100_000), (50, 150)])
+def test_no_free_loads_could_be_chained(spark, monkeypatch, group_stops, most_stops):
+    monkeypatch.setattr(B, "GROUP_STOPS", group_stops)
+    monkeypatch.setattr(B, "MOST_STOPS", most_stops)
+    pick = random.Random(most_stops)
     bols, stops = [], []
     for bol in range(300):
         # A third start and end at one place; some have several stops, or lack a time or coordinates.
