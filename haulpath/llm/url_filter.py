@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 
 from haulpath.llm.storage import written
 
-#: Listed keys that one cascade may hold: about 2.5 MB of filters for each million.
+#: Listed keys that one cascade may hold: their filters take 1 to 6 MB for each million.
 MAX_LISTED = 20_000_000
 
-BITS_PER_KEY = 10
-HASHES = 4
+HASHES = 8
+
+#: Most of the other keys that a level may accept wrongly.
+WRONG_SHARE = 0.01
 
 
 def address_parts(url: Column) -> tuple[Column, Column]:
@@ -64,9 +66,11 @@ class Cascade:
         return ((mixed >> np.uint64(20)) % np.uint64(size)).astype(np.int64)
 
     @classmethod
-    def level(cls, keys: np.ndarray, number: int) -> np.ndarray:
-        """A filter that accepts `keys`, an array of hash pairs."""
-        size = 8 * max(8, math.ceil(len(keys) * BITS_PER_KEY / 8))
+    def level(cls, keys: np.ndarray, number: int, wrong_share: float = WRONG_SHARE) -> np.ndarray:
+        """A filter that accepts `keys`, an array of hash pairs, and about `wrong_share`
+        of all other keys."""
+        bits_per_key = -HASHES / math.log1p(-(wrong_share ** (1 / HASHES)))
+        size = 8 * max(8, math.ceil(len(keys) * bits_per_key / 8))
         bits = np.zeros(size, bool)
         bits[cls._bits(keys[:, 0], keys[:, 1], number, size)] = True
         return np.packbits(bits)
@@ -103,13 +107,15 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     """A cascade that tells the keys of `listed` from all others of `universe`.
 
     Both have a string column `key`; keys outside `universe` may be answered
-    wrongly.  The universe is only scanned where it lies: the driver gets the
-    listed keys and, level by level, the shrinking sets of wrongly accepted ones."""
+    wrongly.  The universe is only scanned where it lies.  The first level is made
+    the more exact the larger the universe is, so that it wrongly accepts about as
+    many keys as are listed: what the driver gets grows with the list alone."""
     keys = _pairs(listed.where("key is not null").select(*_hashed("key")).distinct().limit(MAX_LISTED + 1).toPandas())
     if len(keys) > MAX_LISTED:
         raise ValueError(f"more than {MAX_LISTED} listed keys; split the list")
     spark = universe.sparkSession
-    held = spark.sparkContext.broadcast((Cascade.level(keys, 0), np.sort(keys.view("i8,i8").ravel())))
+    wrong_share = min(WRONG_SHARE, max(1, len(keys)) / max(1, universe.count()))
+    held = spark.sparkContext.broadcast((Cascade.level(keys, 0, wrong_share), np.sort(keys.view("i8,i8").ravel())))
 
     def wrongly_accepted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         level, known = held.value
@@ -118,12 +124,8 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
             asked = asked[Cascade.accepts(level, 0, asked)]
             yield pd.DataFrame(asked[~np.isin(asked.view("i8,i8").ravel(), known)], columns=["h1", "h2"])
 
-    # The share of the universe that a filter of this size accepts wrongly is about 1 in 100.
     others = universe.select(*_hashed("key")).mapInPandas(wrongly_accepted, "h1 long, h2 long").distinct()
-    wrong = _pairs(others.limit(MAX_LISTED + 1).toPandas())
-    if len(wrong) > MAX_LISTED:
-        raise ValueError(f"more than {MAX_LISTED} wrongly accepted keys; raise BITS_PER_KEY")
-    levels, inside, outside = [held.value[0]], keys, wrong
+    levels, inside, outside = [held.value[0]], keys, _pairs(others.toPandas())
     while len(outside):
         levels.append(Cascade.level(outside, len(levels)))
         inside, outside = outside, inside[Cascade.accepts(levels[-1], len(levels) - 1, inside)]

@@ -211,6 +211,14 @@ def test_url_rules_prefer_the_longest(spark):
     assert (cascade.contains(keys[["h1", "h2"]].to_numpy()) == expected.to_numpy()).all()
 
 
+def test_first_filter_accepts_no_more_than_are_listed():
+    pick = np.random.default_rng(8)
+    listed, others = (pick.integers(-(2**63), 2**63, (n, 2)) for n in (500, 400_000))
+    level = url_filter.Cascade.level(listed, 0, len(listed) / len(others))
+    assert url_filter.Cascade.accepts(level, 0, listed).all()
+    assert url_filter.Cascade.accepts(level, 0, others).sum() < 2 * len(listed)
+
+
 def test_url_rules_on_a_host_of_very_many_labels(spark):
     long = "a." * 100_000
     pages = spark.createDataFrame([(1, f"http://{long}bad.com/x/1", "x"), (1, f"http://{long}bad.com/x/1", "x"), (2, "http://com/", "y")], "page_id long, url string, rule string")
