@@ -475,24 +475,20 @@ def charge_feed_quarantine(failures: DataFrame) -> DataFrame:
     )
 
 
-def charge_feed_checks(failures: DataFrame) -> DataFrame:
+def charge_feed_checks(charges: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Data-quality counts per feed: rows, repeated rows beyond the first
     copy, NULL amounts, NULL BOLs, cancelled BOLs, and ends that match no
-    facility."""
-    n = F.col("copies")
+    facility.  The failures are those of `charge_feed_quarantine`."""
+
+    def count_failing(check: str, amount: Column) -> Column:
+        return F.sum(F.when(F.col("failed_check") == check, amount)).cast("long")
 
-    def count_failing(check: str) -> Column:
-        return F.sum(F.when(F.array_contains("failed_checks", check), n).otherwise(0)).cast("long")
-
-    return failures.groupBy("feed").agg(
-        F.sum(n).cast("long").alias("rows"),
-        F.sum(n - 1).cast("long").alias("repeat_rows"),
-        count_failing("null_amount").alias("null_amount"),
-        count_failing("null_bol").alias("null_bol"),
-        count_failing("cancelled").alias("cancelled"),
-        count_failing("unmatched_origin").alias("unmatched_origin"),
-        count_failing("unmatched_dest").alias("unmatched_dest"),
+    n = F.col("copies")
+    failed = quarantine.groupBy("feed").agg(
+        count_failing("repeat", n - 1).alias("repeat_rows"), *(count_failing(check, n).alias(check) for check in CHECKS[1:])
     )
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in failed.columns[1:]]
+    return charges.groupBy("feed").agg(F.count(F.lit(1)).alias("rows")).join(failed, "feed", "left").select("feed", "rows", *counts)
 
 
 def ledger_charges(sto: DataFrame, lh: DataFrame) -> DataFrame:

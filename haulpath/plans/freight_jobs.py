@@ -66,10 +66,10 @@ def charge_feed_checks(spark: SparkSession, base_dir: str, quarantine_path: str
     """Per-feed data-quality counts.  Rows failing a check are written to a
     quarantine table (one row per failed check) under the shared folder."""
     t = _t(spark, base_dir)
-    failures = L.charge_feed_failures(t.charge_feed, t.sites)
-    path = quarantine_path or new_table_root(spark, "charge_feed_quarantine")
-    StoredTable(spark, path).write(L.charge_feed_quarantine(failures), partition_by=["feed"])
-    return L.charge_feed_checks(failures)
+    quarantine = L.charge_feed_quarantine(L.charge_feed_failures(t.charge_feed, t.sites))
+    root = quarantine_path or new_table_root(spark, "charge_feed_quarantine")
+    _, path = StoredTable(spark, root).write(quarantine, partition_by=["feed"])
+    return L.charge_feed_checks(t.charge_feed, spark.read.schema(quarantine.schema).parquet(path))
 
 
 def lane_distinct_bols_approx(spark: SparkSession, base_dir: str) -> DataFrame:

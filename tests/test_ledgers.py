@@ -106,13 +106,14 @@ def test_shipment_weeks_merge_equal_tuples_and_cancelled_bols_keep_spend(spark):
 
 def test_feed_checks_count_repeats_and_quarantine_each_failed_check(spark):
     feed = table(spark, "charge_feed", [
-        charge(), charge(), charge(bol=None, amount=None), charge(bol="x-cancel", dest_name="NOWHERE"),
+        charge(), charge(), charge(bol=None, amount=None), charge(bol="x-cancel", dest_name="NOWHERE"), charge(feed="clean"),
     ])
-    failures = L.charge_feed_failures(feed, table(spark, "sites", SITES))
-    row = L.charge_feed_checks(failures).collect()[0]
+    quarantine = L.charge_feed_quarantine(L.charge_feed_failures(feed, table(spark, "sites", SITES)))
+    clean, row = L.charge_feed_checks(feed, quarantine).orderBy("feed").collect()
+    assert tuple(clean) == ("clean", 1, 0, 0, 0, 0, 0, 0)
     assert (row.rows, row.repeat_rows, row.null_amount, row.null_bol, row.cancelled, row.unmatched_origin,
             row.unmatched_dest) == (4, 1, 1, 1, 1, 0, 1)
-    checks = sorted(r.failed_check for r in L.charge_feed_quarantine(failures).collect())
+    checks = sorted(r.failed_check for r in quarantine.collect())
     assert checks == ["cancelled", "null_amount", "null_bol", "repeat", "unmatched_dest"]
 
 

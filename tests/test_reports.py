@@ -3,10 +3,13 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from haulpath.operators import reports as R
 from haulpath.operators import shipments as S
 from haulpath.operators import variance as V
 from tests.rows import table
+from tests.test_deliveries import headers
 
 
 def test_top_lanes_count_a_shipment_once_per_lane_and_mode(spark):
@@ -80,3 +83,37 @@ def test_spot_usage_counts_delivered_inbound_truckloads(spark):
     )
     # 1, 2, 5 and 8 count: 3 is not delivered, 4 too early, 6 not inbound, 7 no truckload.
     assert [tuple(r) for r in found.collect()] == [(2025, 2, 2, 4, 50.0, "$11", "$16", "$5")]
+
+
+def test_carriers_are_scored_on_invoiced_shipments(spark):
+    made = "2025-03-01 10:00:00"
+    known = headers(spark, *({"master_bol_id": bol, "created_date_timestamp": made} for bol in range(1, 5)), {"master_bol_id": 5, "created_date_timestamp": "2024-12-31 23:59:59"})
+    runs = [(1, "A", "2"), (1, "A", "4"), (2, "A", None), (3, "A", "9"), (4, "B", "1"), (5, "B", "1")]
+    carriers = table(spark, "carriers", [{"master_bol_id": bol, "carrier_type": "Responsible", "carrier_name": name, "scac": name, "service_days": days} for bol, name, days in runs])
+    weights = S.shipment_actual_weight(table(spark, "shipments", [{"master_bol_id": bol, "shipment_id": bol, "actual_weight": pounds} for bol, pounds in ((1, "10"), (2, "0"), (5, "1"))]))
+    invoices = S.latest_invoice(S.invoice_charges(table(spark, "pricesheets", [{"master_bol_id": bol, "invoice_number": "a", "total_amount": total} for bol, total in ((1, "50"), (2, "30"), (3, "0"), (5, "7"))])))
+    # 3 costs nothing, 4 has no invoice and 5 is of another year; 2 weighs nothing.
+    found = R.carrier_scorecard(known, S.responsible_carrier(carriers), weights, invoices, 2025)
+    assert [tuple(r) for r in found.collect()] == [("A", "A", 2, 5.0, 3.0, 80.0)]
+    months = R.monthly_spend(known, weights, invoices, 2025).collect()
+    assert [tuple(r) for r in months] == [(dt.date(2025, 3, 1), 4, 80.0, pytest.approx(80 / 3), 10.0)]
+
+
+def test_counts_take_each_shipment_once_per_group(spark):
+    known = headers(spark, {"master_bol_id": 1, "status": "Open", "owner": "o"}, {"master_bol_id": 2, "status": "Open", "owner": "o"}, {"master_bol_id": 3, "status": "Open"})
+    stops = [(1, "shipper", "DC", "Big ATLANTA"), (1, "shipper", "DC", "Atlanta"), (2, "shipper", "DC", "Macon"), (3, "shipper", "DC", None)]
+    stops += [(bol, "consignee", "Store", "Atlanta") for bol in (1, 1, 2, 3)]
+    addresses = table(spark, "addresses", [{"master_bol_id": bol, "shipment_addr_type": role, "addr_type": kind, "city": city, "name": "n", "state_province": "GA"} for bol, role, kind, city in stops])
+    carriers = S.responsible_carrier(table(spark, "carriers", [{"master_bol_id": bol, "carrier_type": "Responsible", "mode": mode} for bol, mode in ((1, "LTL"), (1, "LTL"), (1, None), (2, "LTL"), (3, None))]))
+    found = R.lane_type_counts(known, addresses, carriers).collect()
+    assert {tuple(r) for r in found} == {("DC", "Store", "LTL", "Open", "o", 2), ("DC", "Store", None, "Open", "o", 1)}
+
+    sent = [{"master_bol_id": bol, "event_id": bol, "detail_code": "AF", "actual_date": dt.datetime(2025, 3, bol)} for bol in (1, 2, 3)]
+    milestones = S.tracking_milestones(table(spark, "status_events", sent), table(spark, "bols", [{"master_bol_id": bol} for bol in (1, 2, 3)]))
+    assert [tuple(r) for r in R.origin_monthly_counts(addresses, milestones, ["atlanta"]).collect()] == [("2025/03", "n", 1)]
+
+    refs = spark.createDataFrame([(1, "LH1"), (2, "LH2"), (3, "lh3")], "master_bol_id long, bol_number string")
+    # 2 has a mode, and 3 is no linehaul: its letters are small.
+    assert [tuple(r) for r in R.linehaul_counts(refs, milestones, addresses, carriers).collect()] == [("2025", "GA", None, 1)]
+    every = R.linehaul_counts(refs, milestones, addresses, carriers, missing_mode_only=False).collect()
+    assert {tuple(r) for r in every} == {("2025", "GA", None, 1), ("2025", "GA", "LTL", 2)}
