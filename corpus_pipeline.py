@@ -15,23 +15,27 @@ from haulpath.llm.storage import written
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents with a toxicity below one half."""
+    """Documents with a toxicity below one half.  Null and empty texts have nothing
+    toxic and stay; repeated rows are judged each."""
     model = jobs.toxicity_model(spark, docs, base_dir)
     return docs.where(toxicity.scores(F.col("text"), model) < 0.5)
 
 
 def of_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that the quality rules keep, without their failed lines."""
+    """Documents that the quality rules keep, without their failed lines.  Null and
+    empty texts have too few words and go; repeated rows are judged each."""
     return quality_rules.clean(docs)
 
 
 def without_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group whose five-word shingles are 80 % alike."""
+    """One document of each group whose five-word shingles are 80 % alike.  Of rows
+    with one id one stays; null and empty texts are like nothing and stay."""
     return near_duplicates.deduplicate(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """A place in a sequence for every piece of every document."""
+    """A place in a sequence for every piece of every document.  Null and empty texts
+    take one token, their end; repeated rows are packed each."""
     return jobs.pack_documents(docs)
 
 
